@@ -18,7 +18,7 @@ from framesight.functions.envelope import (
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
-def dedupe_records(messages: DataFrame) -> DataFrame:
+def dedupe_records(messages: DataFrame, partitions: int | None = None) -> DataFrame:
     """Keep one copy of a record delivered twice (same topic, partition, offset).
 
     Works on batch and streaming inputs; on a stream the seen keys are state.
@@ -26,24 +26,31 @@ def dedupe_records(messages: DataFrame) -> DataFrame:
     in one shuffle and the de-duplication needs no map-side sort of payloads.
     The same partitioning spreads frames evenly over tasks whatever camera
     sent them, which is what the per-frame image work downstream needs.
+
+    ``partitions`` fixes the number of tasks (adaptive execution does not
+    merge them back), which is what CPU-heavy per-frame work wants; by default
+    the session's shuffle partition count is used.
     """
     if messages.isStreaming:
         return messages.dropDuplicates(RECORD_KEY)
-    return messages.repartition(*RECORD_KEY).dropDuplicates(RECORD_KEY)
+    spark = messages.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return messages.repartition(n, *RECORD_KEY).dropDuplicates(RECORD_KEY)
 
 
 def _kind(field: str) -> Column:
     return F.expr(f"schema_of_variant(variant_get(_v, '$.{field}'))")
 
 
-def check_records(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def check_records(messages: DataFrame, dedupe: bool = True,
+                  partitions: int | None = None) -> DataFrame:
     """One row per distinct record with its typed envelope and reject reason.
 
     Columns: camera_id, topic, partition, offset, record_ts, value_bytes,
     frame_ts, rows, cols, type, channels, data (Base64 text), reason
     (NULL when the record is a valid frame) and ``_v`` (the parsed envelope).
     """
-    m = dedupe_records(messages) if dedupe else messages
+    m = dedupe_records(messages, partitions) if dedupe else messages
     parsed = m.select(
         F.col("key").cast("string").alias("camera_id"),
         "topic", "partition", "offset",

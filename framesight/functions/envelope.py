@@ -61,8 +61,8 @@ def base64_checks(data: Column):
 def timestamp_text(ts: Column) -> Column:
     """UTC wall-clock text 'yyyy-MM-dd HH:mm:ss.f' with the fraction (up to 6
     digits) trimmed of trailing zeros, keeping at least one digit."""
-    full = F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.regexp_replace(full, "(?<=[.][0-9])0+$", "")
+    trimmed = F.regexp_replace(F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"), "0+$", "")
+    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
 
 
 def encode_base64(data: Column) -> Column:

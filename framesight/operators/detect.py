@@ -78,8 +78,13 @@ def faces_udf(spark: SparkSession, model: C.Cascade, settings: DetectorSettings
             if im is None:
                 out.append(None)
                 continue
-            cands = C.scan(_equalized(im), m, s.scale_factor, s.min_size, s.max_size)
-            out.append(_face_dicts(C.group(cands, s.min_neighbors, im.shape[1], im.shape[0])))
+            try:
+                cands = C.scan(_equalized(im), m, s.scale_factor, s.min_size, s.max_size)
+                faces = C.group(cands, s.min_neighbors, im.shape[1], im.shape[0])
+            except (ValueError, MemoryError, IndexError):
+                out.append(None)
+                continue
+            out.append(_face_dicts(faces))
         return pa.array(out, type=pa.list_(_FACE_PA))
 
     return detect.asNondeterministic()

@@ -2,5 +2,5 @@
 
 from framesight.sources.tables import (  # noqa: F401
     read_table, read_messages, read_images, read_cameras, read_cascade_files,
-    read_patches, read_message_stream, kafka_stream, kafka_batch, image_folder,
+    read_patches, read_message_stream, read_table_stream, kafka_stream, kafka_batch, image_folder,
 )

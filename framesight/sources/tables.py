@@ -53,6 +53,15 @@ def read_message_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
+def read_table_stream(spark: SparkSession, root: str, name: str, schema,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet file ``<root>/<name>.parquet`` (and any later file of that name)."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(root)
+
+
 def image_folder(spark: SparkSession, path: str, drop_invalid: bool = False) -> DataFrame:
     """Read image files with Spark's ``image`` source, flattened to image rows."""
     df = (spark.read.format("image").option("dropInvalid", str(drop_invalid).lower())

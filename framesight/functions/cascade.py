@@ -55,12 +55,55 @@ def _rnd(v: float) -> int:
     return int(np.rint(v))
 
 
+_TABLES: dict = {}
+
+
+def _stage_tables(model: Cascade, row_len: int):
+    key = (id(model), row_len)
+    hit = _TABLES.get(key)
+    if hit is not None and hit[0] is model:
+        return hit[1]
+    tables = _build_stage_tables(model, row_len)
+    if len(_TABLES) > 4096:
+        _TABLES.clear()
+    _TABLES[key] = (model, tables)
+    return tables
+
+
+def _build_stage_tables(model: Cascade, row_len: int):
+    """Per stage: corner offsets of all its rectangles in a flattened summed-area
+    table with rows of ``row_len``, their weights, the first rectangle of each
+    stump, and the stumps' thresholds and leaf values."""
+    tables = []
+    for stage_threshold, stumps in model.stages:
+        o00, o01, o10, o11, wts, starts = [], [], [], [], [], []
+        for st in stumps:
+            starts.append(len(wts))
+            for (rx, ry, rw, rh, wt) in st.rects:
+                o00.append(ry * row_len + rx)
+                o01.append(ry * row_len + rx + rw)
+                o10.append((ry + rh) * row_len + rx)
+                o11.append((ry + rh) * row_len + rx + rw)
+                wts.append(wt)
+        tables.append((
+            stage_threshold,
+            np.array(o00, dtype=np.int64), np.array(o01, dtype=np.int64),
+            np.array(o10, dtype=np.int64), np.array(o11, dtype=np.int64),
+            np.array(wts, dtype=np.float64), np.array(starts, dtype=np.int64),
+            np.array([st.threshold for st in stumps]), np.array([st.left for st in stumps]),
+            np.array([st.right for st in stumps]),
+        ))
+    return tables
+
+
 def scan_stats(eq: np.ndarray, model: Cascade, scale_factor: float = 1.1,
                min_size=(30, 30), max_size=None, stride_switch: float = 2.0):
     """Candidate windows of one equalized frame, plus counters.
 
     Returns (candidates as an int array of (x, y, w, h) rows, windows tested,
-    windows that passed stage 0).
+    windows that passed stage 0).  Each stage is scored for all surviving
+    windows at once: one gather over every rectangle of the stage, summed per
+    stump, then the stump outputs are added in stump order.
     """
     H, W = eq.shape
     out = []
@@ -96,18 +139,21 @@ def scan_stats(eq: np.ndarray, model: Cascade, scale_factor: float = 1.1,
         nf = np.sqrt((area * s2 - s1 * s1).astype(np.float64))
         keep = nf > 10.0 * area
         x, y, nf = x[keep], y[keep], nf[keep]
-        for k, (stage_threshold, stumps) in enumerate(model.stages):
+        flat = ii.ravel()
+        base = y * (w + 1) + x
+        for k, (stage_threshold, o00, o01, o10, o11, wts, starts, thr, left, right) in \
+                enumerate(_stage_tables(model, w + 1)):
             if x.size == 0:
                 break
-            total = np.zeros(x.size, dtype=np.float64)
-            for st in stumps:
-                acc = np.zeros(x.size, dtype=np.float64)
-                for (rx, ry, rw, rh, wt) in st.rects:
-                    acc += wt * _rect_sums(ii, x + rx, y + ry, rw, rh).astype(np.float64)
-                feature = acc / nf
-                total += np.where(feature < st.threshold, st.left, st.right)
+            b = base[:, None]
+            sums = flat[b + o11] - flat[b + o01] - flat[b + o10] + flat[b + o00]
+            acc = np.add.reduceat(sums.astype(np.float64) * wts, starts, axis=1)
+            vals = np.where(acc / nf[:, None] < thr, left, right)
+            total = vals[:, 0].copy()
+            for j in range(1, vals.shape[1]):
+                total += vals[:, j]
             ok = total >= stage_threshold
-            x, y, nf = x[ok], y[ok], nf[ok]
+            x, y, nf, base = x[ok], y[ok], nf[ok], base[ok]
             if k == 0:
                 passed0 += x.size
         if x.size:
@@ -124,31 +170,135 @@ def scan(eq: np.ndarray, model: Cascade, scale_factor: float = 1.1,
     return scan_stats(eq, model, scale_factor, min_size, max_size)[0]
 
 
-def _components(r: np.ndarray) -> np.ndarray:
-    """Connected components of candidates under the similarity relation."""
+def _similar(r: np.ndarray, i0: int, i1: int) -> np.ndarray:
+    """Similarity of candidates i0..i1 against all candidates (bool matrix)."""
+    x, y, w, h = (r[:, k] for k in range(4))
+    xi, yi, wi, hi = (r[i0:i1, k][:, None] for k in range(4))
+    delta = (np.minimum(wi, w[None, :]) + np.minimum(hi, h[None, :])) / 10.0
+    return ((np.abs(xi - x) <= delta) & (np.abs(yi - y) <= delta)
+            & (np.abs(xi + wi - x - w) <= delta) & (np.abs(yi + hi - y - h) <= delta))
+
+
+def _components_dense(r: np.ndarray, block: int = 2048) -> np.ndarray:
+    """Connected components by label propagation over the dense similarity matrix."""
     n = len(r)
-    parent = np.arange(n)
-
-    def find(i):
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    x, y, w, h = r[:, 0], r[:, 1], r[:, 2], r[:, 3]
-    for i in range(n):
-        j = np.arange(i + 1, n)
-        if j.size == 0:
-            break
-        delta = (np.minimum(w[i], w[j]) + np.minimum(h[i], h[j])) / 10.0
-        sim = ((np.abs(x[i] - x[j]) <= delta) & (np.abs(y[i] - y[j]) <= delta)
-               & (np.abs(x[i] + w[i] - x[j] - w[j]) <= delta)
-               & (np.abs(y[i] + h[i] - y[j] - h[j]) <= delta))
-        for jj in j[sim]:
-            a, b = find(i), find(int(jj))
-            if a != b:
-                parent[b] = a
-    return np.array([find(i) for i in range(n)])
+    lab = np.arange(n)
+    blocks = [(i, min(i + block, n)) for i in range(0, n, block)]
+    sims = [_similar(r, i0, i1) for i0, i1 in blocks]
+    while True:
+        new = np.empty(n, dtype=np.int64)
+        for bi, (i0, i1) in enumerate(blocks):
+            new[i0:i1] = np.where(sims[bi], lab[None, :], n).min(axis=1)
+        new = np.minimum(new, lab)
+        new = _jump(new)
+        if np.array_equal(new, lab):
+            return lab
+        lab = new
+
+
+def _jump(lab: np.ndarray) -> np.ndarray:
+    while True:
+        j = lab[lab]
+        if np.array_equal(j, lab):
+            return lab
+        lab = j
+
+
+def _edges(r: np.ndarray):
+    """All similar pairs (i, j) of distinct boxes, found without comparing all pairs.
+
+    Two boxes can only be similar when their widths and heights differ by at
+    most twice the tolerance, and within one box size every position is
+    distinct.  So for each compatible pair of sizes, every admissible offset
+    (u, v) between positions is looked up in a grid of the other size's boxes.
+    """
+    x0, y0 = r[:, 0].min(), r[:, 1].min()
+    x = r[:, 0] - x0
+    y = r[:, 1] - y0
+    gw, gh = int(x.max()) + 1, int(y.max()) + 1
+    sizes, inv = np.unique(r[:, 2:4], axis=0, return_inverse=True)
+    inv = inv.ravel()
+    members = [np.flatnonzero(inv == g) for g in range(len(sizes))]
+    grids = {}
+    ei, ej = [], []
+    for a in range(len(sizes)):
+        wa, ha = int(sizes[a][0]), int(sizes[a][1])
+        ia = members[a]
+        for b in range(a, len(sizes)):
+            wb, hb = int(sizes[b][0]), int(sizes[b][1])
+            d = (min(wa, wb) + min(ha, hb)) // 10
+            dw, dh = wa - wb, ha - hb
+            u0, u1 = max(-d, dw - d), min(d, dw + d)
+            v0, v1 = max(-d, dh - d), min(d, dh + d)
+            if u0 > u1 or v0 > v1:
+                continue
+            ib = members[b]
+            if len(ib) <= (u1 - u0 + 1) * (v1 - v0 + 1) or len(ia) * len(ib) <= 250_000:
+                for c0 in range(0, len(ia), 4096):
+                    ic = ia[c0:c0 + 4096]
+                    du = x[ib][None, :] - x[ic][:, None]
+                    dv = y[ib][None, :] - y[ic][:, None]
+                    hit = (du >= u0) & (du <= u1) & (dv >= v0) & (dv <= v1)
+                    if a == b:
+                        hit &= ic[:, None] < ib[None, :]
+                    pi, pj = np.nonzero(hit)
+                    if len(pi):
+                        ei.append(ic[pi])
+                        ej.append(ib[pj])
+                continue
+            if b not in grids:
+                g = np.full((gh, gw), -1, dtype=np.int64)
+                g[y[members[b]], x[members[b]]] = members[b]
+                grids[b] = g
+            grid = grids[b]
+            xa, ya = x[ia], y[ia]
+            for u in range(u0, u1 + 1):
+                xu = xa + u
+                okx = (xu >= 0) & (xu < gw)
+                for v in range(v0, v1 + 1):
+                    if a == b and (u, v) <= (0, 0):
+                        continue
+                    yv = ya + v
+                    ok = okx & (yv >= 0) & (yv < gh)
+                    if not ok.any():
+                        continue
+                    j = grid[yv[ok], xu[ok]]
+                    hit = j >= 0
+                    if hit.any():
+                        ei.append(ia[ok][hit])
+                        ej.append(j[hit])
+    if not ei:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    return np.concatenate(ei), np.concatenate(ej)
+
+
+def _components_sparse(r: np.ndarray) -> np.ndarray:
+    """Connected components from the edge list, by min-label propagation."""
+    n = len(r)
+    ei, ej = _edges(r)
+    lab = np.arange(n)
+    while True:
+        new = lab.copy()
+        np.minimum.at(new, ei, lab[ej])
+        np.minimum.at(new, ej, lab[ei])
+        new = _jump(new)
+        if np.array_equal(new, lab):
+            return lab
+        lab = new
+
+
+def _components(r: np.ndarray, dense_limit: int = 1500) -> np.ndarray:
+    """Component labels of candidates under the similarity relation.
+
+    Identical boxes are merged first; small inputs use the dense matrix,
+    larger ones the size-aware sparse search.
+    """
+    if len(r) == 0:
+        return np.zeros(0, dtype=np.int64)
+    uniq, inv = np.unique(r, axis=0, return_inverse=True)
+    inv = inv.ravel()
+    lab = _components_dense(uniq) if len(uniq) <= dense_limit else _components_sparse(uniq)
+    return lab[inv]
 
 
 def group(cands: np.ndarray, min_neighbors: int, cols: int, rows: int):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framesight.operators.ordered import DEFAULT_BUCKET, time_bucket, with_previous
+from framesight.session import materialize
 
 _KEY = ["partition", "offset", "face_idx"]
 
@@ -81,8 +82,8 @@ def face_tracks(detected: DataFrame, max_gap_seconds: float = 3.0, min_iou: floa
     fr = with_previous(fr, ["camera_id"], ["frame_ts", "partition", "offset"],
                        ["partition", "offset", "frame_ts", "faces"], ts="frame_ts",
                        bucket_width=bucket_width)
-    fr = fr.withColumn("_b", time_bucket(F.col("frame_ts"), bucket_width)) \
-           .withColumn("_pb", time_bucket(F.col("prev_frame_ts"), bucket_width))
+    fr = materialize(fr.withColumn("_b", time_bucket(F.col("frame_ts"), bucket_width))
+                     .withColumn("_pb", time_bucket(F.col("prev_frame_ts"), bucket_width)))
     verts = fr.select("camera_id", "_b", "frame_ts", "partition", "offset",
                       F.posexplode("faces").alias("face_idx", "f"))
     linked = fr.filter(F.col("prev_frame_ts").isNotNull()
@@ -113,8 +114,8 @@ def face_tracks(detected: DataFrame, max_gap_seconds: float = 3.0, min_iou: floa
         F.col("ai").cast("int").alias("i2"))
     local_schema = ("camera_id string, p int, o bigint, i int, rp int, ro bigint, ri int, "
                     "rts timestamp")
-    local = vt.unionByName(inner).groupBy("camera_id", "_b").applyInPandas(
-        _local_components, local_schema)
+    local = materialize(vt.unionByName(inner).groupBy("camera_id", "_b").applyInPandas(
+        _local_components, local_schema))
 
     cross = edges.filter(F.col("_b") != F.col("_pb"))
     la = local.select(F.col("camera_id").alias("ca"), F.col("p").alias("xp"), F.col("o").alias("xo"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from framesight.functions import cascade as C
 from framesight.operators import decode as D
 from framesight.operators import detect as X
-from framesight.session import ensure_utc
+from framesight.session import ensure_utc, materialize
 from framesight.sources import read_cascade_files, read_messages
 from framesight.sources.models import load_cascade
 
@@ -38,3 +38,11 @@ def detected(spark: SparkSession, root: str, path: str = DEFAULT_MODEL,
 
 def face_counts(spark: SparkSession, root: str) -> DataFrame:
     return X.face_counts(detected(spark, root))
+
+
+def face_table(spark: SparkSession, root: str, path: str = DEFAULT_MODEL) -> DataFrame:
+    """Frames with their faces but without pixels, written once to the shared
+    checkpoint folder; for jobs whose plans read detections more than once."""
+    d = detected(spark, root, path).select("camera_id", "partition", "offset", "frame_ts",
+                                           "rows", "cols", "faces")
+    return materialize(d)

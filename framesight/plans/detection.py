@@ -11,8 +11,8 @@ from framesight.operators import detect as X
 from framesight.operators import image as I
 from framesight.operators.ordered import runs, top_k_per_group, with_previous
 from framesight.operators.tracks import face_tracks as _tracks
-from framesight.plans.common import (DEFAULT_MODEL, checked, detected, face_counts, frames,
-                                     model)
+from framesight.plans.common import (DEFAULT_MODEL, checked, detected, face_counts, face_table,
+                                     frames, model)
 from framesight.sources import read_cameras, read_cascade_files, read_images, read_messages
 from framesight.sources import models as M
 
@@ -165,7 +165,7 @@ def top_cameras_daily(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def face_count_changes(spark: SparkSession, root: str) -> DataFrame:
     """Frames whose face count differs from the camera's previous frame."""
-    fc = face_counts(spark, root).filter(F.col("camera_id").isNotNull())
+    fc = X.face_counts(face_table(spark, root)).filter(F.col("camera_id").isNotNull())
     p = with_previous(fc, ["camera_id"], ["frame_ts", "partition", "offset"], ["face_count"],
                       ts="frame_ts")
     return (p.filter(F.col("prev_face_count").isNotNull()
@@ -203,7 +203,7 @@ def faces_by_local_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def face_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Faces linked across a camera's consecutive frames into tracks."""
-    return _tracks(detected(spark, root))
+    return _tracks(face_table(spark, root))
 
 
 def motion_frames(spark: SparkSession, root: str, threshold: float = 8.0) -> DataFrame:
@@ -212,7 +212,7 @@ def motion_frames(spark: SparkSession, root: str, threshold: float = 8.0) -> Dat
     g = f.select("camera_id", "partition", "offset", "frame_ts", "rows", "cols",
                  I.gray_bytes(F.col("pixels"), F.col("rows"), F.col("cols"), F.col("type"))
                  .alias("gray"))
-    p = with_previous(g, ["camera_id"], ["frame_ts", "partition", "offset"],
+    p = with_previous(g.persist(), ["camera_id"], ["frame_ts", "partition", "offset"],
                       ["gray", "rows", "cols"], ts="frame_ts")
     p = p.filter(F.col("prev_rows").isNotNull())
     zero = F.lit(0)

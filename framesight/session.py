@@ -67,3 +67,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where a plan branches over the output of Python UDFs (which Spark
+    never de-duplicates across branches) and to cut long lineages, so the work
+    runs once and a lost executor does not replay it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -174,3 +174,26 @@ def detector_evaluation(spark: SparkSession, root: str) -> DataFrame:
 def patch_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Groups of identical patches labelled both face and not face."""
     return PT.label_conflicts(read_patches(spark, root))
+
+
+MODEL_ROW_SCHEMA = ("stage INT, stage_threshold DOUBLE, stump INT, "
+                    "rects ARRAY<STRUCT<x: INT, y: INT, w: INT, h: INT, weight: DOUBLE>>, "
+                    "threshold DOUBLE, left_value DOUBLE, right_value DOUBLE")
+
+
+def training_split(patches: DataFrame):
+    """24×24 labelled patches: training rows (patch_id mod 5 ≠ 0) and held-out rows."""
+    lab = patches.filter((F.col("width") == 24) & (F.col("height") == 24) & F.col("label").isNotNull())
+    return lab.filter(F.col("patch_id") % 5 != 0), lab.filter(F.col("patch_id") % 5 == 0)
+
+
+def train_boosted_stumps(spark: SparkSession, root: str, rounds: int = 20) -> DataFrame:
+    """Train a one-stage boosted cascade of Haar-like stumps on the labelled patches,
+    write it as a cascade file the detector loads, and return its stump rows."""
+    from framesight.operators import training as TR
+    train_rows, _ = training_split(read_patches(spark, root))
+    stumps = TR.train(train_rows, rounds=rounds)
+    out = new_work_dir(spark, "trained-model")
+    with open(os.path.join(out, "trained24.xml"), "w") as fh:
+        fh.write(TR.cascade_xml(stumps))
+    return spark.createDataFrame(TR.model_rows(stumps), MODEL_ROW_SCHEMA)

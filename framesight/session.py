@@ -32,12 +32,15 @@ def build_session(master: str | None = None, app_name: str = "framesight",
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     return spark
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone: every time in the data model is UTC."""
+    """Pin the session time zone (every time in the data model is UTC) and make
+    the package importable on executors."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -78,3 +81,33 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable by Python workers, once per SparkContext.
+
+    Executors do not see the driver's ``sys.path``; the package's modules are
+    zipped and added with ``addPyFile`` so UDFs defined here unpickle anywhere.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import zipfile
+
+    import framesight
+    pkg_dir = os.path.dirname(os.path.abspath(framesight.__file__))
+    parent = os.path.dirname(pkg_dir)
+    folder = tempfile.mkdtemp(prefix="framesight-pkg-")
+    zpath = os.path.join(folder, "framesight.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg_dir):
+            for f in sorted(files):
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(key)

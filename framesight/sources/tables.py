@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from framesight import schemas
+from framesight.session import ensure_utc
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,6 +20,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table ``<root>/<name>.parquet``."""
+    ensure_utc(spark)
     return spark.read.parquet(table_path(root, name))
 
 
@@ -56,6 +58,7 @@ def read_message_stream(spark: SparkSession, path: str,
 def read_table_stream(spark: SparkSession, root: str, name: str, schema,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet file ``<root>/<name>.parquet`` (and any later file of that name)."""
+    ensure_utc(spark)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -14,8 +14,19 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET = "1 hour"
 
 
+_UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def _micros(width: str) -> int:
+    n, unit = width.split()
+    return int(float(n) * _UNITS[unit.rstrip("s")] * 1_000_000)
+
+
 def time_bucket(ts: Column, width: str = DEFAULT_BUCKET) -> Column:
-    return F.window(ts, width).start
+    """Start of the fixed-width bucket holding ``ts`` (NULL stays NULL; unlike
+    ``window``, no row is filtered out)."""
+    us = _micros(width)
+    return F.timestamp_micros(F.unix_micros(ts) - F.pmod(F.unix_micros(ts), F.lit(us)))
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

@@ -47,10 +47,30 @@ def check_records(messages: DataFrame, dedupe: bool = True,
     """One row per distinct record with its typed envelope and reject reason.
 
     Columns: camera_id, topic, partition, offset, record_ts, value_bytes,
-    frame_ts, rows, cols, type, channels, data (Base64 text), reason
-    (NULL when the record is a valid frame) and ``_v`` (the parsed envelope).
+    frame_ts, rows, cols, type, channels, data (Base64 text), pixels (decoded,
+    valid frames only), reason (NULL when the record is a valid frame) and
+    ``kinds`` (JSON kind of each top-level field, for objects).
+
+    Records are parsed and validated where they are read, and de-duplicated
+    afterwards: the shuffle then carries only the columns a job uses (binary
+    pixels rather than Base64 text, and no payload at all for jobs that only
+    count or classify records).  An input with fewer splits than tasks is
+    instead hash-partitioned by record first, so the parse is spread out.
     """
-    m = dedupe_records(messages, partitions) if dedupe else messages
+    if not dedupe:
+        return _check(messages)
+    if messages.isStreaming:
+        return _check(dedupe_records(messages))
+    spark = messages.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if messages.rdd.getNumPartitions() < n:
+        # Few input splits: spread the records over n tasks by key first, so
+        # parsing runs in parallel and the de-duplication needs no second shuffle.
+        return _check(messages.repartition(n, *RECORD_KEY)).dropDuplicates(RECORD_KEY)
+    return dedupe_records(_check(messages), n)
+
+
+def _check(m: DataFrame) -> DataFrame:
     parsed = m.select(
         F.col("key").cast("string").alias("camera_id"),
         "topic", "partition", "offset",
@@ -114,11 +134,14 @@ def check_records(messages: DataFrame, dedupe: bool = True,
         .when(~b64_ok, "bad_base64")
         .when(expected.isNull() | (decoded_len != expected), "size_mismatch")
     )
-    return typed.select(
+    kinds = F.expr("transform_values(try_variant_get(_v, '$', 'map<string, variant>'), "
+                   "(k, v) -> schema_of_variant(v))")
+    out = typed.select(
         "camera_id", "topic", "partition", "offset", "record_ts", "value_bytes",
         "frame_ts", "rows", "cols", "type", channels.alias("channels"), "data",
-        reason.alias("reason"), "_v", "_is_object",
+        reason.alias("reason"), "_is_object", F.when(F.col("_is_object"), kinds).alias("kinds"),
     )
+    return out.withColumn("pixels", F.when(F.col("reason").isNull(), decode_pixels(F.col("data"))))
 
 
 def decode_pixels(data: Column) -> Column:
@@ -138,8 +161,7 @@ def valid_frames(checked: DataFrame, keep: list[str] | None = None) -> DataFrame
     extra = [c for c in (keep or []) if c not in FRAME_COLUMNS]
     return (checked.filter(F.col("reason").isNull())
             .select("camera_id", "topic", "partition", "offset", "record_ts", "frame_ts",
-                    "rows", "cols", "type", "channels",
-                    decode_pixels(F.col("data")).alias("pixels"), *extra))
+                    "rows", "cols", "type", "channels", "pixels", *extra))
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
@@ -188,9 +210,8 @@ def frame_metadata(frames: DataFrame) -> DataFrame:
 def field_inventory(messages: DataFrame) -> DataFrame:
     """Which top-level fields the envelopes carry, how often, and of which JSON kinds."""
     c = check_records(messages).filter(F.col("_is_object"))
-    fields = c.select(F.explode(F.expr("try_variant_get(_v, '$', 'map<string, variant>')"))
-                      .alias("field", "val"))
-    k = F.expr("schema_of_variant(val)")
+    fields = c.select(F.explode("kinds").alias("field", "k"))
+    k = F.col("k")
     json_kind = (F.when(k == "VOID", None)
                  .when(k == "BIGINT", "integer")
                  .when(k.rlike(r"^DECIMAL\([0-9]+,0\)$"), "integer")

@@ -150,9 +150,9 @@ def camera_daily_health(spark: SparkSession, root: str) -> DataFrame:
     """Per camera and UTC day: records, valid, rejected, late arrivals, mean gray level."""
     c = checked(spark, root)
     valid = F.col("reason").isNull()
-    px = F.when(valid, D.decode_pixels(F.col("data")))
     g = c.select("camera_id", "record_ts", "frame_ts", "reason", "rows", "cols",
-                 I.gray_sum(px, F.col("rows"), F.col("cols"), F.col("type")).alias("gsum"))
+                 I.gray_sum(F.col("pixels"), F.col("rows"), F.col("cols"), F.col("type"))
+                 .alias("gsum"))
     late = valid & (F.expr("unix_micros(record_ts) - unix_micros(frame_ts)") > 60_000_000)
     npx = F.when(valid, F.col("rows").cast("bigint") * F.col("cols"))
     return (g.groupBy("camera_id", F.to_date("record_ts").alias("day"))

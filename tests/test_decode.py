@@ -92,3 +92,16 @@ def test_envelope_is_parsed_once(spark, sf001):
     assert plan.count("parseJson") == 1
     assert plan.count("Generate") == 1
     assert plan.count("Exchange") == 1
+
+
+def test_metadata_jobs_shuffle_no_payload(spark, sf001):
+    from framesight.sources import read_messages
+    many = read_messages(spark, sf001).repartition(16)
+    plan = D.rejected_records(D.check_records(many, partitions=8))._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert plan.count("Exchange") == 2
+    exchange = [line for line in plan.splitlines() if "Exchange" in line]
+    assert exchange
+    body = plan[plan.index("Exchange"):]
+    first_child = body.splitlines()[1] if len(body.splitlines()) > 1 else ""
+    assert "pixels" not in first_child and "value#" not in first_child

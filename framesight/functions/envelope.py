@@ -29,11 +29,6 @@ TIMESTAMP_TEXT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.]
 BASE64_TEXT_RE = r"^[A-Za-z0-9+/]*={0,2}$"
 
 
-def kind(field: str, v: str = "_v") -> Column:
-    """JSON kind of a top-level field: NULL when absent, 'VOID' for JSON null."""
-    return F.expr(f"schema_of_variant(variant_get({v}, '$.{field}'))")
-
-
 def parse_envelope(value: Column) -> Column:
     """A struct holding the parsed envelope; used through ``inline(array(...))``
     so the parse stays one expression that filters cannot duplicate."""
@@ -49,15 +44,6 @@ def channels_of(type_col: Column) -> Column:
             .cast("int"))
 
 
-def base64_checks(data: Column):
-    """(is strict standard Base64, decoded length) for a Base64 text column."""
-    n = F.length(data)
-    pads = F.when(data.endswith("=="), 2).when(data.endswith("="), 1).otherwise(0)
-    ok = data.rlike(BASE64_TEXT_RE) & F.when(pads > 0, n % 4 == 0).otherwise(n % 4 != 1)
-    decoded_len = F.floor((n - pads).cast("bigint") * 3 / 4).cast("bigint")
-    return ok, decoded_len
-
-
 def timestamp_text(ts: Column) -> Column:
     """UTC wall-clock text 'yyyy-MM-dd HH:mm:ss.f' with the fraction (up to 6
     digits) trimmed of trailing zeros, keeping at least one digit."""

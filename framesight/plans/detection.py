@@ -105,7 +105,7 @@ def detect_balanced_by_camera(spark: SparkSession, root: str,
 def image_frames_as_frames(images: DataFrame, partitions: int | None = None) -> DataFrame:
     """Readable image rows as frames, spread over tasks by origin."""
     readable = images.filter(F.col("height") > 0)
-    if partitions:
+    if partitions and images.rdd.getNumPartitions() < partitions:
         readable = readable.repartition(partitions, "origin")
     return readable.select("origin", camera_from_origin(F.col("origin")).alias("camera_id"),
                            F.col("height").alias("rows"), F.col("width").alias("cols"),

@@ -81,3 +81,13 @@ def test_crops_and_annotation(spark, planted, pattern_model):
                                          "partition int, offset long, face_idx int, x int, y int, "
                                          "width int, height int")).first()
     assert (e["center_x"], e["center_y"], e["half_w"], e["half_h"]) == (25.5, 40.0, 15.5, 20.0)
+
+
+def test_frames_spread_evenly_over_tasks(spark, data_root):
+    from framesight.sources import read_messages
+    msgs = read_messages(spark, str(data_root / "sf0.1"))
+    frames = D.valid_frames(D.check_records(msgs, partitions=8))
+    counts = [r["n"] for r in frames.groupBy(F.spark_partition_id().alias("p"))
+              .agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(counts) == 8
+    assert max(counts) <= 2 * (sum(counts) / len(counts))

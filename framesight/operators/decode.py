@@ -18,7 +18,8 @@ from framesight.functions.envelope import (
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
-def dedupe_records(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+def dedupe_records(messages: DataFrame, partitions: int | None = None,
+                   within: str | None = None) -> DataFrame:
     """Keep one copy of a record delivered twice (same topic, partition, offset).
 
     Works on batch and streaming inputs; on a stream the seen keys are state.
@@ -27,11 +28,19 @@ def dedupe_records(messages: DataFrame, partitions: int | None = None) -> DataFr
     The same partitioning spreads frames evenly over tasks whatever camera
     sent them, which is what the per-frame image work downstream needs.
 
+    On a stream the seen keys are kept for good by default, so a copy however
+    late is still dropped; ``within`` (e.g. "1 hour") bounds that state with a
+    watermark on the record time instead, dropping records later than that.
+
     ``partitions`` fixes the number of tasks (adaptive execution does not
     merge them back), which is what CPU-heavy per-frame work wants; by default
     the session's shuffle partition count is used.
     """
     if messages.isStreaming:
+        if within:
+            # Bounded state: copies are expected within ``within`` of record time.
+            return (messages.withWatermark("timestamp", within)
+                    .dropDuplicatesWithinWatermark(RECORD_KEY))
         return messages.dropDuplicates(RECORD_KEY)
     spark = messages.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

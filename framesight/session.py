@@ -32,6 +32,10 @@ def build_session(master: str | None = None, app_name: str = "framesight",
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Frames are large rows: at Spark's default of 10,000 records an Arrow batch
+    # of 640x480 frames would be about 9 GB.  Lower it unless the user set it.
+    if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000":
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
     ship_package(spark)
     return spark
 

@@ -36,31 +36,33 @@ def run_until_done(*queries) -> None:
             raise q.exception()
 
 
-def decoded(messages: DataFrame) -> DataFrame:
+def decoded(messages: DataFrame, dedupe_within: str | None = None) -> DataFrame:
     """Distinct records of a stream, checked (one row per record, reason NULL when valid)."""
-    return D.check_records(D.dedupe_records(messages), dedupe=False)
+    return D.check_records(D.dedupe_records(messages, within=dedupe_within), dedupe=False)
 
 
 def face_counts_stream(messages: DataFrame, model: C.Cascade, out: str, checkpoint: str,
-                       trigger: dict | None = None, settings: X.DetectorSettings = X.DEFAULT):
+                       trigger: dict | None = None, settings: X.DetectorSettings = X.DEFAULT,
+                       dedupe_within: str | None = None):
     """Faces in every valid frame, appended once per frame to a Parquet table."""
     spark = messages.sparkSession
-    f = D.valid_frames(decoded(messages))
+    f = D.valid_frames(decoded(messages, dedupe_within))
     counts = X.face_counts(X.with_faces(f, spark, model, settings))
     return _writer(counts, checkpoint, trigger).format("parquet").start(out)
 
 
 def detections_stream(messages: DataFrame, model: C.Cascade, out: str, checkpoint: str,
-                      trigger: dict | None = None, settings: X.DetectorSettings = X.DEFAULT):
+                      trigger: dict | None = None, settings: X.DetectorSettings = X.DEFAULT,
+                      dedupe_within: str | None = None):
     """One row per face appended to a durable detections table (exactly once)."""
     spark = messages.sparkSession
-    f = D.valid_frames(decoded(messages))
+    f = D.valid_frames(decoded(messages, dedupe_within))
     faces = X.explode_faces(X.with_faces(f, spark, model, settings))
     return _writer(faces, checkpoint, trigger).format("parquet").start(out)
 
 
 def frames_ingest_stream(messages: DataFrame, out: str, checkpoint: str,
-                         trigger: dict | None = None):
+                         trigger: dict | None = None, dedupe_within: str | None = None):
     """Decode the stream into a frames table partitioned by capture date and camera,
     and a quarantine table of rejects; each record lands in one of them, once."""
     frames_path, quarantine_path = os.path.join(out, "frames"), os.path.join(out, "quarantine")
@@ -75,7 +77,8 @@ def frames_ingest_stream(messages: DataFrame, out: str, checkpoint: str,
         finally:
             c.unpersist()
 
-    return _writer(D.dedupe_records(messages), checkpoint, trigger).foreachBatch(batch).start()
+    return (_writer(D.dedupe_records(messages, within=dedupe_within), checkpoint, trigger)
+            .foreachBatch(batch).start())
 
 
 def _archive_stream(messages: DataFrame, model: C.Cascade, out: str, checkpoint: str,

@@ -75,3 +75,36 @@ def test_image_face_count_equals_frame_detection(spark, sf001):
     got = detection.image_face_count(spark, sf001)
     assert got.filter(F.col("face_count").isNull()).count() == 0
     assert got.count() == outputs.read_images(spark, sf001).filter("height > 0").count()
+
+
+def test_published_envelopes_decode_back_exactly(spark, sf001):
+    from framesight.operators import decode as D
+    from framesight.sources import read_images
+    recs = outputs.publish_frames(spark, sf001)
+    msgs = recs.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                       "topic", F.lit(0).alias("partition"),
+                       F.monotonically_increasing_id().alias("offset"),
+                       F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+                       "origin")
+    back = D.check_records(msgs.drop("origin"), dedupe=False).select(
+        "offset", "reason", "rows", "cols", "type", "pixels").join(msgs.select("offset", "origin"), "offset")
+    assert back.filter("reason is not null").count() == 0
+    img = read_images(spark, sf001).filter("height > 0")
+    j = back.join(img, "origin")
+    assert j.count() == img.count()
+    bad = j.filter((F.col("rows") != F.col("height")) | (F.col("cols") != F.col("width"))
+                   | (F.col("type") != F.col("mode")) | (F.col("pixels") != F.col("data")))
+    assert bad.count() == 0
+    v = recs.first()["value"]
+    assert v.startswith('{"timestamp":"') and '": ' not in v and ', "' not in v
+
+
+def test_republished_frames_decode_back_exactly(spark, odd):
+    from framesight.operators import decode as D
+    recs = outputs.republish_clean_frames(spark, odd)
+    msgs = recs.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                       "topic", F.col("source_partition").alias("partition"),
+                       F.col("source_offset").alias("offset"), F.current_timestamp().alias("timestamp"),
+                       F.lit(0).alias("timestampType"))
+    back = D.valid_frames(D.check_records(msgs)).select(*D.FRAME_COLUMNS)
+    assert rows_of(back) == rows_of(decoding.frame_decode(spark, odd))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from framesight.session import task_count
 from framesight.functions.envelope import (
     BASE64_TEXT_RE, TIMESTAMP_TEXT_RE, channels_of, parse_envelope,
 )
@@ -34,7 +35,7 @@ def dedupe_records(messages: DataFrame, partitions: int | None = None,
 
     ``partitions`` fixes the number of tasks (adaptive execution does not
     merge them back), which is what CPU-heavy per-frame work wants; by default
-    the session's shuffle partition count is used.
+    it follows the input's size (``session.task_count``).
     """
     if messages.isStreaming:
         if within:
@@ -42,8 +43,7 @@ def dedupe_records(messages: DataFrame, partitions: int | None = None,
             return (messages.withWatermark("timestamp", within)
                     .dropDuplicatesWithinWatermark(RECORD_KEY))
         return messages.dropDuplicates(RECORD_KEY)
-    spark = messages.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or task_count(messages)
     return messages.repartition(n, *RECORD_KEY).dropDuplicates(RECORD_KEY)
 
 
@@ -70,8 +70,7 @@ def check_records(messages: DataFrame, dedupe: bool = True,
         return _check(messages)
     if messages.isStreaming:
         return _check(dedupe_records(messages))
-    spark = messages.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or task_count(messages)
     if messages.rdd.getNumPartitions() < n:
         # Few input splits: spread the records over n tasks by key first, so
         # parsing runs in parallel and the de-duplication needs no second shuffle.

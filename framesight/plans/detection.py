@@ -14,6 +14,7 @@ from framesight.operators.tracks import face_tracks as _tracks
 from framesight.plans.common import (DEFAULT_MODEL, checked, detected, face_counts, face_table,
                                      frames, model)
 from framesight.sources import read_cameras, read_cascade_files, read_images, read_messages
+from framesight.session import task_count
 from framesight.sources import models as M
 
 
@@ -96,9 +97,9 @@ def detect_balanced_by_camera(spark: SparkSession, root: str,
     ``tasks`` partitions before detection, so a camera that sends a large
     share of frames is spread over all tasks like any other.
     """
-    n = tasks or max(spark.sparkContext.defaultParallelism,
-                     int(spark.conf.get("spark.sql.shuffle.partitions")))
-    f = D.valid_frames(D.check_records(read_messages(spark, root), partitions=n))
+    msgs = read_messages(spark, root)
+    n = tasks or task_count(msgs)
+    f = D.valid_frames(D.check_records(msgs, partitions=n))
     return X.explode_faces(detected(spark, root, frames_df=f))
 
 
@@ -114,8 +115,8 @@ def image_frames_as_frames(images: DataFrame, partitions: int | None = None) ->
 
 def image_face_count(spark: SparkSession, root: str) -> DataFrame:
     """Faces in every readable snapshot of an image collection."""
-    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    f = image_frames_as_frames(read_images(spark, root), n)
+    images = read_images(spark, root)
+    f = image_frames_as_frames(images, task_count(images))
     d = X.with_faces(f, spark, model(spark, root))
     return d.select("origin", "camera_id",
                     F.coalesce(F.size("faces"), F.lit(0)).cast("int").alias("face_count"))

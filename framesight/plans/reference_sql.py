@@ -171,3 +171,10 @@ SELECT DISTINCT topic, "partition", "offset",
        CASE WHEN key IS NULL THEN NULL ELSE decode(key) END AS key_text,
        CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS value_text
 FROM frame_messages"""
+
+ENVELOPE_DECODE_SQL = f"""WITH {CHECKED_RECORDS_CTE}
+SELECT "partition", "offset",
+       CASE WHEN is_obj THEN frame_ts END AS timestamp,
+       CASE WHEN is_obj THEN rows END AS rows, CASE WHEN is_obj THEN cols END AS cols,
+       CASE WHEN is_obj THEN type END AS type, CASE WHEN is_obj THEN data END AS data
+FROM checked WHERE value IS NOT NULL"""

@@ -115,3 +115,17 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, parent))
     sc.addPyFile(zpath)
     _SHIPPED.add(key)
+
+
+def task_count(df, bytes_per_task: int = 64 << 20) -> int:
+    """Tasks for spreading ``df``: one per ``bytes_per_task`` of its estimated size,
+    at least the cluster's cores and at most ``spark.sql.shuffle.partitions``."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return max(cores, limit)
+    by_size = -(-size // bytes_per_task)
+    return max(cores, min(limit, by_size))

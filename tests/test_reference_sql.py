@@ -17,6 +17,7 @@ PAIRS = [
     (decoding.frames_off_spec, R.FRAMES_OFF_SPEC_SQL),
     (decoding.snapshot_name_collisions, R.SNAPSHOT_NAME_COLLISIONS_SQL),
     (decoding.topic_inspect, R.TOPIC_INSPECT_SQL),
+    (decoding.envelope_decode, R.ENVELOPE_DECODE_SQL),
     (outputs.patch_label_conflicts, R.PATCH_LABEL_CONFLICTS_SQL),
     (outputs.duplicate_images, R.DUPLICATE_IMAGES_SQL),
     (outputs.archive_topic_reconcile, R.ARCHIVE_TOPIC_RECONCILE_SQL),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from framesight.session import task_count
 from framesight.functions.envelope import (
-    BASE64_TEXT_RE, TIMESTAMP_TEXT_RE, channels_of, parse_envelope,
+    BASE64_TEXT_RE, TIMESTAMP_TEXT_RE, parse_envelope,
 )
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -47,10 +47,6 @@ def dedupe_records(messages: DataFrame, partitions: int | None = None,
     return messages.repartition(n, *RECORD_KEY).dropDuplicates(RECORD_KEY)
 
 
-def _kind(field: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get(_v, '$.{field}'))")
-
-
 def check_records(messages: DataFrame, dedupe: bool = True,
                   partitions: int | None = None) -> DataFrame:
     """One row per distinct record with its typed envelope and reject reason.
@@ -78,6 +74,58 @@ def check_records(messages: DataFrame, dedupe: bool = True,
     return dedupe_records(_check(messages), n)
 
 
+def _present(k: str) -> str:
+    return f"({k} IS NOT NULL AND {k} <> 'VOID')"
+
+
+# Stages of the per-record check, as SQL expressions (one analysis call each).
+_KIND_EXPRS = [
+    "*",
+    "schema_of_variant(_v) AS _k_root",
+    *[f"schema_of_variant(variant_get(_v, '$.{f}')) AS _k_{k}"
+      for f, k in (("timestamp", "ts"), ("rows", "rows"), ("cols", "cols"), ("type", "type"),
+                   ("data", "data"))],
+]
+_TYPED_EXPRS = [
+    "*",
+    "(startswith(_k_root, 'OBJECT') AND _text RLIKE '[}][ \\t\\r\\n]*$') AS _is_object",
+    "CASE WHEN _k_ts = 'STRING' THEN variant_get(_v, '$.timestamp', 'string') END AS _ts_text",
+    *[f"CASE WHEN _k_{f} = 'BIGINT' THEN try_variant_get(_v, '$.{f}', 'int') END AS {f}"
+      for f in ("rows", "cols", "type")],
+    "CASE WHEN _k_data = 'STRING' THEN variant_get(_v, '$.data', 'string') END AS data",
+]
+_TS_EXPR = (f"CASE WHEN _ts_text RLIKE '{TIMESTAMP_TEXT_RE}' "
+            "THEN try_cast(concat(_ts_text, 'Z') AS TIMESTAMP) END AS frame_ts")
+_CHANNELS = "CASE type WHEN 0 THEN 1 WHEN 16 THEN 3 WHEN 24 THEN 4 END"
+_PADS = "CASE WHEN endswith(data, '==') THEN 2 WHEN endswith(data, '=') THEN 1 ELSE 0 END"
+_REASON = f"""
+CASE
+  WHEN _value_null OR value_bytes = 0 THEN 'empty_message'
+  WHEN NOT _utf8 OR _v IS NULL OR NOT _is_object THEN 'malformed_json'
+  WHEN ({_present('_k_ts')} AND frame_ts IS NULL) OR ({_present('_k_rows')} AND rows IS NULL)
+    OR ({_present('_k_cols')} AND cols IS NULL) OR ({_present('_k_type')} AND type IS NULL)
+    OR ({_present('_k_data')} AND data IS NULL) THEN 'malformed_json'
+  WHEN NOT ({_present('_k_ts')} AND {_present('_k_rows')} AND {_present('_k_cols')}
+            AND {_present('_k_type')} AND {_present('_k_data')}) THEN 'missing_field'
+  WHEN rows <= 0 OR cols <= 0 THEN 'bad_dimensions'
+  WHEN {_CHANNELS} IS NULL THEN 'unsupported_type'
+  WHEN NOT (data RLIKE '{BASE64_TEXT_RE}' AND CASE WHEN {_PADS} > 0 THEN length(data) % 4 = 0
+                                                ELSE length(data) % 4 <> 1 END) THEN 'bad_base64'
+  WHEN try_multiply(try_multiply(CAST(rows AS BIGINT), CAST(cols AS BIGINT)),
+                    CAST({_CHANNELS} AS BIGINT)) IS NULL
+    OR CAST(floor(CAST(length(data) - {_PADS} AS BIGINT) * 3 / 4) AS BIGINT)
+       <> try_multiply(try_multiply(CAST(rows AS BIGINT), CAST(cols AS BIGINT)),
+                       CAST({_CHANNELS} AS BIGINT)) THEN 'size_mismatch'
+END"""
+_OUT_EXPRS = [
+    "camera_id", "topic", "partition", "offset", "record_ts", "value_bytes", "frame_ts", "rows",
+    "cols", "type", f"CAST({_CHANNELS} AS INT) AS channels", "data", f"{_REASON} AS reason",
+    "_is_object",
+    "CASE WHEN _is_object THEN transform_values(try_variant_get(_v, '$', 'map<string, variant>'), "
+    "(k, v) -> schema_of_variant(v)) END AS kinds",
+]
+
+
 def _check(m: DataFrame) -> DataFrame:
     parsed = m.select(
         F.col("key").cast("string").alias("camera_id"),
@@ -87,69 +135,10 @@ def _check(m: DataFrame) -> DataFrame:
         F.col("value").isNull().alias("_value_null"),
         F.inline(F.array(parse_envelope(F.col("value")))),
     )
-    kinds = parsed.select(
-        "*",
-        F.expr("schema_of_variant(_v)").alias("_k_root"),
-        _kind("timestamp").alias("_k_ts"), _kind("rows").alias("_k_rows"),
-        _kind("cols").alias("_k_cols"), _kind("type").alias("_k_type"),
-        _kind("data").alias("_k_data"),
-    )
-    is_object = (F.col("_k_root").startswith("OBJECT")
-                 & F.col("_text").rlike(r"[}][ \t\r\n]*$"))
-    typed = kinds.select(
-        "*",
-        is_object.alias("_is_object"),
-        F.when(F.col("_k_ts") == "STRING",
-               F.expr("variant_get(_v, '$.timestamp', 'string')")).alias("_ts_text"),
-        *[F.when(F.col(f"_k_{f}") == "BIGINT",
-                 F.expr(f"try_variant_get(_v, '$.{f}', 'int')")).alias(f)
-          for f in ("rows", "cols", "type")],
-        F.when(F.col("_k_data") == "STRING",
-               F.expr("variant_get(_v, '$.data', 'string')")).alias("data"),
-    ).select(
-        "*",
-        F.when(F.col("_ts_text").rlike(TIMESTAMP_TEXT_RE),
-               F.expr("try_cast(concat(_ts_text, 'Z') as timestamp)")).alias("frame_ts"),
-    )
-
-    def present(k: str) -> Column:
-        return F.col(k).isNotNull() & (F.col(k) != "VOID")
-
-    wrong_kind = (
-        (present("_k_ts") & F.col("frame_ts").isNull())
-        | (present("_k_rows") & F.col("rows").isNull())
-        | (present("_k_cols") & F.col("cols").isNull())
-        | (present("_k_type") & F.col("type").isNull())
-        | (present("_k_data") & F.col("data").isNull())
-    )
-    missing = ~(present("_k_ts") & present("_k_rows") & present("_k_cols")
-                & present("_k_type") & present("_k_data"))
-    channels = channels_of(F.col("type"))
-    n = F.length("data")
-    pads = F.when(F.col("data").endswith("=="), 2).when(F.col("data").endswith("="), 1).otherwise(0)
-    b64_ok = F.col("data").rlike(BASE64_TEXT_RE) & F.when(pads > 0, n % 4 == 0).otherwise(n % 4 != 1)
-    decoded_len = F.floor((n - pads).cast("bigint") * 3 / 4).cast("bigint")
-    expected = F.try_multiply(F.try_multiply(F.col("rows").cast("bigint"),
-                                             F.col("cols").cast("bigint")),
-                              channels.cast("bigint"))
-    reason = (
-        F.when(F.col("_value_null") | (F.col("value_bytes") == 0), F.lit("empty_message"))
-        .when(~F.col("_utf8") | F.col("_v").isNull() | ~F.col("_is_object"), "malformed_json")
-        .when(wrong_kind, "malformed_json")
-        .when(missing, "missing_field")
-        .when((F.col("rows") <= 0) | (F.col("cols") <= 0), "bad_dimensions")
-        .when(channels.isNull(), "unsupported_type")
-        .when(~b64_ok, "bad_base64")
-        .when(expected.isNull() | (decoded_len != expected), "size_mismatch")
-    )
-    kinds = F.expr("transform_values(try_variant_get(_v, '$', 'map<string, variant>'), "
-                   "(k, v) -> schema_of_variant(v))")
-    out = typed.select(
-        "camera_id", "topic", "partition", "offset", "record_ts", "value_bytes",
-        "frame_ts", "rows", "cols", "type", channels.alias("channels"), "data",
-        reason.alias("reason"), "_is_object", F.when(F.col("_is_object"), kinds).alias("kinds"),
-    )
-    return out.withColumn("pixels", F.when(F.col("reason").isNull(), decode_pixels(F.col("data"))))
+    out = (parsed.selectExpr(*_KIND_EXPRS).selectExpr(*_TYPED_EXPRS)
+           .selectExpr("*", _TS_EXPR).selectExpr(*_OUT_EXPRS))
+    return out.selectExpr("*", "CASE WHEN reason IS NULL THEN try_to_binary(data, 'base64') END "
+                               "AS pixels")
 
 
 def decode_pixels(data: Column) -> Column:

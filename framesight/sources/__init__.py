@@ -1,6 +1,12 @@
 """Readers for frame records, image rows, the camera registry and model files."""
 
-from framesight.sources.tables import (  # noqa: F401
-    read_table, read_messages, read_images, read_cameras, read_cascade_files,
-    read_patches, read_message_stream, read_table_stream, kafka_stream, kafka_batch, image_folder,
+from framesight.sources.tables import (
+    image_folder, kafka_batch, kafka_stream, read_cameras, read_cascade_files, read_images,
+    read_message_stream, read_messages, read_patches, read_table, read_table_stream,
 )
+
+__all__ = [
+    "image_folder", "kafka_batch", "kafka_stream", "read_cameras", "read_cascade_files",
+    "read_images", "read_message_stream", "read_messages", "read_patches", "read_table",
+    "read_table_stream",
+]

@@ -76,7 +76,7 @@ def test_ellipse_ring():
     dx, dy = xs - cx, ys - cy
     assert np.all(dx * dx * (b + 2) ** 2 + dy * dy * (a + 2) ** 2 <= (a + 2) ** 2 * (b + 2) ** 2)
     assert np.all(dx * dx * (b - 2) ** 2 + dy * dy * (a - 2) ** 2 > (a - 2) ** 2 * (b - 2) ** 2)
-    assert m[cy, cx] == False  # noqa: E712
+    assert not m[cy, cx]
     assert m[cy, cx - a] and m[cy - b, cx]
 
 

@@ -82,7 +82,7 @@ def detect_and_archive_annotated(spark: SparkSession, root: str) -> DataFrame:
     m = model(spark, root)
     out = _run(spark, "archive-annotated",
                lambda o, c: J.detect_and_archive_stream(message_stream(spark, root), m, o, c,
-                                                        ONCE, console=False))
+                                                        ONCE, console=True))
     return sinks.read_batches(spark, os.path.join(out, "manifest"))
 
 

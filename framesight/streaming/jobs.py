@@ -128,8 +128,9 @@ def archive_raw_then_detect_stream(messages: DataFrame, model: C.Cascade, out: s
 
 
 def console_envelopes(messages: DataFrame, checkpoint: str, trigger: dict | None = None,
-                      num_rows: int = 1000):
-    """Print the five envelope fields of each record to the console sink."""
+                      num_rows: int = 2**31 - 1):
+    """Print the five envelope fields of each record to the console sink (every
+    record of each micro-batch; long values are shortened for display)."""
     c = D.check_records(messages, dedupe=False).select(
         "partition", "offset", F.col("frame_ts").alias("timestamp"), "rows", "cols", "type",
         F.col("data"))

@@ -38,12 +38,6 @@ def parse_envelope(value: Column) -> Column:
     return F.struct(v.alias("_v"), text.alias("_text"), utf8_ok.alias("_utf8"))
 
 
-def channels_of(type_col: Column) -> Column:
-    """Bytes per pixel for the type code: 1 gray, 3 BGR, 4 BGRA."""
-    return (F.when(type_col == 0, 1).when(type_col == 16, 3).when(type_col == 24, 4)
-            .cast("int"))
-
-
 def timestamp_text(ts: Column) -> Column:
     """UTC wall-clock text 'yyyy-MM-dd HH:mm:ss.f' with the fraction (up to 6
     digits) trimmed of trailing zeros, keeping at least one digit."""

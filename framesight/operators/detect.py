@@ -208,10 +208,6 @@ def with_candidates(frames: DataFrame, spark: SparkSession, model: C.Cascade,
     return frames.withColumn(name, candidates_udf(spark, model, settings)(*_pix()))
 
 
-FACE_ROW = ["camera_id", "partition", "offset", "frame_ts", "face_idx",
-            "x", "y", "width", "height", "neighbors"]
-
-
 def explode_faces(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per face with its 0-based index in (x, y, width, height) order."""
     keep = keep if keep is not None else ["camera_id", "partition", "offset", "frame_ts"]

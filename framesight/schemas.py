@@ -50,9 +50,3 @@ RECT = T.StructType([
     T.StructField("h", T.IntegerType()),
     T.StructField("weight", T.DoubleType()),
 ])
-
-# The five envelope fields, in the order producers write them.
-ENVELOPE_FIELDS = ("timestamp", "rows", "cols", "type", "data")
-
-# Pixel type codes: 8-bit gray, BGR and BGRA, and their bytes per pixel.
-PIXEL_TYPES = {0: 1, 16: 3, 24: 4}

@@ -45,9 +45,10 @@ def messages_to_frames_table(spark: SparkSession, root: str) -> DataFrame:
     """Decode the topic into a frames table partitioned by capture date and camera,
     with rejects in a quarantine table; returns the table's contents."""
     base = new_work_dir(spark, "frames-table")
-    c = checked(spark, root).checkpoint(eager=True)
-    TB.write_frames_table(D.valid_frames(c), os.path.join(base, "frames"))
-    TB.write_quarantine(D.rejected_records(c), os.path.join(base, "quarantine"))
+    # Two passes over the topic rather than a stored copy of it: the quarantine
+    # pass needs no pixels, so its shuffle carries only record metadata.
+    TB.write_frames_table(D.valid_frames(checked(spark, root)), os.path.join(base, "frames"))
+    TB.write_quarantine(D.rejected_records(checked(spark, root)), os.path.join(base, "quarantine"))
     return TB.read_frames_table(spark, os.path.join(base, "frames"))
 
 
@@ -79,9 +80,8 @@ def detections_merge(spark: SparkSession, root: str, day: str = "2026-05-06",
     """Fill a detections table with one model, then re-detect one day's frames with
     another and merge them in by frame; returns the table's face rows."""
     path = os.path.join(new_work_dir(spark, "detections"), "table")
-    f = frames(spark, root).checkpoint(eager=True)
-    TB.write_detections(detected(spark, root, first_model, frames_df=f), path, first_model)
-    day_frames = f.filter(F.to_date("frame_ts") == F.lit(day).cast("date"))
+    TB.write_detections(detected(spark, root, first_model), path, first_model)
+    day_frames = frames(spark, root).filter(F.to_date("frame_ts") == F.lit(day).cast("date"))
     TB.merge_detections(spark, path, detected(spark, root, new_model, frames_df=day_frames),
                         new_model)
     return TB.read_detections(spark, path)

@@ -111,3 +111,80 @@ def test_brightness(spark, odd):
                   for c, h, n, m, lo, hi in g.itertuples(index=False)), key=repr)
     assert [r[:3] for r in got] == [r[:3] for r in exp]
     assert np.allclose([r[3:] for r in got], [r[3:] for r in exp])
+
+
+def test_latency_quantiles_within_tolerance(spark, odd):
+    fr = decoding.frame_decode(spark, odd).select("camera_id", "partition", "offset", "frame_ts")
+    from framesight.plans.common import frames
+    f = frames(spark, odd).filter("camera_id is not null").select(
+        "camera_id", "record_ts", "frame_ts").toPandas()
+    f["d"] = [int((a - b) / pd.Timedelta(microseconds=1)) // 1000 if a >= b
+              else -(int((b - a) / pd.Timedelta(microseconds=1)) // 1000)
+              for a, b in zip(f.record_ts, f.frame_ts)]
+    got = {r["camera_id"]: r for r in decoding.delivery_latency_quantiles(spark, odd).collect()}
+    for cam, g in f.groupby("camera_id"):
+        d = sorted(g["d"])
+        n = len(d)
+        assert got[cam]["n_frames"] == n
+        tol = -(-n // 100)
+        for q, col in ((0.5, "p50_ms"), (0.95, "p95_ms")):
+            rank = -(-int(q * n * 1000) // 1000)
+            allowed = set(d[max(0, rank - 1 - tol):min(n, rank + tol)])
+            assert got[cam][col] in allowed
+    assert fr.count() >= len(f)
+
+
+def test_distinct_cameras_within_tolerance(spark, odd):
+    from framesight.sources import read_messages
+    m = read_messages(spark, odd).dropDuplicates(["topic", "partition", "offset"]).toPandas()
+    m["hour"] = m["timestamp"].dt.floor("h").dt.tz_localize(None)
+    got = {r["hour_start"]: r for r in decoding.distinct_cameras_hourly_approx(spark, odd).collect()}
+    for h, g in m.groupby("hour"):
+        exact = len({bytes(k) for k in g["key"] if k is not None})
+        r = got[h.to_pydatetime()]
+        assert r["records"] == len(g)
+        assert abs(r["approx_cameras"] - exact) <= max(1, 0.05 * exact)
+        assert r["approx_cameras"] <= r["records"]
+
+
+def test_field_inventory_matches_json(spark, odd):
+    import json
+    from framesight.sources import read_messages
+    m = read_messages(spark, odd).dropDuplicates(["topic", "partition", "offset"]).toPandas()
+    stats = {}
+    for v in m["value"]:
+        try:
+            o = json.loads(bytes(v).decode("utf-8")) if v is not None else None
+        except (ValueError, UnicodeDecodeError):
+            continue
+        if not isinstance(o, dict):
+            continue
+        for k, x in o.items():
+            s = stats.setdefault(k, [0, 0, set()])
+            s[0] += 1
+            if x is None:
+                s[1] += 1
+            else:
+                s[2].add({bool: "boolean", int: "integer", float: "number", str: "string",
+                          list: "array", dict: "object"}[type(x)])
+    got = {r["field"]: (r["n_records"], r["n_null"], r["kinds"])
+           for r in decoding.envelope_field_inventory(spark, odd).collect()}
+    assert got == {k: (a, b, sorted(c)) for k, (a, b, c) in stats.items()}
+
+
+def test_motion_mad_matches_numpy(spark, odd):
+    fr = decoding.frame_decode(spark, odd).toPandas()
+    fr = fr[fr.camera_id.notna()].sort_values(["camera_id", "frame_ts", "partition", "offset"])
+    exp = {}
+    for cam, g in fr.groupby("camera_id"):
+        prev = None
+        for r in g.itertuples():
+            if prev is not None:
+                a = P.to_gray(P.as_image(r.pixels, r.rows, r.cols, r.type)).astype(int)
+                b = P.to_gray(P.as_image(prev.pixels, prev.rows, prev.cols, prev.type)).astype(int)
+                exp[(r.partition, r.offset)] = float(np.abs(a - b).mean()) if a.shape == b.shape else None
+            prev = r
+    got = {(r["partition"], r["offset"]): r["mad"] for r in detection.motion_frames(spark, odd).collect()}
+    assert set(got) == set(exp)
+    for k, v in exp.items():
+        assert (got[k] is None and v is None) or abs(got[k] - v) < 1e-9

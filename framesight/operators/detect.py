@@ -90,6 +90,44 @@ def faces_udf(spark: SparkSession, model: C.Cascade, settings: DetectorSettings
     return detect.asNondeterministic()
 
 
+_ANNOTATED = T.StructType([T.StructField("faces", schemas.FACES),
+                           T.StructField("annotated", T.BinaryType())])
+_ANNOTATED_PA = pa.struct([("faces", pa.list_(_FACE_PA)), ("annotated", pa.binary())])
+
+
+def faces_and_annotation_udf(spark: SparkSession, model: C.Cascade,
+                             settings: DetectorSettings = DEFAULT):
+    """UDF (pixels, rows, cols, type) → struct(faces, annotated): detection and the
+    drawn frame from one pass of the pixels through Python."""
+    bc = _broadcast(spark, (model, settings))
+
+    @F.arrow_udf(_ANNOTATED)
+    def detect_and_draw(pixels: pa.Array, rows: pa.Array, cols: pa.Array,
+                        types: pa.Array) -> pa.Array:
+        m, s = bc.value
+        out = []
+        for im in _frames(pixels, rows, cols, types):
+            if im is None:
+                out.append(None)
+                continue
+            cands = C.scan(_equalized(im), m, s.scale_factor, s.min_size, s.max_size)
+            faces = C.group(cands, s.min_neighbors, im.shape[1], im.shape[0])
+            drawn = P.annotate(im, [f[:4] for f in faces]) if faces else im
+            out.append(dict(faces=_face_dicts(faces), annotated=drawn.tobytes()))
+        return pa.array(out, type=_ANNOTATED_PA)
+
+    return detect_and_draw.asNondeterministic()
+
+
+def with_faces_and_annotation(frames: DataFrame, spark: SparkSession, model: C.Cascade,
+                              settings: DetectorSettings = DEFAULT) -> DataFrame:
+    """Add ``faces`` and ``annotated`` (the frame with faces drawn) in one pass."""
+    r = frames.withColumn("_fa", faces_and_annotation_udf(spark, model, settings)(
+        F.col("pixels"), F.col("rows"), F.col("cols"), F.col("type")))
+    return (r.withColumn("faces", F.col("_fa.faces"))
+            .withColumn("annotated", F.col("_fa.annotated")).drop("_fa"))
+
+
 def candidates_udf(spark: SparkSession, model: C.Cascade, settings: DetectorSettings = DEFAULT):
     """UDF (pixels, rows, cols, type) → every window passing all stages, before grouping."""
     bc = _broadcast(spark, (model, settings))

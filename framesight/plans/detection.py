@@ -57,7 +57,8 @@ def face_ellipses(spark: SparkSession, root: str) -> DataFrame:
 
 def frame_annotate(spark: SparkSession, root: str) -> DataFrame:
     """Every valid frame with a magenta ellipse drawn around each face."""
-    return X.annotate(detected(spark, root))
+    a = X.with_faces_and_annotation(frames(spark, root), spark, model(spark, root))
+    return a.select("partition", "offset", "rows", "cols", "type", "annotated")
 
 
 def face_crops(spark: SparkSession, root: str) -> DataFrame:

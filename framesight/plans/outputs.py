@@ -35,10 +35,8 @@ def republish_clean_frames(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_annotated(spark: SparkSession, root: str) -> DataFrame:
     """Annotated frames as canonical envelopes for the topic ``frames_annotated``."""
-    d = detected(spark, root)
-    ann = X.annotate_bytes(F.col("pixels"), F.col("rows"), F.col("cols"), F.col("type"),
-                           F.col("faces"))
-    return PB.frame_records(d, "frames_annotated", ann)
+    a = X.with_faces_and_annotation(frames(spark, root), spark, model(spark, root))
+    return PB.frame_records(a, "frames_annotated", F.col("annotated"))
 
 
 def messages_to_frames_table(spark: SparkSession, root: str) -> DataFrame:

@@ -91,3 +91,9 @@ def test_frames_spread_evenly_over_tasks(spark, data_root):
               .agg(F.count(F.lit(1)).alias("n")).collect()]
     assert len(counts) == 8
     assert max(counts) <= 2 * (sum(counts) / len(counts))
+
+
+def test_fused_annotation_matches_two_step(spark, planted, pattern_model):
+    two = X.annotate(X.with_faces(planted, spark, pattern_model)).select("offset", "annotated")
+    one = X.with_faces_and_annotation(planted, spark, pattern_model).select("offset", "annotated")
+    assert sorted(two.collect()) == sorted(one.collect())

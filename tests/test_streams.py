@@ -59,8 +59,7 @@ def test_frames_ingest_quarantines_every_record_once(spark, odd, split_input):
 
 
 @pytest.mark.parametrize("name", ["stream_occupancy_windows", "stream_hourly_rates_sliding",
-                                  "stream_reject_rates", "stream_late_frames",
-                                  "stream_camera_status_alerts"])
+                                  "stream_reject_rates", "stream_late_frames"])
 def test_windowed_streams_match_batch_definitions(spark, odd, name):
     got = getattr(streams, name)(spark, odd)
     f = common.frames(spark, odd)
@@ -78,15 +77,13 @@ def test_windowed_streams_match_batch_definitions(spark, odd, name):
         exp = (r.groupBy("reason", F.window("record_ts", "10 minutes").alias("w"))
                .agg(F.count(F.lit(1)), F.count_distinct("camera_id"))
                .select("reason", "w.start", "w.end", "count(1)", "count(DISTINCT camera_id)"))
-    elif name == "stream_occupancy_windows":
+    else:
         fc = detection.face_count(spark, odd).filter(F.col("camera_id").isNotNull())
         exp = (fc.groupBy("camera_id", F.window("frame_ts", "5 minutes").alias("w"))
                .agg(F.count(F.lit(1)), F.count_if(F.col("face_count") > 0), F.max("face_count"),
                     F.sum("face_count"))
                .select("camera_id", "w.start", "w.end", "count(1)",
                        "count_if((face_count > 0))", "max(face_count)", "sum(face_count)"))
-    else:
-        return
     assert rows_of(got) == rows_of(exp)
 
 

@@ -287,7 +287,7 @@ def _components_sparse(r: np.ndarray) -> np.ndarray:
         lab = new
 
 
-def _components(r: np.ndarray, dense_limit: int = 1500) -> np.ndarray:
+def _components(r: np.ndarray, dense_limit: int = 200) -> np.ndarray:
     """Component labels of candidates under the similarity relation.
 
     Identical boxes are merged first; small inputs use the dense matrix,

@@ -85,3 +85,22 @@ def test_scan_matches_brute_force(cascades, data_root):
             size = (max(30, m.win_w), max(30, m.win_h))
             got = sorted(map(tuple, C.scan(eq, m, 1.1, size).tolist()))
             assert got == naive_scan(eq, m, 1.1, size), (path, r["origin"])
+
+
+def _same_partition(a, b):
+    pairs = {}
+    for x, y in zip(a.tolist(), b.tolist()):
+        if pairs.setdefault(x, y) != y:
+            return False
+    return len(set(pairs.values())) == len(pairs)
+
+
+def test_sparse_grouping_equals_dense():
+    rng = np.random.default_rng(3)
+    for n in (10, 200, 1200):
+        for _ in range(4):
+            sizes = rng.choice([30, 32, 33, 35, 39, 43, 60], n)
+            r = np.column_stack([rng.integers(-5, 120, n), rng.integers(-5, 90, n), sizes,
+                                 sizes + rng.integers(0, 3, n)])
+            r = np.unique(r, axis=0)
+            assert _same_partition(C._components_dense(r), C._components_sparse(r))

@@ -208,3 +208,24 @@ def frame_brightness_hourly(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("frames"), F.avg("brightness").alias("mean_brightness"),
                  F.min("brightness").alias("min_brightness"),
                  F.max("brightness").alias("max_brightness")))
+
+
+def camera_uptime_daily(spark: SparkSession, root: str, max_gap_seconds: int = 300) -> DataFrame:
+    """Per camera and UTC day: frames, and the seconds of live feed, i.e. the sum of the
+    gaps of at most ``max_gap_seconds`` between consecutive valid frames, each gap counted
+    on the day of its earlier frame; ``uptime_share`` is that over a day's 86,400 seconds."""
+    from framesight.operators.ordered import with_previous
+    f = (frames(spark, root).filter(F.col("camera_id").isNotNull())
+         .select("camera_id", "partition", "offset", "frame_ts"))
+    p = with_previous(f, ["camera_id"], ["frame_ts", "partition", "offset"], ["frame_ts"],
+                      ts="frame_ts")
+    gap = F.expr("(unix_micros(frame_ts) - unix_micros(prev_frame_ts)) / 1000000.0")
+    live = p.filter(F.col("prev_frame_ts").isNotNull() & (gap <= max_gap_seconds)).select(
+        "camera_id", F.to_date("prev_frame_ts").alias("day"), gap.alias("gap"))
+    per_day = live.groupBy("camera_id", "day").agg(F.sum("gap").alias("uptime_seconds"))
+    counts = f.groupBy("camera_id", F.to_date("frame_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("frames"))
+    j = counts.join(per_day, ["camera_id", "day"], "full_outer")
+    return j.select("camera_id", "day", F.coalesce("frames", F.lit(0)).alias("frames"),
+                    F.coalesce("uptime_seconds", F.lit(0.0)).alias("uptime_seconds"),
+                    (F.coalesce("uptime_seconds", F.lit(0.0)) / 86400.0).alias("uptime_share"))

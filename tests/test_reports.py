@@ -188,3 +188,22 @@ def test_motion_mad_matches_numpy(spark, odd):
     assert set(got) == set(exp)
     for k, v in exp.items():
         assert (got[k] is None and v is None) or abs(got[k] - v) < 1e-9
+
+
+def test_camera_uptime_daily(spark, odd):
+    fr = decoding.frame_decode(spark, odd).toPandas()
+    fr = fr[fr.camera_id.notna()].sort_values(["camera_id", "frame_ts", "partition", "offset"])
+    frames, up = {}, {}
+    for cam, g in fr.groupby("camera_id"):
+        prev = None
+        for r in g.itertuples():
+            frames[(cam, r.frame_ts.date())] = frames.get((cam, r.frame_ts.date()), 0) + 1
+            if prev is not None:
+                gap = (r.frame_ts - prev).total_seconds()
+                if gap <= 300:
+                    up[(cam, prev.date())] = up.get((cam, prev.date()), 0.0) + gap
+            prev = r.frame_ts
+    keys = set(frames) | set(up)
+    exp = sorted(((c, d, frames.get((c, d), 0), round(up.get((c, d), 0.0), 9),
+                   round(up.get((c, d), 0.0) / 86400, 9)) for c, d in keys), key=repr)
+    assert rows_of(decoding.camera_uptime_daily(spark, odd)) == exp

@@ -234,3 +234,18 @@ def frozen_feed_runs(spark: SparkSession, root: str, min_frames: int = 3) -> Dat
     r = runs(f, ["camera_id"], "frame_ts", ["rows", "cols", "type", "digest"])
     return (r.filter(F.col("n_rows") >= min_frames)
             .select("camera_id", "run_start", "run_end", F.col("n_rows").alias("n_frames")))
+
+
+def model_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per usable model file and UTC day: frames, faces found and faces per thousand
+    frames, to spot a model that stops matching what the cameras see."""
+    cascades = M.collect_cascades(M.model_table(read_cascade_files(spark, root)))
+    f = frames(spark, root)
+    c = f.select(F.to_date("frame_ts").alias("day"),
+                 X.model_counts_udf(spark, cascades)(F.col("pixels"), F.col("rows"), F.col("cols"),
+                                                     F.col("type")).alias("m"))
+    per = c.select("day", F.explode("m").alias("r")).select("day", "r.path", "r.face_count")
+    return (per.groupBy("path", "day")
+            .agg(F.count(F.lit(1)).alias("frames"),
+                 F.sum("face_count").cast("bigint").alias("faces"))
+            .withColumn("faces_per_1000_frames", F.col("faces") * 1000.0 / F.col("frames")))

@@ -207,3 +207,14 @@ def test_camera_uptime_daily(spark, odd):
     exp = sorted(((c, d, frames.get((c, d), 0), round(up.get((c, d), 0.0), 9),
                    round(up.get((c, d), 0.0) / 86400, 9)) for c, d in keys), key=repr)
     assert rows_of(decoding.camera_uptime_daily(spark, odd)) == exp
+
+
+def test_model_drift_by_day(spark, odd):
+    per = detection.detect_per_model(spark, odd).toPandas()
+    days = decoding.frame_decode(spark, odd).select("partition", "offset", "frame_ts").toPandas()
+    j = per.merge(days, on=["partition", "offset"])
+    j["day"] = j.frame_ts.dt.date
+    g = j.groupby(["path", "day"])["face_count"].agg(["size", "sum"]).reset_index()
+    exp = sorted(((p, d, int(n), int(s), round(s * 1000.0 / n, 9))
+                  for p, d, n, s in g.itertuples(index=False)), key=repr)
+    assert rows_of(detection.model_drift_by_day(spark, odd)) == exp

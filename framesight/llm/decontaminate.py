@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framesight.llm.graph import bit_field, may_hold
 from framesight.llm.text_kernels import LOWER, Texts, runs, shingles, text_chunks
 from framesight.session import materialize, ship_package
 
 WINDOW = 8
 MIN_LITERALS = 4
-FILTER_BITS = 1 << 24
 
 # Units of measure, time and money that follow a number.
 UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "t", "oz", "lb", "lbs", "ml", "l", "s", "ms",
@@ -103,8 +103,7 @@ def _windows(rows: DataFrame, id_column: str, among=None) -> DataFrame:
                 t = Template(texts)
                 at, hashes = t.windows()
                 if among is not None:
-                    slot = hashes & np.uint64(FILTER_BITS - 1)
-                    maybe = among.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1
+                    maybe = may_hold(among.value, hashes)
                     at, hashes = at[maybe], hashes[maybe]
                 if not len(at):
                     continue
@@ -120,17 +119,6 @@ def _windows(rows: DataFrame, id_column: str, among=None) -> DataFrame:
     return rows.select(F.col(id_column).cast("bigint"), "text").mapInArrow(find, _WINDOWS.format(id=id_column))
 
 
-def _bit_field(windows: DataFrame):
-    """Broadcast a field of FILTER_BITS bits with the bit of every window hash set."""
-    slot = F.col("window").bitwiseAND(FILTER_BITS - 1)
-    words = (windows.select((slot / 64).cast("bigint").alias("word"), F.expr("shiftleft(1L, cast(window & 63 as int))").alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).collect())  # at most FILTER_BITS / 64 rows
-    field = np.zeros(FILTER_BITS // 64, np.int64)
-    for word, bits in words:
-        field[word] = bits
-    return windows.sparkSession.sparkContext.broadcast(field.view(np.uint8))
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Documents that hold a benchmark item, literally or with other numbers, names or units.
 
@@ -142,7 +130,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     spark = docs.sparkSession
     ship_package(spark)
     items = materialize(_windows(benchmark, "item_id").distinct())
-    found = _windows(docs, "doc_id", _bit_field(items)).distinct()
+    found = _windows(docs, "doc_id", bit_field(items, "window")).distinct()
     sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
     pairs = found.withColumnRenamed("slots", "doc_slots").join(items, "window")
     filled = F.explode_outer(F.arrays_zip(F.col("slots").alias("asked"), F.col("doc_slots").alias("given")))

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from framesight.llm import decontaminate, language_id, quality_rules, token_records
+from framesight.llm import decontaminate, language_id, ngram_join, quality_rules, token_records
 from framesight.session import new_work_dir
 from framesight.sources.tables import read_table
 
@@ -49,3 +49,8 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold an item of the benchmark, also with other numbers, names or units."""
     return decontaminate.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-duplicate documents: four-word shingles, similarity of 0.85 or more."""
+    return ngram_join.join_similar(read_table(spark, root, "documents"))

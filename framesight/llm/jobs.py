@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from framesight.llm import decontaminate, language_id, ngram_join, quality_rules, token_records
+from framesight.llm import decontaminate, language_id, ngram_join, quality_rules, source_mixing, token_records
 from framesight.session import new_work_dir
 from framesight.sources.tables import read_table
 
@@ -54,3 +54,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents: four-word shingles, similarity of 0.85 or more."""
     return ngram_join.join_similar(read_table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Schedule all documents so that scarce sources are repeated up to twice."""
+    return source_mixing.mixing_schedule(read_table(spark, root, "documents"))

@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from framesight.llm import decontaminate, language_id, ngram_join, quality_rules, source_mixing, token_records
+from framesight.llm import decontaminate, language_id, ngram_join, personal_data, quality_rules, source_mixing, token_records
 from framesight.session import new_work_dir
 from framesight.sources.tables import read_table
 
@@ -59,3 +60,9 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Schedule all documents so that scarce sources are repeated up to twice."""
     return source_mixing.mixing_schedule(read_table(spark, root, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document; the checked spans also as a digest, to compare runs by."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")

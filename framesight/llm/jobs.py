@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framesight.llm import decontaminate, language_id, ngram_join, personal_data, quality_rules, source_mixing, token_records
+from framesight.llm import decontaminate, language_id, license_scan, ngram_join, personal_data, quality_rules, source_mixing, token_records
 from framesight.session import new_work_dir
 from framesight.sources.tables import read_table
 
@@ -66,3 +66,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document; the checked spans also as a digest, to compare runs by."""
     found = personal_data.find_personal_data(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return license_scan.scan_licenses(read_table(spark, root, "documents"))

@@ -28,54 +28,72 @@ from framesight.session import checkpoint_root, ship_package
 
 MANIFEST = "part int, path string, id_bytes int, n_records bigint, n_tokens bigint"
 
-# A space between two of these characters always starts a new token, so the text can be cut there.
-_CUT = re.compile(r"(?<=[!-~¡-ᙿ⺀-⿿、-퟿])(?= [!-~¡-ᙿ⺀-⿿、-퟿])")
+# A space before or after anything but these may belong to a longer run of white space.
 _ODD_SPACE = re.compile(r" (?![!-~¡-ᙿ])|(?<![!-~¡-ᙿ]) ")
-_KEPT_PIECES = 1_000_000
+# Runs that the tokenizer always takes apart: letters, punctuation other than apostrophes, a line break.
+_PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+|\n(?!\n)")
+_KEPT_WORDS = 1_000_000
 
 
 def mask_checksum(crc: int) -> int:
     return (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-class PieceEncoder:
-    """Encodes texts with a byte-level tokenizer, remembering the ids of pieces seen before.
+class WordEncoder(dict):
+    """Encodes texts with a byte-level tokenizer and remembers the ids of words that follow a space.
 
-    A piece is a word with the space before it.  Byte-level tokens never span a space that
-    follows a visible character, so the pieces' ids joined are the ids of the text.
+    Byte-level tokens never span a space that follows a visible character, so the ids of the words
+    joined are the ids of the text.  Texts with other white space than single spaces and line
+    breaks, or with special tokens, go to the tokenizer whole.
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+        super().__init__()
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.parts: dict[str, bytes] = {}
+        # The tokenizer's letter for every byte: printable ones stand for themselves, the others follow from 256 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = (b for b in range(256) if b not in printable)
+        self.letters = {b: b for b in printable} | {b: 256 + k for k, b in enumerate(others)}
+        assert set(map(chr, self.letters.values())) == set(pre_tokenizers.ByteLevel.alphabet())
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def _part(self, part: str) -> bytes:
+        """Ids of a run that is never split before the tokenizer's merges apply."""
+        if (ids := self.parts.get(part)) is None:
+            tokens = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.letters))
+            ids = self.parts[part] = np.array([t.id for t in tokens], self.dtype).tobytes()
+        return ids
+
+    def __missing__(self, word: str) -> bytes:
+        parts = _PARTS.findall(word)
+        if parts and "".join(parts) == word:
+            parts[0] = " " + parts[0]
+            ids = b"".join(map(self._part, parts))
+        else:
+            ids = self.whole(" " + word)
+        self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
-            return self._ids([text])[0]
-        if _ODD_SPACE.search(text):
-            pieces = _CUT.split(text)
-        else:
-            first, *rest = text.split(" ")
-            pieces = [first, *map(" ".__add__, rest)]
-        known = self.known
-        if new := list(set(pieces).difference(known)):
-            if len(known) > _KEPT_PIECES:
-                known.clear()
-                new = list(set(pieces))
-            known.update(zip(new, self._ids(new)))
-        return b"".join(map(known.__getitem__, pieces))
+        if _ODD_SPACE.search(text) or any(s in text for s in self.special):
+            return self.whole(text)
+        if len(self) > _KEPT_WORDS:
+            self.clear()
+            self.parts.clear()
+        first, *rest = text.split(" ")
+        return self.whole(first) + b"".join(map(self.__getitem__, rest))
 
 
 @lru_cache(1)
-def _encoder(tokenizer_json: str) -> PieceEncoder:
-    return PieceEncoder(tokenizer_json)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    return WordEncoder(tokenizer_json)
 
 
 def _storage(uri: str):

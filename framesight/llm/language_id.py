@@ -67,6 +67,8 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], counts: np.ndarray):
         self.languages = languages
+        if not languages:
+            return
         self.code = codewords(len(languages))
         shares = (counts + 0.5) / (counts + 0.5).sum(1, keepdims=True)
         one, zero = (np.stack([shares[side].mean(0) if side.any() else np.full(counts.shape[1], 1 / counts.shape[1])

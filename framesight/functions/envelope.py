@@ -1,7 +1,7 @@
 """Column expressions that parse and validate frame envelopes.
 
 All of this runs inside the JVM: the envelope is parsed once per record with
-``try_parse_json`` into a VARIANT, and each field's JSON kind is read with
+``from_json`` into a VARIANT, and each field's JSON kind is read with
 ``schema_of_variant``, so a quoted number or a fractional size is told apart
 from a missing field without a Python round trip.
 """
@@ -11,30 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Reasons a record is refused, in the order they are tested; the first that
-# applies is reported.
-REJECT_REASONS = (
-    "empty_message",
-    "malformed_json",
-    "missing_field",
-    "bad_dimensions",
-    "unsupported_type",
-    "bad_base64",
-    "size_mismatch",
-)
-
+# Both patterns stand inside SQL text, which reads a double backslash as one.
 # Capture time text: date, time and an optional fraction of 1 to 9 digits.
-TIMESTAMP_TEXT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?$"
+TIMESTAMP_TEXT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?\\z"
 # Standard Base64 alphabet with optional '=' padding and nothing else.
-BASE64_TEXT_RE = r"^[A-Za-z0-9+/]*={0,2}$"
+BASE64_TEXT_RE = r"^[A-Za-z0-9+/]*={0,2}\\z"
+
+END_MARK = "\u241e end of record"
 
 
 def parse_envelope(value: Column) -> Column:
     """A struct holding the parsed envelope; used through ``inline(array(...))``
-    so the parse stays one expression that filters cannot duplicate."""
+    so the parse stays one expression that filters cannot duplicate.
+
+    The text is parsed as the first of two array items.  If it holds anything but one JSON
+    value, the second item isn't the marker, or nothing can be parsed.
+    """
     text = value.cast("string")
     utf8_ok = F.is_valid_utf8(value)
-    v = F.when(utf8_ok & (F.length(value) > 0), F.try_parse_json(text))
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')), "variant", {"maxStringLen": str(2**31 - 1)})
+    v = F.when(utf8_ok & (F.length(value) > 0), items)
     return F.struct(v.alias("_v"), text.alias("_text"), utf8_ok.alias("_utf8"))
 
 

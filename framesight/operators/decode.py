@@ -8,12 +8,12 @@ are two filters over it, so together they hold every distinct record once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framesight.session import task_count
 from framesight.functions.envelope import (
-    BASE64_TEXT_RE, TIMESTAMP_TEXT_RE, parse_envelope,
+    BASE64_TEXT_RE, END_MARK, TIMESTAMP_TEXT_RE, parse_envelope,
 )
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -79,7 +79,11 @@ def _present(k: str) -> str:
 
 
 # Stages of the per-record check, as SQL expressions (one analysis call each).
-_KIND_EXPRS = [
+_ONE_VALUE = [
+    "* EXCEPT (_v)",
+    f"CASE WHEN try_variant_get(_v, '$[1]', 'string') = '{END_MARK}' THEN variant_get(_v, '$[0]', 'variant') END AS _v",
+]
+_FIELD_EXPRS = [
     "*",
     "schema_of_variant(_v) AS _k_root",
     *[f"schema_of_variant(variant_get(_v, '$.{f}')) AS _k_{k}"
@@ -88,7 +92,7 @@ _KIND_EXPRS = [
 ]
 _TYPED_EXPRS = [
     "*",
-    "(startswith(_k_root, 'OBJECT') AND _text RLIKE '[}][ \\t\\r\\n]*$') AS _is_object",
+    "(startswith(_k_root, 'OBJECT') AND _text RLIKE '[}][ \\t\\r\\n]*\\\\z') AS _is_object",
     "CASE WHEN _k_ts = 'STRING' THEN variant_get(_v, '$.timestamp', 'string') END AS _ts_text",
     *[f"CASE WHEN _k_{f} = 'BIGINT' THEN try_variant_get(_v, '$.{f}', 'int') END AS {f}"
       for f in ("rows", "cols", "type")],
@@ -135,17 +139,12 @@ def _check(m: DataFrame) -> DataFrame:
         F.col("value").isNull().alias("_value_null"),
         F.inline(F.array(parse_envelope(F.col("value")))),
     )
-    out = (parsed.selectExpr(*_KIND_EXPRS).selectExpr(*_TYPED_EXPRS)
+    out = (parsed.selectExpr(*_ONE_VALUE).selectExpr(*_FIELD_EXPRS).selectExpr(*_TYPED_EXPRS)
            .selectExpr("*", _TS_EXPR).selectExpr(*_OUT_EXPRS))
     return out.selectExpr("*", "CASE WHEN reason IS NULL THEN try_to_binary(data, 'base64') END "
                                "AS pixels")
 
 
-def decode_pixels(data: Column) -> Column:
-    """Raw pixel bytes from checked Base64 text."""
-    return F.try_to_binary(data, F.lit("base64"))
-
-
 FRAME_COLUMNS = ["camera_id", "partition", "offset", "frame_ts", "rows", "cols", "type", "pixels"]
 
 
@@ -167,15 +166,6 @@ def rejected_records(checked: DataFrame) -> DataFrame:
             .select("camera_id", "topic", "partition", "offset", "record_ts", "reason"))
 
 
-def decode_frames(messages: DataFrame) -> DataFrame:
-    """Frame records → typed frames (camera_id, partition, offset, frame_ts, rows, cols, type, pixels, ...)."""
-    return valid_frames(check_records(messages))
-
-
-def frame_rejects(messages: DataFrame) -> DataFrame:
-    return rejected_records(check_records(messages))
-
-
 def envelope_fields(messages: DataFrame) -> DataFrame:
     """The fixed five-field envelope, flattened; a field is NULL when absent,
     JSON null or not of its kind, and all are NULL when the value is not one

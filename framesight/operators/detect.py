@@ -78,13 +78,8 @@ def faces_udf(spark: SparkSession, model: C.Cascade, settings: DetectorSettings
             if im is None:
                 out.append(None)
                 continue
-            try:
-                cands = C.scan(_equalized(im), m, s.scale_factor, s.min_size, s.max_size)
-                faces = C.group(cands, s.min_neighbors, im.shape[1], im.shape[0])
-            except (ValueError, MemoryError, IndexError):
-                out.append(None)
-                continue
-            out.append(_face_dicts(faces))
+            cands = C.scan(_equalized(im), m, s.scale_factor, s.min_size, s.max_size)
+            out.append(_face_dicts(C.group(cands, s.min_neighbors, im.shape[1], im.shape[0])))
         return pa.array(out, type=pa.list_(_FACE_PA))
 
     return detect.asNondeterministic()
@@ -257,7 +252,7 @@ def explode_faces(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def face_counts(df: DataFrame) -> DataFrame:
     """camera_id, partition, offset, frame_ts, face_count (0 when none)."""
     return df.select("camera_id", "partition", "offset", "frame_ts",
-                     F.coalesce(F.size("faces"), F.lit(0)).cast("int").alias("face_count"))
+                     F.size("faces").cast("int").alias("face_count"))
 
 
 def ellipses(faces: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ survive.
 
 from __future__ import annotations
 
-import os
 from urllib.parse import quote
 
 import pandas as pd
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from framesight.functions import pixels as P
+from framesight.storage import write_file
 
 UNKNOWN_CAMERA = "_unknown"
 
@@ -68,12 +68,7 @@ def write_pngs(frames: DataFrame, root: str, annotate: bool, keep_pixels: bool =
                 data = P.encode_png(px, int(r.rows), int(r.cols), int(r.type))
                 rel = snapshot_path(r.camera_id, _epoch_ms(r.frame_ts), int(r.partition),
                                     int(r.offset))
-                full = os.path.join(root, rel)
-                os.makedirs(os.path.dirname(full), exist_ok=True)
-                tmp = f"{full}.tmp-{os.getpid()}"
-                with open(tmp, "wb") as fh:
-                    fh.write(data)
-                os.replace(tmp, full)
+                write_file(f"{root}/{rel}", data)
                 paths.append(rel)
                 sizes.append(len(data))
             res = pdf if keep_pixels else pdf.drop(columns=["pixels"])

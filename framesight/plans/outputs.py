@@ -20,6 +20,7 @@ from framesight.plans.common import DEFAULT_MODEL, checked, detected, frames, mo
 from framesight.session import ensure_utc, new_work_dir
 from framesight.sources import read_cascade_files, read_images, read_patches
 from framesight.sources import models as M
+from framesight.storage import write_file
 
 
 def publish_frames(spark: SparkSession, root: str) -> DataFrame:
@@ -142,14 +143,10 @@ def notice_writer(folder: str):
     same file instead of adding lines.
     """
     def action(rows, partition_id):
-        path = os.path.join(folder, f"part-{partition_id:05d}.json")
-        tmp = path + ".tmp"
-        with open(tmp, "w") as fh:
-            for r in rows:
-                fh.write(json.dumps(dict(camera_id=r["camera_id"], partition=r["partition"],
-                                         offset=r["offset"], rows=r["rows"], cols=r["cols"],
-                                         type=r["type"], n_bytes=len(r["pixels"]))) + "\n")
-        os.replace(tmp, path)
+        lines = [json.dumps(dict(camera_id=r["camera_id"], partition=r["partition"], offset=r["offset"],
+                                 rows=r["rows"], cols=r["cols"], type=r["type"], n_bytes=len(r["pixels"]))) + "\n"
+                 for r in rows]
+        write_file(f"{folder}/part-{partition_id:05d}.json", "".join(lines).encode())
     return action
 
 
@@ -192,6 +189,5 @@ def train_boosted_stumps(spark: SparkSession, root: str, rounds: int = 20) -> Da
     train_rows, _ = training_split(read_patches(spark, root))
     stumps = TR.train(train_rows, rounds=rounds)
     out = new_work_dir(spark, "trained-model")
-    with open(os.path.join(out, "trained24.xml"), "w") as fh:
-        fh.write(TR.cascade_xml(stumps))
+    write_file(f"{out}/trained24.xml", TR.cascade_xml(stumps).encode())
     return spark.createDataFrame(TR.model_rows(stumps), MODEL_ROW_SCHEMA)

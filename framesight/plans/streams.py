@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framesight import schemas
+from framesight.operators.tables import FRAMES_TABLE_SCHEMA
 from framesight.plans.common import model
 from framesight.session import ensure_utc, new_work_dir
 from framesight.sources import read_cameras, read_table_stream
+from framesight.sources.tables import read_table
 from framesight.streaming import jobs as J
 from framesight.streaming import sinks
 
@@ -57,14 +59,23 @@ def stream_face_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detection_restart_exactly_once(spark: SparkSession, root: str) -> DataFrame:
-    """Detections table fed from the stream; rerunning on the same checkpoint adds nothing."""
+    """Detections table fed from the stream, which is stopped after its first micro-batch and
+    started again on the same checkpoint until the input is exhausted."""
     m = model(spark, root)
     work = new_work_dir(spark, "detections-stream")
     out, ck = os.path.join(work, "table"), os.path.join(work, "checkpoint")
-    for _ in range(2):
-        with state_partitions(spark):
-            q = J.detections_stream(message_stream(spark, root, 1), m, out, ck, ONCE)
-        J.run_until_done(q)
+    # A table of one file would be one micro-batch: deal it into parts, so that input is left.
+    messages = read_table(spark, root, "frame_messages")
+    if len(messages.inputFiles()) < 2:
+        messages.repartition(4).write.parquet(os.path.join(work, "frame_messages.parquet"))
+        root = work
+    with state_partitions(spark):
+        q = J.detections_stream(message_stream(spark, root, 1), m, out, ck, {"processingTime": "0 seconds"})
+    while q.isActive and not q.recentProgress:
+        q.awaitTermination(1)
+    q.stop()
+    with state_partitions(spark):
+        J.run_until_done(J.detections_stream(message_stream(spark, root, 1), m, out, ck, ONCE))
     return spark.read.parquet(out)
 
 
@@ -72,7 +83,7 @@ def stream_frames_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Frames table (partitioned by capture date and camera) and quarantine fed by the stream."""
     out = _run(spark, "frames-ingest",
                lambda o, c: J.frames_ingest_stream(message_stream(spark, root), o, c, ONCE))
-    return sinks.read_batches(spark, os.path.join(out, "frames")).select(
+    return sinks.read_batches(spark, os.path.join(out, "frames"), FRAMES_TABLE_SCHEMA).select(
         "camera_id", "partition", "offset", "frame_ts", "rows", "cols", "type", "pixels",
         "capture_date")
 
@@ -115,21 +126,24 @@ def stream_occupancy_windows(spark: SparkSession, root: str) -> DataFrame:
     m = model(spark, root)
     out = _run(spark, "occupancy",
                lambda o, c: J.occupancy_windows_stream(message_stream(spark, root), m, o, c, ONCE))
-    return sinks.read_latest(spark, out, ["camera_id", "window_start"])
+    return sinks.read_latest(spark, out, ["camera_id", "window_start"],
+                             schema=J.OCCUPANCY_SCHEMA + ", batch_id BIGINT")
 
 
 def stream_hourly_rates_sliding(spark: SparkSession, root: str) -> DataFrame:
     """Frames per camera over one-hour windows sliding every fifteen minutes."""
     out = _run(spark, "hourly-rates",
                lambda o, c: J.hourly_rates_stream(message_stream(spark, root), o, c, ONCE))
-    return sinks.read_latest(spark, out, ["camera_id", "window_start"])
+    return sinks.read_latest(spark, out, ["camera_id", "window_start"],
+                             schema=J.RATE_SCHEMA + ", batch_id BIGINT")
 
 
 def stream_reject_rates(spark: SparkSession, root: str) -> DataFrame:
     """Rejected records per reason in ten-minute windows of arrival time."""
     out = _run(spark, "reject-rates",
                lambda o, c: J.reject_rates_stream(message_stream(spark, root), o, c, ONCE))
-    return sinks.read_latest(spark, out, ["reason", "window_start"])
+    return sinks.read_latest(spark, out, ["reason", "window_start"],
+                             schema=J.REJECT_SCHEMA + ", batch_id BIGINT")
 
 
 def stream_feed_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.ui.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -42,8 +43,9 @@ def build_session(master: str | None = None, app_name: str = "framesight",
 
 def ensure_utc(spark: SparkSession) -> None:
     """Pin the session time zone (every time in the data model is UTC) and make
-    the package importable on executors."""
+    the package importable on executors.  Envelopes may repeat a field; the last one counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     ship_package(spark)
 
 
@@ -60,6 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return jdir.get()
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="framesight-ckpt-")
     sc.setCheckpointDir(root)
     return sc._jsc.sc().getCheckpointDir().get()
@@ -118,14 +122,11 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def task_count(df, bytes_per_task: int = 64 << 20) -> int:
-    """Tasks for spreading ``df``: one per ``bytes_per_task`` of its estimated size,
-    at least the cluster's cores and at most ``spark.sql.shuffle.partitions``."""
+    """Tasks for spreading ``df``: one per ``bytes_per_task`` of its estimated size, and at
+    least the cluster's cores.  Where Spark has no estimate, ``spark.sql.shuffle.partitions``."""
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return max(cores, limit)
-    by_size = -(-size // bytes_per_task)
-    return max(cores, min(limit, by_size))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= 1 << 60:  # stands for "unknown"
+        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(cores, -(-size // bytes_per_task))

@@ -43,8 +43,7 @@ def parse_cascade_files(files: DataFrame) -> DataFrame:
     n_features = f"coalesce(size({c}.features._), 0)"
     reason = F.expr(f"""
         CASE
-          WHEN m._corrupt_record IS NOT NULL OR {c} IS NULL OR {c}.stages IS NULL
-               OR {c}.features IS NULL THEN 'not_xml'
+          WHEN m._corrupt_record IS NOT NULL OR {c} IS NULL THEN 'not_xml'
           WHEN {c}.featureType IS NOT NULL AND trim({c}.featureType) <> 'HAAR'
                THEN 'unsupported_feature_type'
           WHEN exists({nodes}, n -> size(n) <> 4 OR n[0] <> '0' OR n[1] <> '-1')

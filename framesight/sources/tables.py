@@ -57,12 +57,16 @@ def read_message_stream(spark: SparkSession, path: str,
 
 def read_table_stream(spark: SparkSession, root: str, name: str, schema,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet file ``<root>/<name>.parquet`` (and any later file of that name)."""
+    """Stream the Parquet table ``<root>/<name>.parquet``, a single file or a folder of part files."""
     ensure_utc(spark)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(root, name)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if any(f.endswith(f"/{name}.parquet") for f in files):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)  # a stream reads folders only
+    return reader.parquet(path)
 
 
 def image_folder(spark: SparkSession, path: str, drop_invalid: bool = False) -> DataFrame:

@@ -19,6 +19,7 @@ from framesight.functions import cascade as C
 from framesight.operators import decode as D
 from framesight.operators import detect as X
 from framesight.operators.export import write_pngs
+from framesight.operators.tables import camera_folder
 from framesight.streaming import sinks
 from framesight.streaming import state as S
 
@@ -70,9 +71,10 @@ def frames_ingest_stream(messages: DataFrame, out: str, checkpoint: str,
     def batch(df: DataFrame, batch_id: int) -> None:
         c = D.check_records(df, dedupe=False).persist()
         try:
-            f = D.valid_frames(c).select(*D.FRAME_COLUMNS,
-                                         F.to_date("frame_ts").alias("capture_date"))
-            sinks.write_batch(f, frames_path, batch_id, ["capture_date", "camera_id"])
+            f = D.valid_frames(c).select(*D.FRAME_COLUMNS, F.to_date("frame_ts").alias("capture_date"),
+                                         camera_folder(F.col("camera_id")).alias("camera_folder"))
+            sinks.write_batch(f.repartition("capture_date", "camera_folder"), frames_path, batch_id,
+                              ["capture_date", "camera_folder"])
             sinks.write_batch(D.rejected_records(c), quarantine_path, batch_id, ["reason"])
         finally:
             c.unpersist()
@@ -128,24 +130,25 @@ def archive_raw_then_detect_stream(messages: DataFrame, model: C.Cascade, out: s
 
 
 def console_envelopes(messages: DataFrame, checkpoint: str, trigger: dict | None = None,
-                      num_rows: int = 2**31 - 1):
-    """Print the five envelope fields of each record to the console sink (every
-    record of each micro-batch; long values are shortened for display)."""
+                      width: int = 20):
+    """Print the five envelope fields of every record, from the tasks that read them.
+
+    No record goes through the driver, and ``data`` is cut to ``width`` characters first.
+    """
     c = D.check_records(messages, dedupe=False).select(
         "partition", "offset", F.col("frame_ts").alias("timestamp"), "rows", "cols", "type",
-        F.col("data"))
-    return (_writer(c, checkpoint, trigger).format("console")
-            .option("numRows", num_rows).option("truncate", "true").start())
+        F.left("data", F.lit(width)).alias("data"))
+    return _writer(c, checkpoint, trigger).foreach(print).start()
 
 
 def late_frames_stream(messages: DataFrame, out: str, checkpoint: str,
                        trigger: dict | None = None, late_seconds: int = 60):
     """Valid frames that reached the topic more than ``late_seconds`` after capture."""
     f = D.valid_frames(decoded(messages))
-    delay = F.expr("(unix_micros(record_ts) - unix_micros(frame_ts)) div 1000")
+    delay = F.unix_micros("record_ts") - F.unix_micros("frame_ts")
     late = (f.select("camera_id", "partition", "offset", "frame_ts", "record_ts",
-                     delay.alias("delay_ms"))
-            .filter(F.col("delay_ms") > late_seconds * 1000))
+                     F.floor(delay / 1000).alias("delay_ms"), delay.alias("delay_us"))
+            .filter(F.col("delay_us") > late_seconds * 1_000_000).drop("delay_us"))
     return _writer(late, checkpoint, trigger).format("parquet").start(out)
 
 
@@ -197,7 +200,7 @@ def hourly_rates_stream(messages: DataFrame, out: str, checkpoint: str,
            .agg(F.count(F.lit(1)).alias("frames"))
            .select("camera_id", F.col("w.start").alias("window_start"),
                    F.col("w.end").alias("window_end"), "frames",
-                   (F.col("frames") / 3600.0).alias("frames_per_second")))
+                   (F.col("frames") / F.lit(3600.0).cast("double")).alias("frames_per_second")))
     return _changelog(agg, out, checkpoint, trigger)
 
 
@@ -213,6 +216,12 @@ def reject_rates_stream(messages: DataFrame, out: str, checkpoint: str,
     return _changelog(agg, out, checkpoint, trigger)
 
 
+OCCUPANCY_SCHEMA = ("camera_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, frames BIGINT, "
+                    "frames_with_faces BIGINT, max_faces INT, total_faces BIGINT")
+RATE_SCHEMA = ("camera_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, frames BIGINT, "
+               "frames_per_second DOUBLE")
+REJECT_SCHEMA = ("reason STRING, window_start TIMESTAMP, window_end TIMESTAMP, n_rejects BIGINT, "
+                 "n_cameras BIGINT")
 GAP_SCHEMA = "camera_id STRING, gap_start TIMESTAMP, gap_end TIMESTAMP, gap_seconds DOUBLE, deleted BOOLEAN"
 SESSION_SCHEMA = ("camera_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, "
                   "n_frames BIGINT, max_faces INT, deleted BOOLEAN")

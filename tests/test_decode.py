@@ -89,7 +89,7 @@ def test_envelope_is_parsed_once(spark, sf001):
     from framesight.sources import read_messages
     f = D.valid_frames(D.check_records(read_messages(spark, sf001))).filter(F.col("rows") > 50)
     plan = f._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json(") == 1
     assert plan.count("Generate") == 1
     assert plan.count("Exchange") == 1
 

@@ -10,7 +10,7 @@ Equal sets are one node, so copies never multiply.  Sets that share a prefix wit
 GROUP_PAIRS others are all paired.  In larger groups, as thousands of near copies make, the sets
 are put in order by their next prefixes; each is paired with the first of those that share the next
 one too and with its NEIGHBOURS following ones.  That keeps the pairs linear in the group's size and
-links each such group under many orders.
+links each such group under many orders.  Here, too, a pair must meet under SPARE orders.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from framesight.llm.text_kernels import Texts, mix, shingles, text_chunks, words
 from framesight.session import materialize, ship_package
 
 SPARE = 3
-GROUP_PAIRS = 32
-NEIGHBOURS = 3
+GROUP_PAIRS = 24
+NEIGHBOURS = 16
 FEW_ORDERS = 16
 
 
@@ -115,13 +115,13 @@ def _pairs(group: np.ndarray, key: np.ndarray, node: np.ndarray) -> tuple[np.nda
         i = np.flatnonzero((group[gap:] == group[:-gap]) & (~large[gap:] | (gap <= NEIGHBOURS)))
         left.append(i)
         right.append(i + gap)
-        weight.append(np.where(large[i] | (key[i] & 1 == 1), SPARE, 1))
+        weight.append(np.where(key[i] & 1 == 1, SPARE, 1))
     finer = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
     head = np.repeat(finer, np.diff(np.append(finer, len(key))))
     i = np.flatnonzero(large & (head != np.arange(len(key))))
     left.append(head[i])
     right.append(i)
-    weight.append(np.full(len(i), SPARE))
+    weight.append(np.where(key[i] & 1 == 1, SPARE, 1))
     left, right, weight = map(np.concatenate, (left, right, weight))
     a, b = node[left], node[right]
     return np.minimum(a, b), np.maximum(a, b), weight

@@ -62,13 +62,16 @@ class WordEncoder(dict):
         assert set(map(chr, self.letters.values())) == set(pre_tokenizers.ByteLevel.alphabet())
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'HI'[self.dtype.itemsize // 4]}", *ids)
 
     def _part(self, part: str) -> bytes:
         """Ids of a run that is never split before the tokenizer's merges apply."""
         if (ids := self.parts.get(part)) is None:
             tokens = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.letters))
-            ids = self.parts[part] = np.array([t.id for t in tokens], self.dtype).tobytes()
+            ids = self.parts[part] = self._packed([t.id for t in tokens])
         return ids
 
     def __missing__(self, word: str) -> bytes:

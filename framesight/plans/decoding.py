@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from framesight.operators import decode as D
 from framesight.operators import image as I
+from framesight.operators.sequence import lost_frames as find_lost_frames
+from framesight.sources.tables import read_table
 from framesight.plans.common import checked, frames
 from framesight.session import ensure_utc, new_work_dir
 from framesight.sources import read_cameras, read_messages
@@ -229,3 +231,9 @@ def camera_uptime_daily(spark: SparkSession, root: str, max_gap_seconds: int = 3
     return j.select("camera_id", "day", F.coalesce("frames", F.lit(0)).alias("frames"),
                     F.coalesce("uptime_seconds", F.lit(0.0)).alias("uptime_seconds"),
                     (F.coalesce("uptime_seconds", F.lit(0.0)) / 86400.0).alias("uptime_share"))
+
+
+def lost_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Frames that were sent but never arrived readable, from gaps in the senders' counters."""
+    topics = [read_table(spark, root, name) for name in ("frame_messages", "substream_messages")]
+    return find_lost_frames(topics[0].unionByName(topics[1]))

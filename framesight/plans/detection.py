@@ -249,3 +249,14 @@ def model_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("frames"),
                  F.sum("face_count").cast("bigint").alias("faces"))
             .withColumn("faces_per_1000_frames", F.col("faces") * 1000.0 / F.col("frames")))
+
+
+def face_dwell_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and UTC day: face tracks that began then, and their total and median duration.
+
+    Cameras that the registry doesn't list share a null site."""
+    seconds = (F.unix_micros("track_end") - F.unix_micros("track_start")) / 1e6
+    tracks = face_tracks(spark, root).select("camera_id", F.to_date("track_start").alias("day"), seconds.alias("seconds"))
+    sites = read_cameras(spark, root).select("camera_id", "site")
+    return (tracks.join(sites, "camera_id", "left").groupBy("site", "day")
+            .agg(F.count("*").alias("tracks"), F.sum("seconds").alias("total_seconds"), F.median("seconds").alias("median_seconds")))

@@ -85,7 +85,7 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if _ODD_SPACE.search(text) or any(s in text for s in self.special):
+        if not single_spaces(text) or any(s in text for s in self.special):
             return self.whole(text)
         if len(self) > _KEPT_WORDS:
             self.clear()
@@ -94,6 +94,13 @@ class WordEncoder(dict):
         return self.whole(first) + b"".join(map(self.__getitem__, rest))
 
 
+def single_spaces(text: str) -> bool:
+    """Whether every space stands between two visible characters."""
+    if text.replace("\n", "").isprintable():  # then the only white space is spaces and line breaks
+        return not (text.startswith(" ") or text.endswith(" ") or "  " in text or " \n" in text or "\n " in text)
+    return not _ODD_SPACE.search(text)
+
+
 @lru_cache(1)
 def _encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)

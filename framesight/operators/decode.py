@@ -8,10 +8,12 @@ are two filters over it, so together they hold every distinct record once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framesight.session import task_count
+from framesight.session import has_few_splits, task_count
 from framesight.functions.envelope import (
     BASE64_TEXT_RE, END_MARK, TIMESTAMP_TEXT_RE, parse_envelope,
 )
@@ -48,7 +50,8 @@ def dedupe_records(messages: DataFrame, partitions: int | None = None,
 
 
 def check_records(messages: DataFrame, dedupe: bool = True,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None,
+                  reduce: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """One row per distinct record with its typed envelope and reject reason.
 
     Columns: camera_id, topic, partition, offset, record_ts, value_bytes,
@@ -59,15 +62,20 @@ def check_records(messages: DataFrame, dedupe: bool = True,
     Records are parsed and validated where they are read, and de-duplicated
     afterwards: the shuffle then carries only the columns a job uses (binary
     pixels rather than Base64 text, and no payload at all for jobs that only
-    count or classify records).  An input with fewer splits than tasks is
+    count or classify records).  An input too small to give every core a split is
     instead hash-partitioned by record first, so the parse is spread out.
+
+    ``reduce`` is a row-wise step, such as a filter or a digest of the pixels, that
+    keeps topic, partition and offset.  As copies are equal it is taken before they
+    are dropped, and only what it leaves is shuffled.
     """
-    if not dedupe:
-        return _check(messages)
-    if messages.isStreaming:
-        return _check(dedupe_records(messages))
+    if not dedupe or messages.isStreaming:
+        c = _check(dedupe_records(messages) if dedupe else messages)
+        return reduce(c) if reduce else c
+    if reduce:
+        return reduce(_check(messages)).dropDuplicates(RECORD_KEY)
     n = partitions or task_count(messages)
-    if messages.rdd.getNumPartitions() < n:
+    if has_few_splits(messages):
         # Few input splits: spread the records over n tasks by key first, so
         # parsing runs in parallel and the de-duplication needs no second shuffle.
         return _check(messages.repartition(n, *RECORD_KEY)).dropDuplicates(RECORD_KEY)

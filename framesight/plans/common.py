@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from framesight.functions import cascade as C
@@ -14,10 +16,10 @@ from framesight.sources.models import load_cascade
 DEFAULT_MODEL = "models/pattern20_v1.xml"
 
 
-def checked(spark: SparkSession, root: str) -> DataFrame:
+def checked(spark: SparkSession, root: str, reduce: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Every distinct record of ``frame_messages`` with its typed envelope and reason."""
     ensure_utc(spark)
-    return D.check_records(read_messages(spark, root))
+    return D.check_records(read_messages(spark, root), reduce=reduce)
 
 
 def frames(spark: SparkSession, root: str) -> DataFrame:
@@ -25,6 +27,11 @@ def frames(spark: SparkSession, root: str) -> DataFrame:
     return D.valid_frames(checked(spark, root))
 
 
+def reduced_frames(spark: SparkSession, root: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What a row-wise step makes of the valid frames of ``frame_messages``; pixels it drops are never shuffled."""
+    return checked(spark, root, lambda c: reduce(D.valid_frames(c)))
+
+
 def model(spark: SparkSession, root: str, path: str = DEFAULT_MODEL) -> C.Cascade:
     return load_cascade(spark, read_cascade_files(spark, root), path)
 

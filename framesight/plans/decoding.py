@@ -9,7 +9,7 @@ from framesight.operators import decode as D
 from framesight.operators import image as I
 from framesight.operators.sequence import lost_frames as find_lost_frames
 from framesight.sources.tables import read_table
-from framesight.plans.common import checked, frames
+from framesight.plans.common import checked, frames, reduced_frames
 from framesight.session import ensure_utc, new_work_dir
 from framesight.sources import read_cameras, read_messages
 
@@ -150,11 +150,10 @@ def payload_volume_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def camera_daily_health(spark: SparkSession, root: str) -> DataFrame:
     """Per camera and UTC day: records, valid, rejected, late arrivals, mean gray level."""
-    c = checked(spark, root)
     valid = F.col("reason").isNull()
-    g = c.select("camera_id", "record_ts", "frame_ts", "reason", "rows", "cols",
-                 I.gray_sum(F.col("pixels"), F.col("rows"), F.col("cols"), F.col("type"))
-                 .alias("gsum"))
+    g = checked(spark, root, lambda c: c.select(
+        *D.RECORD_KEY, "camera_id", "record_ts", "frame_ts", "reason", "rows", "cols",
+        I.gray_sum(F.col("pixels"), F.col("rows"), F.col("cols"), F.col("type")).alias("gsum")))
     late = valid & (F.expr("unix_micros(record_ts) - unix_micros(frame_ts)") > 60_000_000)
     npx = F.when(valid, F.col("rows").cast("bigint") * F.col("cols"))
     return (g.groupBy("camera_id", F.to_date("record_ts").alias("day"))
@@ -205,7 +204,8 @@ def frame_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def frame_brightness_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Per camera and UTC hour: frames and mean, min and max frame brightness."""
-    f = I.with_brightness(frames(spark, root).filter(F.col("camera_id").isNotNull()))
+    f = reduced_frames(spark, root, lambda f: I.with_brightness(f.filter(F.col("camera_id").isNotNull()))
+                       .select(*D.RECORD_KEY, "camera_id", "frame_ts", "brightness"))
     return (f.groupBy("camera_id", F.date_trunc("hour", "frame_ts").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("frames"), F.avg("brightness").alias("mean_brightness"),
                  F.min("brightness").alias("min_brightness"),

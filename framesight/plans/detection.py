@@ -12,9 +12,9 @@ from framesight.operators import image as I
 from framesight.operators.ordered import runs, top_k_per_group, with_previous
 from framesight.operators.tracks import face_tracks as _tracks
 from framesight.plans.common import (DEFAULT_MODEL, checked, detected, face_counts, face_table,
-                                     frames, model)
+                                     frames, model, reduced_frames)
 from framesight.sources import read_cameras, read_cascade_files, read_images, read_messages
-from framesight.session import task_count
+from framesight.session import has_few_splits, task_count
 from framesight.sources import models as M
 
 
@@ -107,7 +107,7 @@ def detect_balanced_by_camera(spark: SparkSession, root: str,
 def image_frames_as_frames(images: DataFrame, partitions: int | None = None) -> DataFrame:
     """Readable image rows as frames, spread over tasks by origin."""
     readable = images.filter(F.col("height") > 0)
-    if partitions and images.rdd.getNumPartitions() < partitions:
+    if partitions and has_few_splits(images):
         readable = readable.repartition(partitions, "origin")
     return readable.select("origin", camera_from_origin(F.col("origin")).alias("camera_id"),
                            F.col("height").alias("rows"), F.col("width").alias("cols"),
@@ -227,9 +227,9 @@ def motion_frames(spark: SparkSession, root: str, threshold: float = 8.0) -> Dat
 
 def frozen_feed_runs(spark: SparkSession, root: str, min_frames: int = 3) -> DataFrame:
     """Runs of at least ``min_frames`` consecutive identical pictures from one camera."""
-    f = (frames(spark, root).filter(F.col("camera_id").isNotNull())
-         .select("camera_id", "frame_ts", "rows", "cols", "type",
-                 F.sha2("pixels", 256).alias("digest"))
+    f = (reduced_frames(spark, root, lambda f: f.filter(F.col("camera_id").isNotNull())
+                        .select(*D.RECORD_KEY, "camera_id", "frame_ts", "rows", "cols", "type",
+                                F.sha2("pixels", 256).alias("digest")))
          .dropDuplicates(["camera_id", "frame_ts", "rows", "cols", "type", "digest"]))
     r = runs(f, ["camera_id"], "frame_ts", ["rows", "cols", "type", "digest"])
     return (r.filter(F.col("n_rows") >= min_frames)

@@ -16,7 +16,7 @@ from framesight.operators import patches as PT
 from framesight.operators import publish as PB
 from framesight.operators import tables as TB
 from framesight.operators.frames import for_each_frame as _for_each, map_frames as _map
-from framesight.plans.common import DEFAULT_MODEL, checked, detected, frames, model
+from framesight.plans.common import DEFAULT_MODEL, checked, detected, frames, model, reduced_frames
 from framesight.session import ensure_utc, new_work_dir
 from framesight.sources import read_cascade_files, read_images, read_patches
 from framesight.sources import models as M
@@ -80,7 +80,7 @@ def detections_merge(spark: SparkSession, root: str, day: str = "2026-05-06",
     another and merge them in by frame; returns the table's face rows."""
     path = os.path.join(new_work_dir(spark, "detections"), "table")
     TB.write_detections(detected(spark, root, first_model), path, first_model)
-    day_frames = frames(spark, root).filter(F.to_date("frame_ts") == F.lit(day).cast("date"))
+    day_frames = reduced_frames(spark, root, lambda f: f.filter(F.to_date("frame_ts") == F.lit(day).cast("date")))
     TB.merge_detections(spark, path, detected(spark, root, new_model, frames_df=day_frames),
                         new_model)
     return TB.read_detections(spark, path)

@@ -121,12 +121,24 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
+def estimated_bytes(df) -> int | None:
+    """Spark's estimate of the size of ``df``, or None where it has none."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size if size < 1 << 60 else None
+
+
+def has_few_splits(df, bytes_per_split: int = 128 << 20) -> bool:
+    """Whether ``df`` is known to be too small to give every core a split of its own."""
+    size = estimated_bytes(df)
+    return size is not None and size < bytes_per_split * df.sparkSession.sparkContext.defaultParallelism
+
+
 def task_count(df, bytes_per_task: int = 64 << 20) -> int:
     """Tasks for spreading ``df``: one per ``bytes_per_task`` of its estimated size, and at
     least the cluster's cores.  Where Spark has no estimate, ``spark.sql.shuffle.partitions``."""
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size >= 1 << 60:  # stands for "unknown"
+    size = estimated_bytes(df)
+    if size is None:
         return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return max(cores, -(-size // bytes_per_task))

@@ -2,6 +2,7 @@
 
 import base64
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from framesight import schemas
 from framesight.functions.envelope import envelope_json, timestamp_text
 from framesight.operators import decode as D
+from framesight.plans import decoding, detection
 
 # Made-up envelopes for the test: a 2×2 BGR frame (blue, green, red, white).
 GOOD = '{"timestamp":"2024-01-01 00:00:07.179","rows":2,"cols":2,"type":16,"data":"/wAAAP8AAAD/////"}'
@@ -96,12 +98,22 @@ def test_envelope_is_parsed_once(spark, sf001):
 
 def test_metadata_jobs_shuffle_no_payload(spark, sf001):
     from framesight.sources import read_messages
-    many = read_messages(spark, sf001).repartition(16)
+    # Without an estimate of its size, a table is taken for a large one.
+    many = spark.createDataFrame(read_messages(spark, sf001).collect(), schemas.MESSAGES)
     plan = D.rejected_records(D.check_records(many, partitions=8))._jdf.queryExecution() \
         .executedPlan().toString()
-    assert plan.count("Exchange") == 2
+    assert plan.count("Exchange") == 1
     exchange = [line for line in plan.splitlines() if "Exchange" in line]
     assert exchange
     body = plan[plan.index("Exchange"):]
     first_child = body.splitlines()[1] if len(body.splitlines()) > 1 else ""
     assert "pixels" not in first_child and "value#" not in first_child
+
+
+@pytest.mark.parametrize("job", [detection.frozen_feed_runs, decoding.camera_daily_health, decoding.frame_brightness_hourly])
+def test_reports_on_pixels_shuffle_none(spark, sf001, job):
+    query = job(spark, sf001)._jdf.queryExecution()
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    shuffled = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[(.*)\]", query.explainString(mode))
+    assert shuffled
+    assert not re.search(r"\b(pixels|value|data)#", " ".join(shuffled))

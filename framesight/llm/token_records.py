@@ -54,31 +54,37 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else "<u4")
-        self.parts: dict[str, bytes] = {}
+        self.id_bytes = [i.to_bytes(self.dtype.itemsize, "little") for i in range(self.tokenizer.get_vocab_size(with_added_tokens=True))]
+        self.parts: dict[str, bytes] = {}  # runs within words
         # The tokenizer's letter for every byte: printable ones stand for themselves, the others follow from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = (b for b in range(256) if b not in printable)
         self.letters = {b: b for b in printable} | {b: 256 + k for k, b in enumerate(others)}
+        self.space = chr(self.letters[32])
         assert set(map(chr, self.letters.values())) == set(pre_tokenizers.ByteLevel.alphabet())
 
     def whole(self, text: str) -> bytes:
         return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _packed(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{'HI'[self.dtype.itemsize // 4]}", *ids)
+        return b"".join([self.id_bytes[i] for i in ids])
 
-    def _part(self, part: str) -> bytes:
+    def _merged(self, part: str) -> bytes:
         """Ids of a run that is never split before the tokenizer's merges apply."""
+        letters = part.replace(" ", self.space) if part.isascii() and "\n" not in part else part.encode().decode("latin-1").translate(self.letters)
+        return self._packed([t.id for t in self.tokenizer.model.tokenize(letters)])
+
+    def _following(self, part: str) -> bytes:
         if (ids := self.parts.get(part)) is None:
-            tokens = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.letters))
-            ids = self.parts[part] = self._packed([t.id for t in tokens])
+            ids = self.parts[part] = self._merged(part)
         return ids
 
     def __missing__(self, word: str) -> bytes:
-        parts = _PARTS.findall(word)
-        if parts and "".join(parts) == word:
-            parts[0] = " " + parts[0]
-            ids = b"".join(map(self._part, parts))
+        first, *rest = _PARTS.findall(word) or [""]
+        if first == word != "":
+            ids = self._merged(" " + word)
+        elif first and first + "".join(rest) == word:
+            ids = self[first] + b"".join(map(self._following, rest))
         else:
             ids = self.whole(" " + word)
         self[word] = ids

@@ -10,6 +10,7 @@ on their result does not run the search twice; filter frames before detecting.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,15 @@ class DetectorSettings:
 
 DEFAULT = DetectorSettings()
 
+
+def smallest_box(win_w: int, win_h: int, settings: DetectorSettings = DEFAULT) -> tuple[int, int]:
+    """Width and height of the smallest window that the search tries."""
+    for i in count():
+        scale = settings.scale_factor ** i
+        width, height = round(win_w * scale), round(win_h * scale)
+        if width >= settings.min_size[0] and height >= settings.min_size[1]:
+            return width, height
+
 _FACE_PA = pa.struct([("x", pa.int32()), ("y", pa.int32()), ("width", pa.int32()),
                       ("height", pa.int32()), ("neighbors", pa.int32())])
 _BOX_PA = pa.struct([("x", pa.int32()), ("y", pa.int32()), ("width", pa.int32()),

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from framesight.functions.envelope import (camera_from_origin, envelope_json,
                                            epoch_ms_from_origin)
 
+# Room for an envelope of a 7680×4320 colour frame.
+LARGEST_RECORD = 160 << 20
+
 
 def frame_records(frames: DataFrame, topic: str, pixels: Column | None = None) -> DataFrame:
     """One record per frame: source_partition, source_offset, key, topic, value."""
@@ -31,13 +34,17 @@ def image_records(images: DataFrame, topic: str = "frames") -> DataFrame:
 
 def kafka_producer_options(bootstrap_servers: str, compression: str | None = None,
                            extra: dict | None = None) -> dict:
-    """Producer settings: every replica acknowledges, and a failed send fails the task."""
+    """Producer settings: every replica acknowledges, and a failed send fails the task.
+
+    Records may be up to LARGEST_RECORD bytes; the topic's own limit must allow them, too.
+    """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "kafka.acks": "all",
         "kafka.retries": "1",
         "kafka.linger.ms": "3",
-        "kafka.max.request.size": str(2 * 1024 * 1024),
+        "kafka.max.request.size": str(LARGEST_RECORD),
+        "kafka.buffer.memory": str(2 * LARGEST_RECORD),
     }
     if compression:
         opts["kafka.compression.type"] = compression

@@ -14,8 +14,9 @@ from framesight.operators.tracks import face_tracks as _tracks
 from framesight.plans.common import (DEFAULT_MODEL, checked, detected, face_counts, face_table,
                                      frames, model, reduced_frames)
 from framesight.sources import read_cameras, read_cascade_files, read_images, read_messages
-from framesight.session import has_few_splits, task_count
+from framesight.session import ensure_utc, has_few_splits, task_count
 from framesight.sources import models as M
+from framesight.sources.tables import read_table
 
 
 def model_table(spark: SparkSession, root: str) -> DataFrame:
@@ -260,3 +261,23 @@ def face_dwell_daily(spark: SparkSession, root: str) -> DataFrame:
     sites = read_cameras(spark, root).select("camera_id", "site")
     return (tracks.join(sites, "camera_id", "left").groupBy("site", "day")
             .agg(F.count("*").alias("tracks"), F.sum("seconds").alias("total_seconds"), F.median("seconds").alias("median_seconds")))
+
+
+def undetectable_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Cameras whose frames are too small for a model to find any face in, per usable model file.
+
+    ``frames`` counts all valid frames of the camera in both message tables, ``below_window`` those
+    smaller than the model's window and ``undetectable`` those smaller than the smallest box searched.
+    """
+    ensure_utc(spark)
+    records = read_table(spark, root, "frame_messages").unionByName(read_table(spark, root, "substream_messages"))
+    sizes = (D.check_records(records, reduce=lambda c: D.valid_frames(c).select(*D.RECORD_KEY, "camera_id", "rows", "cols"))
+             .groupBy("camera_id", "rows", "cols").agg(F.count("*").alias("n")))
+    windows = M.model_table(read_cascade_files(spark, root)).select("path", "win_w", "win_h").distinct().collect()
+    boxes = F.array(*[F.struct(*map(F.lit, (*w, *X.smallest_box(w["win_w"], w["win_h"])))) for w in windows])
+    m = sizes.select("*", F.inline(boxes.cast("array<struct<path string, win_w int, win_h int, box_w int, box_h int>>")))
+    return (m.groupBy("camera_id", "path")
+            .agg(F.sum("n").alias("frames"),
+                 F.sum(F.when(F.expr("rows < win_h OR cols < win_w"), F.col("n")).otherwise(0)).alias("below_window"),
+                 F.sum(F.when(F.expr("rows < box_h OR cols < box_w"), F.col("n")).otherwise(0)).alias("undetectable"))
+            .filter("undetectable > 0"))

@@ -17,27 +17,35 @@ from framesight.operators import publish as PB
 from framesight.operators import tables as TB
 from framesight.operators.frames import for_each_frame as _for_each, map_frames as _map
 from framesight.plans.common import DEFAULT_MODEL, checked, detected, frames, model, reduced_frames
-from framesight.session import ensure_utc, new_work_dir
+from framesight.session import ensure_utc, materialize, new_work_dir
 from framesight.sources import read_cascade_files, read_images, read_patches
 from framesight.sources import models as M
 from framesight.storage import write_file
 
 
-def publish_frames(spark: SparkSession, root: str) -> DataFrame:
+def _published(records: DataFrame, servers: str | None) -> DataFrame:
+    """``records``, sent to their topic first if Kafka servers are given."""
+    if servers:
+        records = materialize(records)  # what is returned is what was sent
+        PB.write_to_kafka(records, servers)
+    return records
+
+
+def publish_frames(spark: SparkSession, root: str, servers: str | None = None) -> DataFrame:
     """Snapshot files as frame records for the topic ``frames``: one envelope per readable image."""
     ensure_utc(spark)
-    return PB.image_records(read_images(spark, root), "frames")
+    return _published(PB.image_records(read_images(spark, root), "frames"), servers)
 
 
-def republish_clean_frames(spark: SparkSession, root: str) -> DataFrame:
+def republish_clean_frames(spark: SparkSession, root: str, servers: str | None = None) -> DataFrame:
     """Decoded frames re-encoded as canonical envelopes for the topic ``frames_clean``."""
-    return PB.frame_records(frames(spark, root), "frames_clean")
+    return _published(PB.frame_records(frames(spark, root), "frames_clean"), servers)
 
 
-def publish_annotated(spark: SparkSession, root: str) -> DataFrame:
+def publish_annotated(spark: SparkSession, root: str, servers: str | None = None) -> DataFrame:
     """Annotated frames as canonical envelopes for the topic ``frames_annotated``."""
     a = X.with_faces_and_annotation(frames(spark, root), spark, model(spark, root))
-    return PB.frame_records(a, "frames_annotated", F.col("annotated"))
+    return _published(PB.frame_records(a, "frames_annotated", F.col("annotated")), servers)
 
 
 def messages_to_frames_table(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,10 @@ many orders are verified on their whole sets.
 Equal sets are one node, so copies never multiply.  Sets that share a prefix with up to
 GROUP_PAIRS others are all paired.  In larger groups, as thousands of near copies make, the sets
 are put in order by their next prefixes; each is paired with the first of those that share the next
-one too and with its NEIGHBOURS following ones.  That keeps the pairs linear in the group's size and
-links each such group under many orders.  Here, too, a pair must meet under SPARE orders.
+one too and with its NEIGHBOURS following ones.  That links most of such a group with few pairs.
+Then every two of its sets that are still in different components are compared, so none is missed.
+They are compared by sketches first: a token flips one of SKETCH_BITS bits, so two sketches differ
+in at most as many bits as their sets in tokens, and no similar pair is dropped.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ SPARE = 3
 GROUP_PAIRS = 24
 NEIGHBOURS = 16
 FEW_ORDERS = 16
+SKETCH_BITS = 4096
+BLOCK = 2048
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,14 +108,16 @@ class Orders:
         return np.concatenate([none, *owners]), np.concatenate([none.astype(np.uint64), *keys])
 
 
-def _pairs(group: np.ndarray, key: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Candidate pairs of whole groups (rows sorted by key), each with the orders it counts for."""
-    starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-    sizes = np.diff(np.append(starts, len(group)))
-    size = np.repeat(sizes, sizes)
-    large = size > GROUP_PAIRS
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """SKETCH_BITS bits, each set if an odd number of tokens falls on it."""
+    odd = np.bincount((mix(tokens) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool))
+
+
+def _pairs(group: np.ndarray, key: np.ndarray, node: np.ndarray, large: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Candidate pairs of groups (rows sorted by key), each with the orders it counts for."""
     left, right, weight = [], [], []
-    for gap in range(1, min(GROUP_PAIRS, sizes.max(initial=1))):
+    for gap in range(1, min(GROUP_PAIRS, len(group))):
         i = np.flatnonzero((group[gap:] == group[:-gap]) & (~large[gap:] | (gap <= NEIGHBOURS)))
         left.append(i)
         right.append(i + gap)
@@ -128,13 +134,25 @@ def _pairs(group: np.ndarray, key: np.ndarray, node: np.ndarray) -> tuple[np.nda
 
 
 def _candidates(batches):
-    """Pairs from a stream of (key, node) sorted by both; a group may span any number of batches."""
+    """Pairs from a stream of (key, node) sorted by both; a group may span any number of batches.
+
+    Each member of a large group is also returned, as a row of the group, the node and 0 orders.
+    """
     held_key, held_node = np.zeros(0, np.int64), np.zeros(0, np.int64)
     most = 1 << 20
+    divided = None  # the group whose first rows are already gone
 
     def emit(key, node):
         fresh = np.append(True, (key[1:] != key[:-1]) | (node[1:] != node[:-1]))
-        a, b, weight = _pairs(key[fresh] >> 16, key[fresh], node[fresh])
+        key, node = key[fresh], node[fresh]
+        group = key >> 16
+        sizes = np.diff(np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group)))
+        large = np.repeat(sizes > GROUP_PAIRS, sizes)
+        if divided is not None:
+            large |= group == divided
+        if large.any():
+            yield pa.RecordBatch.from_arrays([pa.array(group[large]), pa.array(node[large]), pa.array(np.zeros(large.sum(), np.int64))], ["a", "b", "orders"])
+        a, b, weight = _pairs(group, key, node, large)
         if len(a):
             order = np.lexsort((b, a))
             a, b, weight = a[order], b[order], weight[order]
@@ -153,17 +171,88 @@ def _candidates(batches):
             cut = len(held_key) - GROUP_PAIRS  # one huge group: go on from its last rows
         if cut:
             yield from emit(held_key[:cut], held_node[:cut])
+            divided = group[cut - 1] if group[cut - 1] == group[cut] else None
             held_key, held_node = held_key[cut:], held_node[cut:]
     if len(held_key):
         yield from emit(held_key, held_node)
 
 
+def _compare_blocks(percent: int):
+    """Pairs of different components whose sketches allow a similarity of ``percent``.
+
+    Takes rows (group, low, high, block, root, node, n, sketch) sorted by the first three: the blocks ``low``
+    and ``high`` of a group, or one block if they are equal.
+    """
+    def within(rows):
+        low, high, block, root, node, n = (rows.column(c).to_numpy() for c in ("low", "high", "block", "root", "node", "n"))
+        bits = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1)
+        one = low[0] == high[0]
+        for i in range(len(node)):
+            if one:
+                others = np.flatnonzero(root[i + 1:] != root[i]) + i + 1
+            elif block[i] == low[0]:
+                others = np.flatnonzero((root != root[i]) & (block == high[0]))
+            else:
+                continue
+            apart = np.bitwise_count(bits[others] ^ bits[i]).sum(1, dtype=np.int64)
+            near = others[apart * (100 + percent) <= (100 - percent) * (n[others] + n[i])]
+            if len(near):
+                yield np.minimum(node[i], node[near]), np.maximum(node[i], node[near])
+
+    def compare(batches):
+        held = []
+
+        def emit():
+            found = list(within(pa.Table.from_batches(held)))
+            if found:
+                a, b = (np.concatenate(side) for side in zip(*found))
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            cell = np.stack([batch.column(c).to_numpy() for c in ("group", "low", "high")], 1)
+            starts = np.append(np.flatnonzero(np.append(True, (cell[1:] != cell[:-1]).any(1))), len(cell))
+            for start, end in zip(starts[:-1], starts[1:]):
+                if held and tuple(cell[start]) != last:
+                    yield from emit()
+                    held.clear()
+                held.append(batch.slice(start, end - start))
+                last = tuple(cell[start])
+        if held:
+            yield from emit()
+
+    return compare
+
+
+def _pairs_between_components(crowded: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) in the groups of ``crowded`` (group, node) that may link two components.
+
+    Large groups are dealt into blocks, and every two blocks are compared in a place of their own.
+    """
+    def draw(batches):
+        for batch in batches:
+            tokens = [np.frombuffer(t.as_buffer(), np.uint64) for t in batch.column("tokens")]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([len(t) for t in tokens], pa.int64()),
+                                              pa.array([sketch(t).tobytes() for t in tokens], pa.binary())], ["node", "n", "sketch"])
+
+    members = crowded.distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    divided = (members.groupBy("group").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size"))
+               .filter("least != most").select("group", F.ceil(F.col("size") / BLOCK).cast("bigint").alias("blocks")))
+    placed = (members.join(divided, "group").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+              .join(sets.mapInArrow(draw, "node bigint, n bigint, sketch binary"), "node")
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+              .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "root", "node", "n", "sketch"))
+    return (placed.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high")
+            .mapInArrow(_compare_blocks(percent), "a bigint, b bigint").distinct())
+
+
 def join_similar(docs: DataFrame, words_per_shingle: int = 4, percent: int = 85) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
-    Returns doc_id, n_shingles (size of the set), component_id (smallest doc_id reachable over
-    links, itself included) and n_links (verified links of its set to other sets).  A null text
-    or one without words has an empty set and is linked with nothing.  Rows with equal doc_id
+    Returns doc_id, n_shingles (size of the set) and component_id (smallest doc_id reachable over
+    links, itself included).  A null text or one without words has an empty set and is linked with nothing.  Rows with equal doc_id
     are each returned.  Other columns are ignored.
     """
     ship_package(docs.sparkSession)
@@ -193,11 +282,13 @@ def join_similar(docs: DataFrame, words_per_shingle: int = 4, percent: int = 85)
             owner, keys = orders.prefixes(sets, offsets)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(nodes[owner].view(np.int64))], ["key", "node"])
 
-    pairs = materialize(docs.select("text").mapInArrow(prefixes, "key bigint, node bigint")
-                        .repartition(F.expr("shiftright(key, 16)")).sortWithinPartitions("key", "node")
-                        .mapInArrow(_candidates, "a bigint, b bigint, orders bigint")
-                        .groupBy("a", "b").agg(F.sum("orders").alias("orders")).filter(F.col("orders") >= SPARE).select("a", "b"))
-    wanted = bit_field(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), "node")
+    met = materialize(docs.select("text").mapInArrow(prefixes, "key bigint, node bigint")
+                      .repartition(F.expr("shiftright(key, 16)")).sortWithinPartitions("key", "node")
+                      .mapInArrow(_candidates, "a bigint, b bigint, orders bigint"))
+    pairs = materialize(met.filter("orders > 0").groupBy("a", "b").agg(F.sum("orders").alias("orders"))
+                        .filter(F.col("orders") >= SPARE).select("a", "b"))
+    crowded = met.filter("orders = 0").select(F.col("a").alias("group"), F.col("b").alias("node"))
+    wanted = bit_field(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(crowded.select("node")), "node")
 
     def whole_sets(batches):
         for sets, offsets, nodes in distinct_sets(batches):
@@ -217,19 +308,25 @@ def join_similar(docs: DataFrame, words_per_shingle: int = 4, percent: int = 85)
 
     sets = materialize(docs.select("text").mapInArrow(whole_sets, "node bigint, tokens binary")
                        .groupBy("node").agg(F.first("tokens").alias("tokens")))
-    links = materialize(pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("left")), "a")
-                        .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("right")), "b")
-                        .select("a", "b", "left", "right").mapInArrow(verify, "a bigint, b bigint"))
+
+    def verified(pairs):
+        return materialize(pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("left")), "a")
+                           .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("right")), "b")
+                           .select("a", "b", "left", "right").mapInArrow(verify, "a bigint, b bigint"))
+
+    components = materialize(connected_components(verified(pairs)))
+    if not crowded.isEmpty():
+        more = verified(_pairs_between_components(crowded, sets, components, percent))
+        if not more.isEmpty():
+            components = connected_components(components.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     named = materialize(docs.mapInArrow(name, "doc_id bigint, node bigint, n_shingles bigint"))
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     nodes = (named.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_doc"))
-             .join(connected_components(links), "node", "left").join(degree, "node", "left")
+             .join(components, "node", "left")
              .withColumn("root", F.coalesce("root", "node")))
     roots = nodes.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    return (named.join(nodes.join(roots, "root").select("node", "component_id", "n_links"), "node", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    return (named.join(nodes.join(roots, "root").select("node", "component_id"), "node", "left")
+            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
 def keep_one_of_each_group(docs: DataFrame, words_per_shingle: int = 4, percent: int = 85) -> DataFrame:

@@ -1,7 +1,9 @@
 import collections
+import random
 
 import pytest
 
+from framesight.llm import ngram_join
 from framesight.llm.ngram_join import join_similar, keep_one_of_each_group
 
 from .helpers import ODD_TEXTS, WORD, documents, prose
@@ -42,6 +44,21 @@ def test_same_groups_as_comparing_every_pair(spark, size, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == groups(texts, size, percent)
 
 
+@pytest.mark.parametrize("block", [ngram_join.BLOCK, 20])
+def test_no_link_is_missed_in_a_large_family(spark, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
+    texts = {}
+    for seed in (1, 2):
+        rng = random.Random(seed)
+        for copy in range(300):  # each two words away from the first text, so few pairs are similar enough
+            words = [f"w{seed}x{i}" for i in range(120)]
+            for k in rng.sample(range(120), 2):
+                words[k] = f"n{copy}x{k}"
+            texts[1000 * seed + copy] = " ".join(words)
+    found = join_similar(documents(spark, texts), 4, 85).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == groups(texts, 4, 85)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 80)
     docs = documents(spark, {1: text, 2: text, 3: text + " end", 4: prose(2, 80), 5: None, 6: None})

@@ -4,14 +4,15 @@ Texts are reduced to templates: numbers, names and units become typed placeholde
 punctuation go.  Documents and benchmark items that share a window of template words are joined
 by its hash.  A pair counts as a leak if enough of the item's windows occur in the document and
 the placeholders are filled consistently: what stands for one value in the item must stand for
-one value in the document.
+one value in the document.  A document may hold an item several times with different values, so
+this is asked of every place on its own as well as of the whole document.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framesight.llm.graph import bit_field, may_hold
@@ -91,11 +92,11 @@ class Template:
         return at[enough], hashes[enough]
 
 
-_WINDOWS = "{id} bigint, window bigint, slots array<bigint>"
+_WINDOWS = "{id} bigint, at bigint, window bigint, slots array<bigint>"
 
 
 def _windows(rows: DataFrame, id_column: str, among=None) -> DataFrame:
-    """Template windows of every text with their placeholders' values, optionally only those that
+    """Template windows of every text, their first words and placeholders' values, optionally only those that
     may be ``among`` a set of hashes (a broadcast bit field)."""
     def find(batches):
         for batch in batches:
@@ -112,40 +113,54 @@ def _windows(rows: DataFrame, id_column: str, among=None) -> DataFrame:
                 filled = t.slot[inside]
                 ends = np.concatenate(([0], np.cumsum(filled.sum(1)))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(id_column).take(pa.array(row)), pa.array(hashes.view(np.int64)),
+                    [batch.column(id_column).take(pa.array(row)), pa.array(at - t.offsets[row - texts.first]), pa.array(hashes.view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(t.value[inside][filled].view(np.int64)))],
-                    [id_column, "window", "slots"])
+                    [id_column, "at", "window", "slots"])
 
     return rows.select(F.col(id_column).cast("bigint"), "text").mapInArrow(find, _WINDOWS.format(id=id_column))
 
 
+def _places(shift: Column, span: Column) -> Column:
+    """What a match may be judged with, by how far it is shifted against the item, which is ``span`` words long.
+
+    These are the matches of the same shift, those of two overlapping ranges of shifts, for places
+    with some words more or less than the item, and all matches in the document.
+    """
+    kinds = [shift, F.floor(shift / span), F.floor(shift / span + 0.5), F.lit(0)]
+    return F.array(*[F.struct(F.lit(k).alias("kind"), at.cast("bigint").alias("number")) for k, at in enumerate(kinds)])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Documents that hold a benchmark item, literally or with other numbers, names or units.
 
     Returns doc_id, item_id, matched (the item's windows found), share of the item's windows,
-    consistent slots and exact (whether all placeholders have the item's own values).  Items of
+    n_slots (different values in them) and exact (whether all placeholders have the item's own
+    values), for the place in the document that holds most of the item.  Items of
     fewer than WINDOW template words, null texts and texts without such windows match nothing.
     Repeated rows of one doc_id count as one document.
     """
     spark = docs.sparkSession
     ship_package(spark)
     items = materialize(_windows(benchmark, "item_id").distinct())
-    found = _windows(docs, "doc_id", bit_field(items, "window")).distinct()
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
-    pairs = found.withColumnRenamed("slots", "doc_slots").join(items, "window")
+    found = _windows(docs, "doc_id", bit_field(items, "window"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"), (F.max("at") + WINDOW).alias("span"))
+    asked = materialize(items.join(sizes, "item_id").withColumnRenamed("at", "item_at"))
+    pairs = found.withColumnRenamed("slots", "doc_slots").join(asked, "window")
     filled = F.explode_outer(F.arrays_zip(F.col("slots").alias("asked"), F.col("doc_slots").alias("given")))
-    # One row per item value and what stands for it; a value filled in two ways is inconsistent.
-    values = (pairs.select("doc_id", "item_id", "window", filled.alias("slot"))
-              .groupBy("doc_id", "item_id", F.col("slot.asked").alias("asked"))
+    # One row per place, item value and what stands for it; a value filled in two ways is inconsistent.
+    values = (pairs.withColumn("place", F.explode(_places(F.col("at") - F.col("item_at"), F.col("span"))))
+              .select("doc_id", "item_id", "n_windows", "place", "window", filled.alias("slot"))
+              .groupBy("doc_id", "item_id", "n_windows", "place", F.col("slot.asked").alias("asked"))
               .agg(F.collect_set("window").alias("windows"), F.min("slot.given").alias("low"), F.max("slot.given").alias("high")))
-    leaks = (values.groupBy("doc_id", "item_id")
+    leaks = (values.groupBy("doc_id", "item_id", "n_windows", "place")
              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).alias("matched"),
                   F.sum((F.col("low") != F.col("high")).cast("int")).alias("clashes"),
                   F.count("asked").alias("n_slots"),
-                  F.coalesce(F.bool_and((F.col("low") == F.col("asked")) & (F.col("high") == F.col("asked"))), F.lit(True)).alias("exact")))
-    return (leaks.join(sizes, "item_id").withColumn("share", F.col("matched") / F.col("n_windows"))
-            .filter((F.col("share") >= min_share) & (F.coalesce("clashes", F.lit(0)) * 4 <= F.col("n_slots")))
-            .select("doc_id", "item_id", "matched", "share", "n_slots", "exact"))
+                  F.coalesce(F.bool_and((F.col("low") == F.col("asked")) & (F.col("high") == F.col("asked"))), F.lit(True)).alias("exact"))
+             .withColumn("share", F.col("matched") / F.col("n_windows"))
+             .filter((F.col("share") >= min_share) & (F.coalesce("clashes", F.lit(0)) * 4 <= F.col("n_slots"))))
+    return (leaks.groupBy("doc_id", "item_id").agg(F.max(F.struct("matched", "exact", "share", "n_slots")).alias("best"))
+            .select("doc_id", "item_id", "best.matched", "best.share", "best.n_slots", "best.exact"))
 
 
 def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:

@@ -22,6 +22,14 @@ def test_literal_and_changed_items(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(texts) - {20, 21, 23, 25}
 
 
+def test_item_beside_its_template_with_other_values(spark):
+    other = ITEMS[1].replace("40 km", "75 km").replace("Anna", "Robert").replace("3 hours", "12 hours")
+    texts = {1: ITEMS[1] + ". " + other, 2: other + ". " + prose(1, 30) + ". " + ITEMS[1] + ". " + other.replace("75", "80"), 3: prose(2, 60)}
+    items = spark.createDataFrame([(1, ITEMS[1]), (2, other)], "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["share"], r["exact"]) for r in find_leaks(documents(spark, texts), items).collect()}
+    assert found == {(d, i): (1.0, True) for d in (1, 2) for i in (1, 2)}
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id bigint, text string")
     assert find_leaks(documents(spark, {1: prose(1, 60)}), items).count() == 0

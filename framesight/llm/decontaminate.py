@@ -6,6 +6,9 @@ by its hash.  A pair counts as a leak if enough of the item's windows occur in t
 the placeholders are filled consistently: what stands for one value in the item must stand for
 one value in the document.  A document may hold an item several times with different values, so
 this is asked of every place on its own as well as of the whole document.
+
+A name that opens a sentence looks like any other word there.  It counts as a name unless it is a
+usual first word or the benchmark has it in lower case.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framesight.llm.graph import bit_field, may_hold
+from framesight.llm.graph import FILTER_BITS, bit_field, may_hold
 from framesight.llm.text_kernels import LOWER, Texts, runs, shingles, text_chunks
 from framesight.session import materialize, ship_package
 
@@ -29,6 +32,12 @@ UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "t", "o
          "kilograms", "pounds", "liters", "litres", "gallons", "seconds", "minutes", "hours", "days", "weeks", "months",
          "years", "dollars", "euros", "cents"]
 
+# Words that often open a sentence or question.
+OPENERS = """a about after all although an and any are as at because before both but by can could did do does during each
+every find for from given had has have he her here his how i if in is it its let may most my no not now of on once one our
+she should since so some suppose that the their then there these they this those to under until was we were what when where
+which while who whose why will with would you your""".split()
+
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (0x1D8E4E27C47D124F, 0x2B2E7F3D9A6C5B1D, 0x3C79AC492BA7B653))
 
 _DIGIT = np.isin(np.arange(256), range(48, 58))
@@ -37,18 +46,21 @@ _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128,
 _STOP = np.isin(np.arange(256), list(b".!?:\n\""))
 
 
-def _unit_hashes() -> np.ndarray:
-    texts = next(text_chunks(pa.array([" ".join(UNITS)])))
+def _hashes(words: list[str]) -> np.ndarray:
+    texts = next(text_chunks(pa.array([" ".join(words)])))
     return np.sort(runs(texts, texts.data == 32).hash)
 
 
-_UNIT_HASHES = _unit_hashes()
+_UNIT_HASHES, _OPENER_HASHES = _hashes(UNITS), _hashes(OPENERS)
 
 
 class Template:
-    """Template words of a chunk of texts: hashes, the values behind placeholders, text offsets."""
+    """Template words of a chunk of texts: hashes, the values behind placeholders, text offsets.
 
-    def __init__(self, texts: Texts):
+    ``common`` is a bit field of words that are no names where they open a sentence.
+    """
+
+    def __init__(self, texts: Texts, common: np.ndarray):
         x = texts.data
         between_digits = np.zeros(len(x), bool)
         if len(x) > 2:
@@ -69,16 +81,17 @@ class Template:
         opens[1:] = stops[found.start[1:]] > stops[found.end[:-1]]
         heads = found.offsets[:-1][np.diff(found.offsets) > 0]
         opens[heads] = True
-        name = capital & ~number & ~opens
+        self.uncapitalised = found.hash[~capital & ~number]
+        name = capital & ~number & ~(opens & (may_hold(common, hashes) | np.isin(hashes, _OPENER_HASHES)))
         at = np.minimum(np.searchsorted(_UNIT_HASHES, hashes), len(_UNIT_HASHES) - 1)
         unit = _UNIT_HASHES[at] == hashes
         unit[1:] &= number[:-1]
         unit[heads] = False
         for which, mark in ((number, NUMBER), (name, NAME), (unit, UNIT)):
             hashes[which] = mark
-        # Several names in a row are one name.
+        # Several names in a row are one name, if they are in one sentence.
         again = np.zeros(n, bool)
-        again[1:] = name[1:] & name[:-1]
+        again[1:] = name[1:] & name[:-1] & ~opens[1:]
         again[heads] = False
         keep = ~again
         self.hash, self.value, self.slot = hashes[keep], self.value[keep], (number | name | unit)[keep]
@@ -95,13 +108,24 @@ class Template:
 _WINDOWS = "{id} bigint, at bigint, window bigint, slots array<bigint>"
 
 
-def _windows(rows: DataFrame, id_column: str, among=None) -> DataFrame:
+def _common_words(rows: DataFrame):
+    """Broadcast bit field of the words that the texts have in lower case."""
+    def find(batches):
+        nothing = np.zeros(FILTER_BITS // 8, np.uint8)
+        for batch in batches:
+            for texts in text_chunks(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(Template(texts, nothing).uncapitalised).view(np.int64))], ["word"])
+
+    return bit_field(rows.select("text").mapInArrow(find, "word bigint"), "word")
+
+
+def _windows(rows: DataFrame, id_column: str, common, among=None) -> DataFrame:
     """Template windows of every text, their first words and placeholders' values, optionally only those that
     may be ``among`` a set of hashes (a broadcast bit field)."""
     def find(batches):
         for batch in batches:
             for texts in text_chunks(batch.column("text")):
-                t = Template(texts)
+                t = Template(texts, common.value)
                 at, hashes = t.windows()
                 if among is not None:
                     maybe = may_hold(among.value, hashes)
@@ -141,8 +165,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     """
     spark = docs.sparkSession
     ship_package(spark)
-    items = materialize(_windows(benchmark, "item_id").distinct())
-    found = _windows(docs, "doc_id", bit_field(items, "window"))
+    common = _common_words(benchmark)
+    items = materialize(_windows(benchmark, "item_id", common).distinct())
+    found = _windows(docs, "doc_id", common, bit_field(items, "window"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"), (F.max("at") + WINDOW).alias("span"))
     asked = materialize(items.join(sizes, "item_id").withColumnRenamed("at", "item_at"))
     pairs = found.withColumnRenamed("slots", "doc_slots").join(asked, "window")

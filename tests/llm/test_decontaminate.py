@@ -30,6 +30,15 @@ def test_item_beside_its_template_with_other_values(spark):
     assert found == {(d, i): (1.0, True) for d in (1, 2) for i in (1, 2)}
 
 
+def test_changed_names_that_open_sentences(spark):
+    # Made up for the test.
+    item = "Tom has 5 apples. Ann gives him 3 more. Tom eats 2. How many apples does Tom have left?"
+    changed = item.replace("Tom", "Omar").replace("Ann", "Lucía").replace("5", "9")
+    items = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    found = find_leaks(documents(spark, {1: prose(1, 30) + ". " + changed, 2: item, 3: prose(2, 60)}), items)
+    assert {r["doc_id"]: (r["share"], r["exact"]) for r in found.collect()} == {1: (1.0, False), 2: (1.0, True)}
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id bigint, text string")
     assert find_leaks(documents(spark, {1: prose(1, 60)}), items).count() == 0

@@ -9,6 +9,8 @@ this is asked of every place on its own as well as of the whole document.
 
 A name that opens a sentence looks like any other word there.  It counts as a name unless it is a
 usual first word or the benchmark has it in lower case.
+
+Items too short for a window, or made mostly of numbers and names, are searched word for word.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framesight.llm.graph import FILTER_BITS, bit_field, may_hold
-from framesight.llm.text_kernels import LOWER, Texts, runs, shingles, text_chunks
+from framesight.llm.text_kernels import LOWER, Texts, runs, shingles, space_characters, text_chunks, word_runs
 from framesight.session import materialize, ship_package
 
 WINDOW = 8
@@ -61,6 +63,7 @@ class Template:
     """
 
     def __init__(self, texts: Texts, common: np.ndarray):
+        texts = space_characters(texts)
         x = texts.data
         between_digits = np.zeros(len(x), bool)
         if len(x) > 2:
@@ -72,6 +75,7 @@ class Template:
         found = runs(texts, ~(_LETTER[x] | _DIGIT[x] | between_digits), lower)
         n = len(found.start)
         hashes, self.value = found.hash.copy(), found.hash
+        self.word, self.word_offsets = found.hash, found.offsets
         digits = np.concatenate(([0], np.cumsum(_DIGIT[x])))
         number = digits[found.end] > digits[found.start]
         second = np.minimum(found.start + 1, max(len(x) - 1, 0))
@@ -105,7 +109,14 @@ class Template:
         return at[enough], hashes[enough]
 
 
-_WINDOWS = "{id} bigint, at bigint, window bigint, slots array<bigint>"
+    def whole(self, lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Text and hash of every run of so many words as they stand."""
+        found = [word_runs(self.word, self.word_offsets, n) for n in lengths]
+        at, hashes = (np.concatenate(x) for x in zip(*found))
+        return np.searchsorted(self.word_offsets, at, "right") - 1, hashes
+
+
+_WINDOWS = "{id} bigint, at bigint, window bigint, slots array<bigint>, n_words bigint"
 
 
 def _common_words(rows: DataFrame):
@@ -119,14 +130,40 @@ def _common_words(rows: DataFrame):
     return bit_field(rows.select("text").mapInArrow(find, "word bigint"), "word")
 
 
-def _windows(rows: DataFrame, id_column: str, common, among=None) -> DataFrame:
+def _windows(rows: DataFrame, id_column: str, common, among=None, lengths: list[int] | None = None) -> DataFrame:
     """Template windows of every text, their first words and placeholders' values, optionally only those that
-    may be ``among`` a set of hashes (a broadcast bit field)."""
+    may be ``among`` a set of hashes (a broadcast bit field).
+
+    Runs of ``lengths`` words follow, with ``n_words`` set and no placeholders; without ``lengths``,
+    each text that has no window is such a run as a whole.
+    """
+    def whole_texts(t, at):
+        sizes = np.diff(t.word_offsets)
+        sizes[np.searchsorted(t.offsets, at, "right") - 1] = 0
+        for i in np.flatnonzero(sizes):
+            yield i, word_runs(t.word[t.word_offsets[i]:t.word_offsets[i + 1]], np.array([0, sizes[i]]), int(sizes[i]))[1][0], sizes[i]
+
+    def literal(batch, first, row, hashes, n_words):
+        return pa.RecordBatch.from_arrays(
+            [batch.column(id_column).take(pa.array(row + first)), pa.array(np.zeros(len(row), np.int64)), pa.array(hashes.view(np.int64)),
+             pa.ListArray.from_arrays(pa.array(np.zeros(len(row) + 1, np.int32)), pa.array([], pa.int64())), pa.array(n_words)],
+            [id_column, "at", "window", "slots", "n_words"])
+
     def find(batches):
         for batch in batches:
             for texts in text_chunks(batch.column("text")):
                 t = Template(texts, common.value)
                 at, hashes = t.windows()
+                if lengths is None:
+                    whole = list(whole_texts(t, at))
+                    if whole:
+                        row, run, n_words = zip(*whole)
+                        yield literal(batch, texts.first, np.array(row), np.array(run, np.uint64), np.array(n_words, np.int64))
+                elif lengths:
+                    row, run = t.whole(lengths)
+                    maybe = may_hold(among.value, run)
+                    row, run = np.unique(np.stack((row[maybe].astype(np.uint64), run[maybe])), axis=1)
+                    yield literal(batch, texts.first, row.astype(np.int64), run, np.zeros(len(row), np.int64))
                 if among is not None:
                     maybe = may_hold(among.value, hashes)
                     at, hashes = at[maybe], hashes[maybe]
@@ -138,8 +175,9 @@ def _windows(rows: DataFrame, id_column: str, common, among=None) -> DataFrame:
                 ends = np.concatenate(([0], np.cumsum(filled.sum(1)))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(id_column).take(pa.array(row)), pa.array(at - t.offsets[row - texts.first]), pa.array(hashes.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(t.value[inside][filled].view(np.int64)))],
-                    [id_column, "at", "window", "slots"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(t.value[inside][filled].view(np.int64))),
+                     pa.array(np.zeros(len(at), np.int64))],
+                    [id_column, "at", "window", "slots", "n_words"])
 
     return rows.select(F.col(id_column).cast("bigint"), "text").mapInArrow(find, _WINDOWS.format(id=id_column))
 
@@ -159,15 +197,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
 
     Returns doc_id, item_id, matched (the item's windows found), share of the item's windows,
     n_slots (different values in them) and exact (whether all placeholders have the item's own
-    values), for the place in the document that holds most of the item.  Items of
-    fewer than WINDOW template words, null texts and texts without such windows match nothing.
+    values), for the place in the document that holds most of the item.  Items
+    without a window of enough literal words must occur word for word, whatever their length, so an
+    item of one common word is found in many documents.  Null texts and texts without words match nothing.
     Repeated rows of one doc_id count as one document.
     """
     spark = docs.sparkSession
     ship_package(spark)
     common = _common_words(benchmark)
     items = materialize(_windows(benchmark, "item_id", common).distinct())
-    found = _windows(docs, "doc_id", common, bit_field(items, "window"))
+    lengths = [r["n_words"] for r in items.filter("n_words > 0").select("n_words").distinct().collect()]
+    found = _windows(docs, "doc_id", common, bit_field(items, "window"), lengths).drop("n_words")
     sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"), (F.max("at") + WINDOW).alias("span"))
     asked = materialize(items.join(sizes, "item_id").withColumnRenamed("at", "item_at"))
     pairs = found.withColumnRenamed("slots", "doc_slots").join(asked, "window")

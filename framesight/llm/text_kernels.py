@@ -144,3 +144,30 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
     for k in range(size):
         total += hashes[k:k + count] * _SHINGLE_FACTORS[k]
     return at, mix(total[at])
+
+
+def word_runs(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``shingles``, for windows of any size at the same cost."""
+    power, inverse = _power_tables(len(hashes))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * power, dtype=np.uint64)))
+    at = np.flatnonzero(np.arange(len(hashes)) + size <= np.repeat(offsets[1:], np.diff(offsets)))
+    return at, mix((total[at + size] - total[at]) * inverse[at] + np.uint64(size))
+
+
+def space_characters(texts: Texts) -> Texts:
+    """``texts`` with blanks around every character of scripts that don't part words: Chinese,
+    Japanese, Thai, Lao, Khmer and Burmese.  Their punctuation becomes blank."""
+    x = texts.data
+    if not (x >= 0xE0).any():
+        return texts
+    second, third = np.append(x[1:], 0), np.append(x[2:], (0, 0))[:len(x)]
+    mark = (x == 0xE3) & (second == 0x80) | (x == 0xEF) & (second == 0xBC) & ((third < 0x90) | (third > 0x99) & (third < 0xA1))
+    single = ((x >= 0xE3) & (x <= 0xE9) | (x == 0xE0) & (second >= 0xB8) & (second <= 0xBB) | (x == 0xF0) & (second >= 0xA0) & (second <= 0xB3)
+              | (x == 0xE1) & ((second == 0x9E) | (second == 0x9F) | (second >= 0x80) & (second <= 0x82))) & ~mark
+    x = x.copy()
+    for k in range(3):
+        x[np.flatnonzero(mark) + k] = 32
+    at = np.flatnonzero(single)
+    places = np.unique(np.concatenate((at, at + np.where(x[at] >= 0xF0, 4, 3))))
+    places = places[places < len(x)]
+    return Texts(texts.first, np.insert(x, places, 32), texts.offsets + np.searchsorted(places, texts.offsets))

@@ -39,6 +39,15 @@ def test_changed_names_that_open_sentences(spark):
     assert {r["doc_id"]: (r["share"], r["exact"]) for r in found.collect()} == {1: (1.0, False), 2: (1.0, True)}
 
 
+def test_short_items_and_unspaced_scripts(spark):
+    # Made up for the test.
+    items = {1: "What is the capital of France?", 2: "12 + 30 = 42, 7 * 6 = 42, 50 - 8 = 42, 84 / 2 = 42", 3: "日本の首都は?", 4: "小明有五个苹果,他又买了三个苹果,现在一共有几个苹果?", 5: "7 " * 90, 6: None, 7: " ?"}
+    texts = {10 + k: prose(k, 30) + ". " + (t or "") + " " + prose(k + 10, 30) for k, t in items.items()}
+    texts |= {23: "質問。日本の首都は？東京です。", 24: "你好。" + items[4] + "八个。", 30: "What is the capital of Spain?", 31: "日本の人口は?", 32: "7 " * 89}
+    found = find_leaks(documents(spark, texts), spark.createDataFrame(list(items.items()), "item_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(10 + k, k) for k in range(1, 6)} | {(23, 3), (24, 4)}
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id bigint, text string")
     assert find_leaks(documents(spark, {1: prose(1, 60)}), items).count() == 0

@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framesight.llm import decontaminate, language_id, license_scan, ngram_join, personal_data, quality_rules, source_mixing, token_records
+from framesight.llm import (
+    compression_quality,
+    decontaminate,
+    importance_resampling,
+    language_id,
+    license_scan,
+    ngram_join,
+    personal_data,
+    quality_rules,
+    source_mixing,
+    token_records,
+)
 from framesight.session import new_work_dir
 from framesight.sources.tables import read_table
 
@@ -71,3 +82,16 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in all documents."""
     return license_scan.scan_licenses(read_table(spark, root, "documents"))
+
+
+def compression_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document by compression, learned from the four fifths of the labels that aren't held out."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    model = compression_quality.learn_quality(docs, labels.filter(~language_id.in_fold(labels["doc_id"], 0, 5)))
+    return (compression_quality.score_by_compression(docs, model)
+            .select("doc_id", language_id.in_fold(F.col("doc_id"), 0, 5).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the texts of ``benchmark``; the others have no rank."""
+    return importance_resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -158,7 +158,8 @@ def _roll_up_small(nodes: DataFrame) -> DataFrame:
         if held:
             yield from emit(held)
 
-    return (nodes.repartition("part").sortWithinPartitions("part", "depth").select("part", "top", "depth", "parent", *SUMS)
+    # By its fields: Spark would leave out a repartition by the key of the last join, and that join may split keys.
+    return (nodes.repartition("part.top", "part.depth").sortWithinPartitions("part", "depth").select("part", "top", "depth", "parent", *SUMS)
             .mapInArrow(finish, "top bigint, depth bigint, leaves bigint, saved bigint"))
 
 

@@ -17,6 +17,9 @@ TIMESTAMP_TEXT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.]
 # Standard Base64 alphabet with optional '=' padding and nothing else.
 BASE64_TEXT_RE = r"^[A-Za-z0-9+/]*={0,2}\\z"
 
+# Spark's parser takes more than JSON unless told otherwise.
+JSON_ONLY = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 END_MARK = "\u241e end of record"
 
 
@@ -29,7 +32,7 @@ def parse_envelope(value: Column) -> Column:
     """
     text = value.cast("string")
     utf8_ok = F.is_valid_utf8(value)
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')), "variant", {"maxStringLen": str(2**31 - 1)})
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')), "variant", JSON_ONLY)
     v = F.when(utf8_ok & (F.length(value) > 0), items)
     return F.struct(v.alias("_v"), text.alias("_text"), utf8_ok.alias("_utf8"))
 

@@ -135,6 +135,15 @@ def annotate(img: np.ndarray, faces) -> np.ndarray:
     return out
 
 
+def blacken(img: np.ndarray, faces) -> np.ndarray:
+    """Set all gray or colour bytes inside the face boxes to 0; alpha bytes are kept."""
+    out = img.copy()
+    for (x, y, w, h) in faces:
+        box = out[y:y + h, x:x + w]
+        (box if out.ndim == 2 else box[..., :3])[:] = 0
+    return out
+
+
 def crop(gray: np.ndarray, x: int, y: int, w: int, h: int) -> bytes:
     return np.ascontiguousarray(gray[y:y + h, x:x + w]).tobytes()
 

@@ -133,6 +133,35 @@ def with_faces_and_annotation(frames: DataFrame, spark: SparkSession, model: C.C
             .withColumn("annotated", F.col("_fa.annotated")).drop("_fa"))
 
 
+_REDACTED_PA = pa.struct([("face_count", pa.int32()), ("redacted", pa.binary()), ("error", pa.string())])
+
+
+def redaction_udf(spark: SparkSession, model: C.Cascade, settings: DetectorSettings = DEFAULT):
+    """UDF (pixels, rows, cols, type) → struct(face_count, redacted, error).
+
+    ``redacted`` is the frame with every face blackened.  A frame whose search fails has an error and
+    no pixels, and doesn't stop the job.
+    """
+    bc = _broadcast(spark, (model, settings))
+
+    def redact(im):
+        m, s = bc.value
+        found = C.group(C.scan(_equalized(im), m, s.scale_factor, s.min_size, s.max_size), s.min_neighbors, im.shape[1], im.shape[0])
+        return dict(face_count=len(found), redacted=P.blacken(im, [f[:4] for f in found]).tobytes(), error=None)
+
+    @F.arrow_udf("face_count int, redacted binary, error string")
+    def checked(pixels: pa.Array, rows: pa.Array, cols: pa.Array, types: pa.Array) -> pa.Array:
+        out = []
+        for im in _frames(pixels, rows, cols, types):
+            try:
+                out.append(None if im is None else redact(im))
+            except Exception as e:  # whatever went wrong, this frame must not be released
+                out.append(dict(face_count=None, redacted=None, error=f"{type(e).__name__}: {e}"))
+        return pa.array(out, type=_REDACTED_PA)
+
+    return checked.asNondeterministic()
+
+
 def candidates_udf(spark: SparkSession, model: C.Cascade, settings: DetectorSettings = DEFAULT):
     """UDF (pixels, rows, cols, type) → every window passing all stages, before grouping."""
     bc = _broadcast(spark, (model, settings))

@@ -43,14 +43,17 @@ def map_frames(frames: DataFrame, fn: Callable[[np.ndarray], np.ndarray]) -> Dat
             .withColumn("pixels", F.col("_m.pixels")).drop("_m"))
 
 
-def for_each_frame(frames: DataFrame, action: Callable) -> None:
-    """Run ``action(rows, partition_id)`` once per partition of decoded frames.
+def for_each_frame(frames: DataFrame, action: Callable, batch_id: int | None = None) -> None:
+    """Run ``action(rows, part)`` once per partition of decoded frames.
 
-    ``rows`` iterates the partition's frames.  An action should be idempotent
-    per partition (a retried task calls it again with the same rows).
+    ``rows`` iterates the partition's frames.  ``part`` is a text that names the partition and, on
+    streams, its micro-batch.  An action should be idempotent per part: a retried task or batch calls
+    it again with the same rows.
     """
+    batch = "" if batch_id is None else f"{batch_id:09d}-"
+
     def run(it):
-        action(it, TaskContext.get().partitionId())
+        action(it, f"{batch}{TaskContext.get().partitionId():05d}")
 
     frames.foreachPartition(run)
 
@@ -58,7 +61,7 @@ def for_each_frame(frames: DataFrame, action: Callable) -> None:
 def for_each_frame_stream(frames: DataFrame, action: Callable, checkpoint: str, trigger=None):
     """Streaming variant: the action runs for every micro-batch's frames."""
     w = frames.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, _epoch: for_each_frame(batch, action))
+        lambda batch, batch_id: for_each_frame(batch, action, batch_id))
     if trigger:
         w = w.trigger(**trigger)
     return w.start()

@@ -53,11 +53,13 @@ def envelope_field_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def json_infer_scan(spark: SparkSession, root: str) -> DataFrame:
     """Archive the envelope texts as JSON lines, then scan the archive with an
-    inferred schema; lines that are not JSON land in ``_corrupt_record``."""
+    inferred schema; lines that are not JSON land in ``_corrupt_record``.
+
+    Line breaks become spaces first: within JSON they can only stand between its parts."""
     archive = new_work_dir(spark, "envelope-archive")
     (D.dedupe_records(read_messages(spark, root))
      .filter(F.col("value").isNotNull())
-     .select(F.col("value").cast("string").alias("value"))
+     .select(F.translate(F.col("value").cast("string"), "\r\n", "  ").alias("value"))
      .write.mode("overwrite").text(archive))
     return (spark.read.option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", "_corrupt_record")

@@ -14,20 +14,22 @@ from framesight.operators import decode as D
 from framesight.operators import detect as X
 from framesight.operators import patches as PT
 from framesight.operators import publish as PB
+from framesight.operators import release as R
 from framesight.operators import tables as TB
 from framesight.operators.frames import for_each_frame as _for_each, map_frames as _map
 from framesight.plans.common import DEFAULT_MODEL, checked, detected, frames, model, reduced_frames
 from framesight.session import ensure_utc, materialize, new_work_dir
 from framesight.sources import read_cascade_files, read_images, read_patches
 from framesight.sources import models as M
+from framesight.sources.tables import read_table
 from framesight.storage import write_file
 
 
 def _published(records: DataFrame, servers: str | None) -> DataFrame:
-    """``records``, sent to their topic first if Kafka servers are given."""
+    """``records``, sent to their topic first, compressed, if Kafka servers are given."""
     if servers:
         records = materialize(records)  # what is returned is what was sent
-        PB.write_to_kafka(records, servers)
+        PB.write_to_kafka(records, servers, compression="gzip")
     return records
 
 
@@ -129,6 +131,15 @@ def _mirror(img: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(img[:, ::-1])
 
 
+def release_redacted_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Frames of both streams for outsiders, every face blackened; frames that couldn't be searched are held back."""
+    ensure_utc(spark)
+    out = os.path.join(new_work_dir(spark, "release"), "frames")
+    records = read_table(spark, root, "frame_messages").unionByName(read_table(spark, root, "substream_messages"))
+    R.write_release(R.redact_frames(records, model(spark, root)), out)
+    return R.read_release(spark, out)
+
+
 def map_frames(spark: SparkSession, root: str) -> DataFrame:
     """Apply a per-frame function (here: mirror left to right) to every valid frame."""
     return _map(frames(spark, root), _mirror).select("camera_id", "partition", "offset",
@@ -147,14 +158,14 @@ def for_each_frame(spark: SparkSession, root: str) -> DataFrame:
 def notice_writer(folder: str):
     """A per-partition action writing one JSON line per frame to its own file.
 
-    The file is named by the task's partition, so a retried task rewrites the
+    The file is named by the part of the work, so a retried task rewrites the
     same file instead of adding lines.
     """
-    def action(rows, partition_id):
+    def action(rows, part):
         lines = [json.dumps(dict(camera_id=r["camera_id"], partition=r["partition"], offset=r["offset"],
                                  rows=r["rows"], cols=r["cols"], type=r["type"], n_bytes=len(r["pixels"]))) + "\n"
                  for r in rows]
-        write_file(f"{folder}/part-{partition_id:05d}.json", "".join(lines).encode())
+        write_file(f"{folder}/part-{part}.json", "".join(lines).encode())
     return action
 
 

@@ -17,10 +17,11 @@ from framesight import schemas
 from framesight.operators.tables import FRAMES_TABLE_SCHEMA
 from framesight.plans.common import model
 from framesight.session import ensure_utc, new_work_dir
-from framesight.sources import read_cameras, read_table_stream
+from framesight.sources import kafka_stream, read_cameras, read_table_stream
 from framesight.sources.tables import read_table
 from framesight.streaming import jobs as J
 from framesight.streaming import sinks
+from framesight.streaming.live_table import LiveTable
 
 ONCE = {"availableNow": True}
 
@@ -37,8 +38,12 @@ def state_partitions(spark: SparkSession, n: int | None = None):
         spark.conf.set("spark.sql.shuffle.partitions", prev)
 
 
-def message_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, root: str, max_files: int | None = None, servers: str | None = None,
+                   topic: str = "frames", group: str | None = None) -> DataFrame:
+    """Frame records as a stream: from a topic, in a named consumer group, if Kafka servers are given, else from the stored table."""
     ensure_utc(spark)
+    if servers:
+        return kafka_stream(spark, servers, topic, group)
     return read_table_stream(spark, root, "frame_messages", schemas.MESSAGES, max_files)
 
 
@@ -50,6 +55,18 @@ def _run(spark: SparkSession, name: str, start) -> str:
     return os.path.join(work, "out")
 
 
+def _in_parts(spark: SparkSession, root: str, work: str) -> str:
+    """``root``, or ``work`` with the frame records dealt into parts if they are one file.
+
+    A table of one file would be one micro-batch, with no input left after it.
+    """
+    messages = read_table(spark, root, "frame_messages")
+    if len(messages.inputFiles()) >= 4:
+        return root
+    messages.repartition(4).write.parquet(os.path.join(work, "frame_messages.parquet"))
+    return work
+
+
 def stream_face_count(spark: SparkSession, root: str) -> DataFrame:
     """Faces in every valid frame of the stream, zero included, emitted once per frame."""
     m = model(spark, root)
@@ -64,11 +81,7 @@ def detection_restart_exactly_once(spark: SparkSession, root: str) -> DataFrame:
     m = model(spark, root)
     work = new_work_dir(spark, "detections-stream")
     out, ck = os.path.join(work, "table"), os.path.join(work, "checkpoint")
-    # A table of one file would be one micro-batch: deal it into parts, so that input is left.
-    messages = read_table(spark, root, "frame_messages")
-    if len(messages.inputFiles()) < 2:
-        messages.repartition(4).write.parquet(os.path.join(work, "frame_messages.parquet"))
-        root = work
+    root = _in_parts(spark, root, work)
     with state_partitions(spark):
         q = J.detections_stream(message_stream(spark, root, 1), m, out, ck, {"processingTime": "0 seconds"})
     while q.isActive and not q.recentProgress:
@@ -97,12 +110,16 @@ def detect_and_archive_annotated(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_batches(spark, os.path.join(out, "manifest"))
 
 
-def archive_raw_then_detect(spark: SparkSession, root: str) -> DataFrame:
-    """Raw PNG per valid frame written before detection; returns the manifest with counts."""
+def archive_raw_then_detect(spark: SparkSession, root: str, servers: str | None = None,
+                            topic: str = "frames", group: str = "frame-archive") -> DataFrame:
+    """Raw PNG per valid frame written before detection; returns the manifest with counts.
+
+    Given Kafka ``servers``, the records come from ``topic``, read in the consumer group ``group``.
+    """
     m = model(spark, root)
     out = _run(spark, "archive-raw",
-               lambda o, c: J.archive_raw_then_detect_stream(message_stream(spark, root), m, o,
-                                                             c, ONCE))
+               lambda o, c: J.archive_raw_then_detect_stream(
+                   message_stream(spark, root, servers=servers, topic=topic, group=group), m, o, c, ONCE))
     return sinks.read_batches(spark, os.path.join(out, "manifest"))
 
 
@@ -176,3 +193,26 @@ def frames_per_batch(spark: SparkSession, root: str) -> DataFrame:
     out = _run(spark, "frames-per-batch",
                lambda o, c: J.frames_per_batch_stream(message_stream(spark, root), o, c, ONCE))
     return sinks.read_batches(spark, out).orderBy("batch")
+
+
+def camera_wall(spark: SparkSession, root: str) -> DataFrame:
+    """Each camera's newest frame with its faces marked, kept current batch by batch."""
+    work = new_work_dir(spark, "camera-wall")
+    wall = LiveTable(spark, os.path.join(work, "wall"), ["camera_id"], J.WALL_SCHEMA)
+    m = model(spark, root)
+    J.run_until_done(J.camera_wall_stream(message_stream(spark, root), m, wall, os.path.join(work, "checkpoint"), ONCE))
+    return wall.read()
+
+
+def live_history_compact(spark: SparkSession, root: str) -> DataFrame:
+    """The table of ``stream_occupancy_windows``, whose history is merged every second batch and at the end."""
+    work = new_work_dir(spark, "live-occupancy")
+    table = LiveTable(spark, os.path.join(work, "table"), ["camera_id", "window_start"], J.OCCUPANCY_SCHEMA)
+    m = model(spark, root)
+    files = message_stream(spark, _in_parts(spark, root, work), 1)
+    with state_partitions(spark):
+        query = J.live_table_stream(J.occupancy_windows(files, m), table, os.path.join(work, "checkpoint"), ONCE, merge_every=2)
+    J.run_until_done(query)
+    table.merge()
+    table.clean()
+    return table.read()

@@ -22,6 +22,7 @@ from framesight.operators.export import write_pngs
 from framesight.operators.tables import camera_folder
 from framesight.streaming import sinks
 from framesight.streaming import state as S
+from framesight.streaming.live_table import LiveTable
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, output_mode: str = "append"):
@@ -173,22 +174,67 @@ def _changelog(df: DataFrame, out: str, checkpoint: str, trigger: dict | None):
             .foreachBatch(lambda b, i: sinks.write_batch(b, out, i)).start())
 
 
+def occupancy_windows(messages: DataFrame, model: C.Cascade, width: str = "5 minutes",
+                      settings: X.DetectorSettings = X.DEFAULT) -> DataFrame:
+    """Frames and faces per camera in windows of capture time."""
+    spark = messages.sparkSession
+    fc = X.face_counts(X.with_faces(D.valid_frames(decoded(messages)), spark, model, settings))
+    return (fc.filter(F.col("camera_id").isNotNull())
+            .groupBy("camera_id", F.window("frame_ts", width).alias("w"))
+            .agg(F.count(F.lit(1)).alias("frames"),
+                 F.count_if(F.col("face_count") > 0).alias("frames_with_faces"),
+                 F.max("face_count").alias("max_faces"),
+                 F.sum("face_count").cast("bigint").alias("total_faces"))
+            .select("camera_id", F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"), "frames", "frames_with_faces",
+                    "max_faces", "total_faces"))
+
+
 def occupancy_windows_stream(messages: DataFrame, model: C.Cascade, out: str, checkpoint: str,
                              trigger: dict | None = None, width: str = "5 minutes",
                              settings: X.DetectorSettings = X.DEFAULT):
     """Face occupancy per camera in windows of capture time, kept current as late frames arrive."""
-    spark = messages.sparkSession
-    fc = X.face_counts(X.with_faces(D.valid_frames(decoded(messages)), spark, model, settings))
-    agg = (fc.filter(F.col("camera_id").isNotNull())
-           .groupBy("camera_id", F.window("frame_ts", width).alias("w"))
-           .agg(F.count(F.lit(1)).alias("frames"),
-                F.count_if(F.col("face_count") > 0).alias("frames_with_faces"),
-                F.max("face_count").alias("max_faces"),
-                F.sum("face_count").cast("bigint").alias("total_faces"))
-           .select("camera_id", F.col("w.start").alias("window_start"),
-                   F.col("w.end").alias("window_end"), "frames", "frames_with_faces",
-                   "max_faces", "total_faces"))
-    return _changelog(agg, out, checkpoint, trigger)
+    return _changelog(occupancy_windows(messages, model, width, settings), out, checkpoint, trigger)
+
+
+def live_table_stream(changes: DataFrame, table: LiveTable, checkpoint: str, trigger: dict | None = None,
+                      merge_every: int = 100):
+    """Keep ``table`` current with the rows that an aggregation updates, merging its history as the stream runs."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        table.add(df, batch_id)
+        if batch_id % merge_every == merge_every - 1:
+            table.merge()
+
+    return _writer(changes, checkpoint, trigger, "update").foreachBatch(batch).start()
+
+
+WALL_SCHEMA = ("camera_id STRING, partition INT, offset BIGINT, frame_ts TIMESTAMP, rows INT, cols INT, type INT, "
+               "face_count INT, annotated BINARY")
+
+
+def camera_wall_stream(messages: DataFrame, model: C.Cascade, wall: LiveTable, checkpoint: str,
+                       trigger: dict | None = None, merge_every: int = 100, settings: X.DetectorSettings = X.DEFAULT):
+    """Keep each camera's newest frame, faces marked, in ``wall`` (key camera_id, WALL_SCHEMA).
+
+    Newest means latest by capture time, then partition and offset.  The wall itself is the state: a
+    batch's newest frame of a camera is searched for faces only if it is newer than the one shown, so
+    neither a late frame nor a restart brings back an older one, and records sent twice do no harm.
+    """
+    place = F.struct("frame_ts", "partition", "offset")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        frames = D.valid_frames(D.check_records(df, dedupe=False)).filter("camera_id is not null")
+        newest = (frames.groupBy("camera_id").agg(F.max_by(F.struct("partition", "offset", "frame_ts", "rows", "cols", "type", "pixels"), place).alias("f"))
+                  .select("camera_id", "f.*"))
+        shown = wall.read(before=batch_id).select("camera_id", place.alias("shown"))
+        winners = newest.join(shown, "camera_id", "left").filter(F.col("shown").isNull() | (place > F.col("shown"))).drop("shown")
+        marked = X.with_faces_and_annotation(winners, df.sparkSession, model, settings)
+        wall.add(marked.select("camera_id", "partition", "offset", "frame_ts", "rows", "cols", "type",
+                               F.size("faces").cast("int").alias("face_count"), "annotated"), batch_id)
+        if batch_id % merge_every == merge_every - 1:
+            wall.merge()
+
+    return _writer(messages, checkpoint, trigger).foreachBatch(batch).start()
 
 
 def hourly_rates_stream(messages: DataFrame, out: str, checkpoint: str,

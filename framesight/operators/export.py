@@ -46,13 +46,14 @@ def write_pngs(frames: DataFrame, root: str, annotate: bool, keep_pixels: bool =
     (relative to ``root``) and ``n_bytes``.
 
     With ``annotate`` the frame's ``faces`` are drawn first.  ``keep_pixels``
-    passes the pixels on, for work that follows the export.
+    passes the pixels on, for work that follows the export.  A column ``path`` of
+    ``frames`` names the files instead of camera, time and record.
     """
-    has_faces = "faces" in frames.columns
+    has_faces, named = "faces" in frames.columns, "path" in frames.columns
     base = ["camera_id", "partition", "offset", "frame_ts", "rows", "cols", "type"]
     cols = base + (["faces"] if has_faces else []) + ["pixels"]
-    src = frames.select(*cols)
-    out_fields = [f for f in src.schema.fields if keep_pixels or f.name != "pixels"]
+    src = frames.select(*cols, *(["path"] if named else []))
+    out_fields = [f for f in src.schema.fields if f.name != "path" and (keep_pixels or f.name != "pixels")]
     schema = T.StructType(out_fields + [T.StructField("path", T.StringType()),
                                         T.StructField("n_bytes", T.LongType())])
 
@@ -66,12 +67,11 @@ def write_pngs(frames: DataFrame, root: str, annotate: bool, keep_pixels: bool =
                     boxes = [(f["x"], f["y"], f["width"], f["height"]) for f in r.faces]
                     px = P.annotate(img, boxes).tobytes()
                 data = P.encode_png(px, int(r.rows), int(r.cols), int(r.type))
-                rel = snapshot_path(r.camera_id, _epoch_ms(r.frame_ts), int(r.partition),
-                                    int(r.offset))
+                rel = r.path if named else snapshot_path(r.camera_id, _epoch_ms(r.frame_ts), int(r.partition), int(r.offset))
                 write_file(f"{root}/{rel}", data)
                 paths.append(rel)
                 sizes.append(len(data))
             res = pdf if keep_pixels else pdf.drop(columns=["pixels"])
-            yield res.assign(path=paths, n_bytes=sizes)
+            yield res.assign(path=paths, n_bytes=sizes)[schema.names]
 
     return src.mapInPandas(write, schema)

@@ -59,6 +59,32 @@ def with_previous(df: DataFrame, by: list[str], order: list[str], cols: list[str
     return d.drop("_b", "_rn", "_carry")
 
 
+def with_nearest(df: DataFrame, by: list[str], order: list[str], values: dict[str, str],
+                 ts: str, later: bool = False, bucket_width: str = DEFAULT_BUCKET) -> DataFrame:
+    """For each name and column of ``values``, add the column's last value that isn't null up to and
+    including each row, per ``by`` in ``order``; with ``later``, the first one from the row on.
+    ``ts`` leads ``order``."""
+    turn, pick = (F.desc, F.min_by) if later else (F.asc, F.max_by)
+    d = df.withColumn("_b", time_bucket(F.col(ts), bucket_width))
+    inside = Window.partitionBy(*by, "_b").orderBy(*map(turn, order)).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*by).orderBy(turn("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    edges = (d.groupBy(*by, "_b").agg(*[pick(c, F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_{n}") for n, c in values.items()])
+             .select(*by, "_b", *[F.last(f"_{n}", ignorenulls=True).over(before).alias(f"_{n}") for n in values]))
+    return (_null_safe_join(d, edges, [*by, "_b"])
+            .withColumns({n: F.coalesce(F.last(c, ignorenulls=True).over(inside), f"_{n}") for n, c in values.items()})
+            .drop("_b", *[f"_{n}" for n in values]))
+
+
+def with_number(df: DataFrame, by: list[str], order: list[str], name: str, ts: str,
+                bucket_width: str = DEFAULT_BUCKET) -> DataFrame:
+    """Add ``name``: 0, 1, 2 ... for the rows of each group in ``order``, which ``ts`` leads."""
+    d = df.withColumn("_b", time_bucket(F.col(ts), bucket_width))
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    counts = d.groupBy(*by, "_b").agg(F.count("*").alias("_n")).select(*by, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_from"))
+    here = F.row_number().over(Window.partitionBy(*by, "_b").orderBy(*order))
+    return _null_safe_join(d, counts, [*by, "_b"]).withColumn(name, F.col("_from") + here - 1).drop("_b", "_from")
+
+
 def top_k_per_group(df: DataFrame, by: list[str], order: list[Column], k: int,
                     rank_name: str = "rank", salt_buckets: int = 64,
                     salt_cols: list[str] | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from framesight.operators import decode as D
 from framesight.operators import image as I
+from framesight.operators.backgrounds import view_changes
 from framesight.operators.sequence import lost_frames as find_lost_frames
 from framesight.sources.tables import read_table
 from framesight.plans.common import checked, frames, reduced_frames
@@ -239,3 +240,8 @@ def lost_frames(spark: SparkSession, root: str) -> DataFrame:
     """Frames that were sent but never arrived readable, from gaps in the senders' counters."""
     topics = [read_table(spark, root, name) for name in ("frame_messages", "substream_messages")]
     return find_lost_frames(topics[0].unionByName(topics[1]))
+
+
+def camera_view_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each camera's daily background picture and how far it is from the one before."""
+    return view_changes(frames(spark, root))

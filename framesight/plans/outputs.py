@@ -15,7 +15,10 @@ from framesight.operators import detect as X
 from framesight.operators import patches as PT
 from framesight.operators import publish as PB
 from framesight.operators import release as R
+from framesight.operators.clips import face_clips as clips_of
+from framesight.operators.export import write_pngs
 from framesight.operators import tables as TB
+from framesight.operators.keyframes import key_frames
 from framesight.operators.frames import for_each_frame as _for_each, map_frames as _map
 from framesight.plans.common import DEFAULT_MODEL, checked, detected, frames, model, reduced_frames
 from framesight.session import ensure_utc, materialize, new_work_dir
@@ -140,6 +143,33 @@ def release_redacted_frames(spark: SparkSession, root: str) -> DataFrame:
     return R.read_release(spark, out)
 
 
+def archive_keyframes(spark: SparkSession, root: str, threshold: float = 8.0) -> DataFrame:
+    """Save a frame as PNG only when it shows something new compared with the camera's last one saved."""
+    out = new_work_dir(spark, "key-frames")
+    kept = materialize(key_frames(frames(spark, root), threshold))
+    write_pngs(frames(spark, root).join(kept.select(*D.RECORD_KEY), D.RECORD_KEY, "left_semi"), f"{out}/png", annotate=False).write.parquet(f"{out}/manifest")
+    return kept.select("camera_id", "partition", "offset", "frame_ts", "difference", "n_skipped")
+
+
+def face_clips(spark: SparkSession, root: str) -> DataFrame:
+    """Footage from five seconds before to five seconds after faces are seen, cut into clips.
+
+    Each clip is a folder of PNGs named by frame number; ``index`` has an entry for each clip.
+    """
+    out = new_work_dir(spark, "face-clips")
+    counted = detected(spark, root).select(*D.RECORD_KEY, "camera_id", "frame_ts", "rows", "cols", "type",
+                                           F.sha2("pixels", 256).alias("digest"), F.size("faces").cast("int").alias("face_count"))
+    clips = materialize(clips_of(materialize(counted)))
+    folder = F.concat(F.lit("camera="), F.url_encode("camera_id"), F.lit("/"), F.date_format("clip_start", "yyyy-MM-dd'T'HH-mm-ss.SSSSSS"))
+    clips = clips.withColumn("folder", folder)
+    pictures = frames(spark, root).join(clips.select(*D.RECORD_KEY, F.format_string("%s/%08d.png", "folder", "frame_no").alias("path")), D.RECORD_KEY)
+    write_pngs(pictures, f"{out}/clips", annotate=False).write.parquet(f"{out}/manifest")
+    (clips.groupBy("camera_id", "clip_start", "folder")
+     .agg(F.max("frame_ts").alias("clip_end"), F.count("*").alias("frames"), F.max("face_count").alias("most_faces"))
+     .write.parquet(f"{out}/index"))
+    return clips.select("camera_id", "clip_start", "frame_no", "partition", "offset", "frame_ts", "face_count")
+
+
 def map_frames(spark: SparkSession, root: str) -> DataFrame:
     """Apply a per-frame function (here: mirror left to right) to every valid frame."""
     return _map(frames(spark, root), _mirror).select("camera_id", "partition", "offset",

@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import contextlib
 import os
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framesight import schemas
-from framesight.operators.tables import FRAMES_TABLE_SCHEMA
+from framesight.operators import publish as PB
+from framesight.operators.tables import FRAMES_TABLE_SCHEMA, image_frames
 from framesight.plans.common import model
-from framesight.session import ensure_utc, new_work_dir
+from framesight.session import ensure_utc, materialize, new_work_dir
 from framesight.sources import kafka_stream, read_cameras, read_table_stream
-from framesight.sources.tables import read_table
+from framesight.sources.tables import read_images, read_table, table_path
 from framesight.streaming import jobs as J
 from framesight.streaming import sinks
 from framesight.streaming.live_table import LiveTable
@@ -39,11 +41,11 @@ def state_partitions(spark: SparkSession, n: int | None = None):
 
 
 def message_stream(spark: SparkSession, root: str, max_files: int | None = None, servers: str | None = None,
-                   topic: str = "frames", group: str | None = None) -> DataFrame:
+                   topic: str = "frames", group: str | None = None, since_ms: int | None = None) -> DataFrame:
     """Frame records as a stream: from a topic, in a named consumer group, if Kafka servers are given, else from the stored table."""
     ensure_utc(spark)
     if servers:
-        return kafka_stream(spark, servers, topic, group)
+        return kafka_stream(spark, servers, topic, group, extra=since_ms and {"startingTimestamp": str(since_ms)})
     return read_table_stream(spark, root, "frame_messages", schemas.MESSAGES, max_files)
 
 
@@ -216,3 +218,53 @@ def live_history_compact(spark: SparkSession, root: str) -> DataFrame:
     table.merge()
     table.clean()
     return table.read()
+
+
+def arrived_frames(sent: DataFrame, received: DataFrame) -> DataFrame:
+    """The frames of ``received`` that were sent, each as often as it was sent.
+
+    Raises RuntimeError if a frame of ``sent`` is missing or changed.  Both have camera_id, frame_ts, rows,
+    cols, type and pixels; frames are compared by these, the pixels by their SHA-256.  More copies than
+    were sent come from retries and are dropped.
+    """
+    same = ["camera_id", "frame_ts", "rows", "cols", "type", "digest"]
+    counts = sent.withColumn("digest", F.sha2("pixels", 256)).groupBy(*same).agg(F.count("*").alias("n_sent"))
+    received = received.withColumn("digest", F.sha2("pixels", 256))
+    both = (counts.select(*same, "n_sent", F.lit(0).alias("n_here"))
+            .union(received.select(*same, F.lit(0), F.lit(1))).groupBy(*same).agg(F.sum("n_sent").alias("n_sent"), F.sum("n_here").alias("n_here")))
+    both = materialize(both.filter("n_sent > 0"))
+    lost = both.agg(F.coalesce(F.sum(F.greatest(F.col("n_sent") - F.col("n_here"), F.lit(0))), F.lit(0))).first()[0]
+    if lost:
+        raise RuntimeError(f"{lost} frames that were sent did not arrive unchanged")
+    copy = F.row_number().over(Window.partitionBy(*same).orderBy("partition", "offset"))
+    wanted = both.select(*[F.col(c).alias(f"sent_{c}") for c in same], "n_sent")
+    keep = received.select(*same, "partition", "offset").withColumn("copy", copy)
+    keep = keep.join(wanted, [F.col(c).eqNullSafe(F.col(f"sent_{c}")) for c in same]).filter("copy <= n_sent").select("partition", "offset")
+    return received.drop("digest").join(keep, ["partition", "offset"], "left_semi")
+
+
+def snapshots_through_topic(spark: SparkSession, root: str, servers: str | None = None, topic: str = "frames",
+                            group: str = "snapshot-check") -> DataFrame:
+    """Send all readable snapshots to a topic, read it back as a stream, find faces, and fail unless every frame arrived.
+
+    Without Kafka ``servers`` a stored table of records takes the topic's place.
+    """
+    ensure_utc(spark)
+    work, started = new_work_dir(spark, "through-topic"), int(time.time() * 1000)
+    images = read_images(spark, root)
+    records = PB.image_records(images, topic)
+    if servers:
+        PB.write_to_kafka(records, servers, compression="gzip")
+    else:
+        (materialize(records).select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), "topic",
+                                     F.spark_partition_id().alias("partition"), F.monotonically_increasing_id().alias("offset"),
+                                     F.timestamp_millis(F.lit(started)).alias("timestamp"), F.lit(0).alias("timestampType"))
+         .write.parquet(table_path(work, "frame_messages")))
+    m = model(spark, root)
+    stream = message_stream(spark, work, servers=servers, topic=topic, group=group, since_ms=started)
+    with state_partitions(spark):
+        query = J.received_frames_stream(stream, m, os.path.join(work, "received"), os.path.join(work, "checkpoint"), ONCE)
+    J.run_until_done(query)
+    received = sinks.read_batches(spark, os.path.join(work, "received", "frames"))
+    return (arrived_frames(image_frames(images), received)
+            .select("camera_id", "frame_ts", "rows", "cols", "type", "pixels", "face_count"))

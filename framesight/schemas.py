@@ -50,3 +50,8 @@ RECT = T.StructType([
     T.StructField("h", T.IntegerType()),
     T.StructField("weight", T.DoubleType()),
 ])
+
+
+def parse_ddl(text: str) -> T.StructType:
+    """The schema that a DDL text names."""
+    return T.StructType.fromDDL(text)

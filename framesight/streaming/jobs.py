@@ -130,6 +130,18 @@ def archive_raw_then_detect_stream(messages: DataFrame, model: C.Cascade, out: s
     return _archive_stream(messages, model, out, checkpoint, False, trigger, settings)
 
 
+def received_frames_stream(messages: DataFrame, model: C.Cascade, out: str, checkpoint: str,
+                           trigger: dict | None = None, settings: X.DetectorSettings = X.DEFAULT):
+    """Save an annotated PNG of every valid frame, and keep the frames with their face counts in ``out``/frames."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        frames = D.valid_frames(D.check_records(df, dedupe=False))
+        found = X.with_faces(frames, df.sparkSession, model, settings)
+        saved = write_pngs(found, os.path.join(out, "png"), annotate=True, keep_pixels=True)
+        sinks.write_batch(saved.withColumn("face_count", F.size("faces").cast("int")).drop("faces"), os.path.join(out, "frames"), batch_id)
+
+    return _writer(D.dedupe_records(messages), checkpoint, trigger).foreachBatch(batch).start()
+
+
 def console_envelopes(messages: DataFrame, checkpoint: str, trigger: dict | None = None,
                       width: int = 20):
     """Print the five envelope fields of every record, from the tasks that read them.

@@ -1,4 +1,4 @@
-"""Keep Spark from repeating an expensive expression wherever its column is used."""
+"""Columns that Spark computes once, and names that no other column has."""
 
 from __future__ import annotations
 
@@ -14,3 +14,11 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     made = F.explode(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))).alias("made")
     return rows.select("*", made).select(*[rows[c] for c in rows.columns], "made.*")
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``rows`` is called so, in any case."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -20,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from framesight.llm.barrier import unused_name
 from framesight.llm.graph import FILTER_BITS, bit_field, may_hold
+from framesight.llm.source_mixing import count_words
 from framesight.llm.text_kernels import LOWER, Texts, runs, shingles, space_characters, text_chunks, word_runs
 from framesight.session import materialize, ship_package
 
@@ -228,7 +230,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
             .select("doc_id", "item_id", "best.matched", "best.share", "best.n_slots", "best.exact"))
 
 
-def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item; rows without a doc_id stay."""
-    leaked = find_leaks(docs, benchmark, min_share).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, F.col("doc_id") == F.col("leaked_id"), "left_anti")
+def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5, least_words: int = 8) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item; rows without a doc_id stay.
+
+    Items of fewer than ``least_words`` words (or characters, where a script doesn't part words) drop no
+    document, as clean texts hold them by chance.
+    """
+    long_enough = benchmark.filter(count_words(benchmark["text"]) >= least_words)
+    leaked = find_leaks(docs, long_enough, min_share).select(F.col("doc_id").alias(unused_name(docs, "leaked_id"))).distinct()
+    return docs.join(leaked, docs["doc_id"] == leaked[leaked.columns[0]], "left_anti")

@@ -4,15 +4,19 @@ A document is the set of its distinct word shingles.  Order k of the tokens puts
 first, and a set's prefix under it is exactly those tokens.  Two sets as similar as asked for
 differ in at most ``d`` tokens, and each of these spoils the prefix of one order, so of
 ``d + SPARE`` orders at least ``SPARE`` have equal prefixes.  Only pairs that agree under that
-many orders are verified on their whole sets.
+many orders are verified.  In a set of at most SMALL tokens some prefixes would be empty, so small
+sets use the classic prefixes of two random orders instead: similar sets share a token among the
+first few of each, whatever they differ in.
+
+Pairs are tested on sketches first, and only those that may be similar on their whole sets.  A token
+flips one of SKETCH_BITS bits, so two sketches differ in at most as many bits as their sets in tokens,
+and no similar pair is dropped.
 
 Equal sets are one node, so copies never multiply.  Sets that share a prefix with up to
 GROUP_PAIRS others are all paired.  In larger groups, as thousands of near copies make, the sets
 are put in order by their next prefixes; each is paired with the first of those that share the next
 one too and with its NEIGHBOURS following ones.  That links most of such a group with few pairs.
 Then every two of its sets that are still in different components are compared, so none is missed.
-They are compared by sketches first: a token flips one of SKETCH_BITS bits, so two sketches differ
-in at most as many bits as their sets in tokens, and no similar pair is dropped.
 """
 
 from __future__ import annotations
@@ -22,16 +26,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framesight.llm.barrier import unused_name
 from framesight.llm.graph import bit_field, connected_components, may_hold
 from framesight.llm.text_kernels import Texts, mix, shingles, text_chunks, words
 from framesight.session import materialize, ship_package
 
 SPARE = 3
-GROUP_PAIRS = 24
-NEIGHBOURS = 16
+GROUP_PAIRS = 12
+NEIGHBOURS = 4
+SMALL = 20
 FEW_ORDERS = 16
 SKETCH_BITS = 4096
 BLOCK = 2048
+_SMALL_ORDERS = np.array([0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,6 +75,7 @@ class Orders:
         while bounds[-1] < largest:
             bounds.append(bounds[-1] * 100 // percent + 1)
         self.bounds = np.array(bounds)
+        self.percent = percent
         top = self.bounds[1:] - 1
         self.count = (100 - percent) * 2 * top // (100 + percent) + SPARE
 
@@ -79,10 +87,13 @@ class Orders:
         its class has so few orders that sharing one is enough, the bits between come from the
         prefix under the next order.
         """
+        small_owners, small_keys = self._small_prefixes(sets, offsets)
+        owners, keys = [small_owners], [small_keys]
         sizes = np.diff(offsets)
+        larger = sizes > SMALL
+        sets, sizes, whose = sets[np.repeat(larger, sizes)], sizes[larger], np.flatnonzero(larger)
         own = np.maximum(np.searchsorted(self.bounds, sizes, "right") - 1, 0)
         doc = np.repeat(np.arange(len(sizes)), sizes)
-        owners, keys = [], []
         scrambled = mix(sets + np.uint64(0x9E3779B97F4A7C15))
         for step in (0, 1):
             level = own + step
@@ -103,9 +114,23 @@ class Orders:
             following[ends] = key[starts]
             few = (n[owner] <= FEW_ORDERS).astype(np.uint64)
             keys.append(key & np.uint64(0xFFFFFFFFFFFF0000) | following >> np.uint64(48) & np.uint64(0xFFFE) | few)
-            owners.append(owner)
-        none = np.zeros(0, np.int64)
-        return np.concatenate([none, *owners]), np.concatenate([none.astype(np.uint64), *keys])
+            owners.append(whose[owner])
+        return np.concatenate(owners), np.concatenate(keys)
+
+    def _small_prefixes(self, sets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(document, key) for sets of at most SMALL tokens and for those that may be similar to one.
+
+        Sharing one key is enough.  A key joins a token from the prefix under each of two orders.
+        """
+        owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        sizes = np.diff(offsets)
+        for i in np.flatnonzero((sizes > 0) & (sizes * self.percent <= SMALL * 100)):
+            tokens = sets[offsets[i]:offsets[i + 1]]
+            n = len(tokens) - -(-self.percent * len(tokens) // 100) + 1
+            one, two = (np.sort(mix(tokens ^ salt))[:n] for salt in _SMALL_ORDERS)
+            keys.append(mix(one[:, None] + two * np.uint64(3)).ravel() | np.uint64(1))
+            owners.append(np.full(n * n, i))
+        return np.concatenate(owners), np.concatenate(keys)
 
 
 def sketch(tokens: np.ndarray) -> np.ndarray:
@@ -226,22 +251,43 @@ def _compare_blocks(percent: int):
     return compare
 
 
-def _pairs_between_components(crowded: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) in the groups of ``crowded`` (group, node) that may link two components.
-
-    Large groups are dealt into blocks, and every two blocks are compared in a place of their own.
-    """
+def _sketches(sets: DataFrame) -> DataFrame:
+    """node, n (tokens) and sketch of every set."""
     def draw(batches):
         for batch in batches:
             tokens = [np.frombuffer(t.as_buffer(), np.uint64) for t in batch.column("tokens")]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([len(t) for t in tokens], pa.int64()),
                                               pa.array([sketch(t).tobytes() for t in tokens], pa.binary())], ["node", "n", "sketch"])
 
+    return sets.mapInArrow(draw, "node bigint, n bigint, sketch binary")
+
+
+def _may_be_similar(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches allow a similarity of ``percent``."""
+    def compare(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("left", "right"))
+            apart = np.bitwise_count(left ^ right).sum(1, dtype=np.int64)
+            near = apart * (100 + percent) <= (100 - percent) * batch.column("n").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    one, other = (sketches.select(F.col("node").alias(k), F.col("n").alias(f"n{k}"), F.col("sketch").alias(side)) for k, side in (("a", "left"), ("b", "right")))
+    return (pairs.join(one, "a").join(other, "b").select("a", "b", (F.col("na") + F.col("nb")).alias("n"), "left", "right")
+            .mapInArrow(compare, "a bigint, b bigint"))
+
+
+def _pairs_between_components(crowded: DataFrame, sketches: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) in the groups of ``crowded`` (group, node) that may link two components.
+
+    Large groups are dealt into blocks, and every two blocks are compared in a place of their own.
+    """
     members = crowded.distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     divided = (members.groupBy("group").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size"))
                .filter("least != most").select("group", F.ceil(F.col("size") / BLOCK).cast("bigint").alias("blocks")))
     placed = (members.join(divided, "group").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-              .join(sets.mapInArrow(draw, "node bigint, n bigint, sketch binary"), "node")
+              .join(sketches, "node")
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
               .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "root", "node", "n", "sketch"))
     return (placed.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high")
@@ -314,9 +360,10 @@ def join_similar(docs: DataFrame, words_per_shingle: int = 4, percent: int = 85)
                            .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("right")), "b")
                            .select("a", "b", "left", "right").mapInArrow(verify, "a bigint, b bigint"))
 
-    components = materialize(connected_components(verified(pairs)))
+    sketches = materialize(_sketches(sets))
+    components = materialize(connected_components(verified(materialize(_may_be_similar(pairs, sketches, percent)))))
     if not crowded.isEmpty():
-        more = verified(_pairs_between_components(crowded, sets, components, percent))
+        more = verified(_pairs_between_components(crowded, sketches, components, percent))
         if not more.isEmpty():
             components = connected_components(components.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
@@ -332,5 +379,5 @@ def join_similar(docs: DataFrame, words_per_shingle: int = 4, percent: int = 85)
 def keep_one_of_each_group(docs: DataFrame, words_per_shingle: int = 4, percent: int = 85) -> DataFrame:
     """The rows of ``docs`` whose doc_id is the smallest of its group of similar documents."""
     groups = join_similar(docs, words_per_shingle, percent)
-    surplus = groups.filter("component_id != doc_id").select(F.col("doc_id").alias("surplus_id")).distinct()
-    return docs.join(surplus, F.col("doc_id") == F.col("surplus_id"), "left_anti")
+    surplus = groups.filter("component_id != doc_id").select(F.col("doc_id").alias(unused_name(docs, "surplus_id"))).distinct()
+    return docs.join(surplus, docs["doc_id"] == surplus[surplus.columns[0]], "left_anti")

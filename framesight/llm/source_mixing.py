@@ -12,14 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from framesight.llm.barrier import unused_name
 from framesight.session import materialize
 
 BLOCKS = 64
 
 
+# Scripts that don't part words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3041-\u30FF\u3400-\u4DBF\u4E00-\u9FFF"
+
+
 def count_words(text: Column) -> Column:
-    """Words between ASCII white space; at least 1, so that an empty text has a weight."""
-    return F.greatest(F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)), F.lit(1)).cast("bigint")
+    """Words between ASCII white space, where each character of an unspaced script is a word; at least
+    1, so that an empty text has a weight."""
+    words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+    unspaced = F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+"))
+    return F.greatest(F.coalesce(F.when(text.rlike(f"[{UNSPACED}]"), unspaced).otherwise(words), F.lit(0)), F.lit(1)).cast("bigint")
 
 
 def bisect_exponent(sources: DataFrame, max_repetition: float | None, target_entropy: float | None,
@@ -82,12 +90,13 @@ def block_of(doc_id: Column) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(BLOCKS)).cast("int")
 
 
-def _copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """``docs`` once for every pass that uses it, with the plan's columns in a struct ``spent``."""
-    plan = plan.groupBy(F.col("source").alias("s"), F.col("block").alias("b")).agg(
-        F.sort_array(F.collect_list(F.struct("pass", "start", "block_tokens", "budget", "weight"))).alias("passes"))
-    return (docs.join(plan, docs["source"].eqNullSafe(plan["s"]) & (block_of(docs["doc_id"]) == plan["b"]))
-            .select(*[docs[c] for c in docs.columns], F.explode("passes").alias("spent")))
+def _copies(docs: DataFrame, plan: DataFrame, name: str = "spent") -> DataFrame:
+    """``docs`` once for every pass that uses it, with the plan's columns in a struct ``name``."""
+    plan = plan.groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("pass", "start", "block_tokens", "budget", "weight"))).alias("passes"))
+    plan = plan.select(F.struct("source", "block", "passes").alias(unused_name(docs, "planned")))
+    of = plan[plan.columns[0]]
+    return (docs.join(plan, docs["source"].eqNullSafe(of["source"]) & (block_of(docs["doc_id"]) == of["block"]))
+            .select(*[docs[c] for c in docs.columns], F.explode(of["passes"]).alias(name)))
 
 
 def mixing_schedule(docs: DataFrame, max_repetition: float | None = 2.0, target_entropy: float | None = None) -> DataFrame:
@@ -107,4 +116,5 @@ def mixing_schedule(docs: DataFrame, max_repetition: float | None = 2.0, target_
 
 def repeat_documents(docs: DataFrame, max_repetition: float | None = 2.0, target_entropy: float | None = None) -> DataFrame:
     """The rows of ``docs``, each as often as the mix uses it, with the same columns."""
-    return _copies(docs, plan_blocks(docs, max_repetition, target_entropy)).drop("spent")
+    spent = unused_name(docs, "spent")
+    return _copies(docs, plan_blocks(docs.select("doc_id", "source", "text"), max_repetition, target_entropy), spent).drop(spent)

@@ -119,10 +119,12 @@ def _storage(uri: str):
     return fs.FileSystem.from_uri(uri if ":" in uri.split("/")[0] else f"file://{uri}")
 
 
-def write_token_records(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str) -> DataFrame:
+def write_token_records(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str, seed: int | None = None) -> DataFrame:
     """Encode every text (null: empty), append ``end_id``, and write the records by ascending doc_id.
 
-    Returns the manifest, one row per file, in which ``part`` follows the order of doc_id.  A task
+    With a ``seed`` they are written in a random order instead, so that a model that reads them one after the
+    other sees all sources throughout and repeated documents far apart.
+    Returns the manifest, one row per file, in which ``part`` follows the order of the records.  A task
     that is run again writes files of new names, and only files named in the manifest count.
     Rows with equal doc_id are all kept, next to one another; a null doc_id is written as -1,
     first of all.  No rows give no files and an empty manifest.
@@ -163,7 +165,10 @@ def write_token_records(docs: DataFrame, tokenizer_json: str, end_id: int, folde
                                                     ("n_records", pa.int64()), ("n_tokens", pa.int64())]))
 
     rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("doc_id"), F.col("text").cast("string"))
-    return (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    order = "doc_id"
+    if seed is not None:
+        order, rows = "place", rows.withColumn("place", F.rand(seed))
+    return (rows.repartitionByRange(order).sortWithinPartitions(order).select("doc_id", "text")
             .mapInArrow(write, MANIFEST).checkpoint())
 
 

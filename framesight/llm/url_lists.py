@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from framesight.llm.barrier import unused_name
+
 _VALID = "array<struct<list_name:string,host:string,valid_from:timestamp,valid_to:timestamp>>"
 
 
@@ -46,15 +48,17 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     fetch time is not blocked.  All rows stay, repeated ones too.  What was valid when is gathered
     once for each distinct host, so a host with a third of all captures adds no work there.
     """
+    known = unused_name(captures, "known")
     captures = captures.withColumn("capture_host", host_of(F.col("url")))
     entries = (validity_intervals(changes).groupBy("host")
                .agg(F.collect_list(F.struct("list_name", "host", "valid_from", "valid_to")).alias("valid")))
     hosts = captures.select(F.col("capture_host").alias("of")).filter("of is not null").distinct()
     history = (hosts.withColumn("host", F.explode(domains_of(F.col("of")))).join(entries, "host")
                .groupBy("of").agg(F.flatten(F.collect_list("valid")).cast(_VALID).alias("history")))
-    at = F.col("fetched_at")
-    active = F.filter("history", lambda e: (e["valid_from"] <= at) & (e["valid_to"].isNull() | (at < e["valid_to"])))
+    history = history.select(F.struct("of", "history").alias(known))
+    at = captures["fetched_at"]
+    active = F.filter(F.col(f"{known}.history"), lambda e: (e["valid_from"] <= at) & (e["valid_to"].isNull() | (at < e["valid_to"])))
     names = F.array_sort(F.transform(active, lambda e: F.concat_ws(":", e["list_name"], e["host"])))
-    return (captures.join(history, F.col("capture_host") == F.col("of"), "left")
+    return (captures.join(history, F.col("capture_host") == F.col(f"{known}.of"), "left")
             .withColumn("blocked_by", F.coalesce(names, F.array().cast("array<string>")))
-            .withColumn("blocked", F.size("blocked_by") > 0).drop("of", "history"))
+            .withColumn("blocked", F.size("blocked_by") > 0).drop(known))

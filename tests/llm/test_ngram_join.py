@@ -69,3 +69,13 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_no_documents(spark):
     assert join_similar(documents(spark, {})).count() == 0
+
+
+def test_no_link_between_short_texts_is_missed(spark):
+    rng = random.Random(5)
+    texts = {}
+    for k in range(15_000):
+        words = [f"w{rng.randrange(10 ** 6)}" for _ in range(10)]
+        texts[2 * k], texts[2 * k + 1] = " ".join(words), " ".join(words[:9])
+    found = join_similar(documents(spark, texts), 4, 85)
+    assert found.filter("component_id != doc_id - doc_id % 2").count() == 0

@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataF
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """Write token records and return a row for each, as read back from the files."""
-    manifest = token_records.write_token_records(docs, tokenizer_json(), END_OF_TEXT, new_work_dir(spark, "tokens"))
+    """Write token records in random order, which mixes the sources, and return a row for each, as read back from the files."""
+    manifest = token_records.write_token_records(docs, tokenizer_json(), END_OF_TEXT, new_work_dir(spark, "tokens"), seed=1)
     return token_records.describe_token_records(manifest)
 
 

@@ -9,6 +9,7 @@ a stage go on to the next.  Grouping merges overlapping hits into faces.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
@@ -96,72 +97,92 @@ def _build_stage_tables(model: Cascade, row_len: int):
     return tables
 
 
-def scan_stats(eq: np.ndarray, model: Cascade, scale_factor: float = 1.1,
-               min_size=(30, 30), max_size=None, stride_switch: float = 2.0):
-    """Candidate windows of one equalized frame, plus counters.
+def scales_of(rows: int, cols: int, model: Cascade, scale_factor: float = 1.1, min_size=(30, 30), max_size=None):
+    """(scale, box width, box height, width, height) of every scale at which a frame is searched.
 
-    Returns (candidates as an int array of (x, y, w, h) rows, windows tested,
-    windows that passed stage 0).  Each stage is scored for all surviving
-    windows at once: one gather over every rectangle of the stage, summed per
-    stump, then the stump outputs are added in stump order.
+    The last two are the size that the frame is resized to.
     """
-    H, W = eq.shape
-    out = []
-    tested = passed0 = 0
-    min_w, min_h = min_size
-    inner_w, inner_h = model.win_w - 2, model.win_h - 2
-    area = inner_w * inner_h
-    i = -1
-    while True:
-        i += 1
+    for i in count():
         s = scale_factor ** i
         bw, bh = _rnd(model.win_w * s), _rnd(model.win_h * s)
-        if bw > W or bh > H:
-            break
+        if bw > cols or bh > rows:
+            return
         if max_size is not None and (bw > max_size[0] or bh > max_size[1]):
-            break
-        if bw < min_w or bh < min_h:
+            return
+        if bw < min_size[0] or bh < min_size[1]:
             continue
-        w, h = _rnd(W / s), _rnd(H / s)
+        w, h = _rnd(cols / s), _rnd(rows / s)
         if w < model.win_w or h < model.win_h:
+            return
+        yield s, bw, bh, w, h
+
+
+def search_resized(img: np.ndarray, model: Cascade, scale: float, stride_switch: float = 2.0):
+    """Columns and rows of the windows of a resized frame that pass all stages, plus counters.
+
+    Returns (x, y, windows tested, windows that passed stage 0).  Each stage is scored for all
+    surviving windows at once: one gather over every rectangle of the stage, summed per stump,
+    then the stump outputs are added in stump order.
+    """
+    h, w = img.shape
+    inner_w, inner_h = model.win_w - 2, model.win_h - 2
+    area = inner_w * inner_h
+    passed0 = 0
+    ii = integral(img)
+    ii2 = integral(img.astype(np.int64) ** 2)
+    step = 2 if scale < stride_switch else 1
+    ys, xs = np.meshgrid(np.arange(0, h - model.win_h + 1, step),
+                         np.arange(0, w - model.win_w + 1, step), indexing="ij")
+    x = xs.ravel()
+    y = ys.ravel()
+    tested = x.size
+    s1 = _rect_sums(ii, x + 1, y + 1, inner_w, inner_h)
+    s2 = _rect_sums(ii2, x + 1, y + 1, inner_w, inner_h)
+    nf = np.sqrt((area * s2 - s1 * s1).astype(np.float64))
+    keep = nf > 10.0 * area
+    x, y, nf = x[keep], y[keep], nf[keep]
+    flat = ii.ravel()
+    base = y * (w + 1) + x
+    for k, (stage_threshold, o00, o01, o10, o11, wts, starts, thr, left, right) in \
+            enumerate(_stage_tables(model, w + 1)):
+        if x.size == 0:
             break
-        img = resize(eq, w, h)
-        ii = integral(img)
-        ii2 = integral(img.astype(np.int64) ** 2)
-        step = 2 if s < stride_switch else 1
-        ys, xs = np.meshgrid(np.arange(0, h - model.win_h + 1, step),
-                             np.arange(0, w - model.win_w + 1, step), indexing="ij")
-        x = xs.ravel()
-        y = ys.ravel()
-        tested += x.size
-        s1 = _rect_sums(ii, x + 1, y + 1, inner_w, inner_h)
-        s2 = _rect_sums(ii2, x + 1, y + 1, inner_w, inner_h)
-        nf = np.sqrt((area * s2 - s1 * s1).astype(np.float64))
-        keep = nf > 10.0 * area
-        x, y, nf = x[keep], y[keep], nf[keep]
-        flat = ii.ravel()
-        base = y * (w + 1) + x
-        for k, (stage_threshold, o00, o01, o10, o11, wts, starts, thr, left, right) in \
-                enumerate(_stage_tables(model, w + 1)):
-            if x.size == 0:
-                break
-            b = base[:, None]
-            sums = flat[b + o11] - flat[b + o01] - flat[b + o10] + flat[b + o00]
-            acc = np.add.reduceat(sums.astype(np.float64) * wts, starts, axis=1)
-            vals = np.where(acc / nf[:, None] < thr, left, right)
-            total = vals[:, 0].copy()
-            for j in range(1, vals.shape[1]):
-                total += vals[:, j]
-            ok = total >= stage_threshold
-            x, y, nf, base = x[ok], y[ok], nf[ok], base[ok]
-            if k == 0:
-                passed0 += x.size
-        if x.size:
-            cx = np.rint(x * s).astype(np.int64)
-            cy = np.rint(y * s).astype(np.int64)
-            out.append(np.stack([cx, cy, np.full_like(cx, bw), np.full_like(cx, bh)], axis=1))
-    cands = np.concatenate(out) if out else np.zeros((0, 4), dtype=np.int64)
-    return cands, tested, passed0
+        b = base[:, None]
+        sums = flat[b + o11] - flat[b + o01] - flat[b + o10] + flat[b + o00]
+        acc = np.add.reduceat(sums.astype(np.float64) * wts, starts, axis=1)
+        vals = np.where(acc / nf[:, None] < thr, left, right)
+        total = vals[:, 0].copy()
+        for j in range(1, vals.shape[1]):
+            total += vals[:, j]
+        ok = total >= stage_threshold
+        x, y, nf, base = x[ok], y[ok], nf[ok], base[ok]
+        if k == 0:
+            passed0 += x.size
+    return x, y, tested, passed0
+
+
+def boxes_of(x: np.ndarray, y: np.ndarray, scale: float, width: int, height: int) -> np.ndarray:
+    """Boxes (x, y, w, h) in the frame of windows found at a scale."""
+    cx = np.rint(x * scale).astype(np.int64)
+    cy = np.rint(y * scale).astype(np.int64)
+    return np.stack([cx, cy, np.full_like(cx, width), np.full_like(cx, height)], axis=1)
+
+
+def scan_stats(eq: np.ndarray, model: Cascade, scale_factor: float = 1.1,
+               min_size=(30, 30), max_size=None, stride_switch: float = 2.0):
+    """Candidate windows of one equalized frame, plus counters.
+
+    Returns (candidates as an int array of (x, y, w, h) rows, windows tested,
+    windows that passed stage 0).
+    """
+    out = [np.zeros((0, 4), dtype=np.int64)]
+    tested = passed0 = 0
+    for s, bw, bh, w, h in scales_of(*eq.shape, model, scale_factor, min_size, max_size):
+        x, y, n, n0 = search_resized(resize(eq, w, h), model, s, stride_switch)
+        tested += n
+        passed0 += n0
+        out.append(boxes_of(x, y, s, bw, bh))
+    return np.concatenate(out), tested, passed0
 
 
 def scan(eq: np.ndarray, model: Cascade, scale_factor: float = 1.1,

@@ -46,20 +46,23 @@ def round_half_even_div(num: np.ndarray, den: int) -> np.ndarray:
     return q + up
 
 
-def equalize(gray: np.ndarray) -> np.ndarray:
-    """Histogram equalization: level v → rnd(255·(cdf(v) − c0)/(N − c0)).
+def equalizing_levels(hist: np.ndarray) -> np.ndarray | None:
+    """New level for each gray level: v → rnd(255·(cdf(v) − c0)/(N − c0)).
 
-    c0 is the count of the darkest level present; a constant frame is unchanged.
+    c0 is the count of the darkest level present; None for a constant frame, which stays as it is.
     """
-    hist = histogram(gray)
     cdf = np.cumsum(hist)
     n = int(cdf[-1])
     c0 = int(hist[np.flatnonzero(hist)[0]]) if n else 0
     if n == c0:
-        return gray
-    lut = round_half_even_div(255 * (cdf - c0), n - c0)
-    lut = np.clip(lut, 0, 255).astype(np.uint8)
-    return lut[gray]
+        return None
+    return np.clip(round_half_even_div(255 * (cdf - c0), n - c0), 0, 255).astype(np.uint8)
+
+
+def equalize(gray: np.ndarray) -> np.ndarray:
+    """Histogram equalization (see ``equalizing_levels``)."""
+    levels = equalizing_levels(histogram(gray))
+    return gray if levels is None else levels[gray]
 
 
 def _axis_weights(src: int, dst: int):
@@ -72,13 +75,9 @@ def _axis_weights(src: int, dst: int):
     return i0, i1, a
 
 
-def resize(gray: np.ndarray, w: int, h: int) -> np.ndarray:
-    """Integer bilinear resize to w × h with 8-bit weights per axis."""
-    H, W = gray.shape
-    if w == W and h == H:
-        return gray
-    x0, x1, ax = _axis_weights(W, w)
-    y0, y1, ay = _axis_weights(H, h)
+def _blend(gray: np.ndarray, rows, cols) -> np.ndarray:
+    y0, y1, ay = rows
+    x0, x1, ax = cols
     g = gray.astype(np.int64)
     top = g[y0][:, x0] * (256 - ax) + g[y0][:, x1] * ax
     bot = g[y1][:, x0] * (256 - ax) + g[y1][:, x1] * ax
@@ -86,6 +85,29 @@ def resize(gray: np.ndarray, w: int, h: int) -> np.ndarray:
     return out.astype(np.uint8)
 
 
+def resize(gray: np.ndarray, w: int, h: int) -> np.ndarray:
+    """Integer bilinear resize to w × h with 8-bit weights per axis."""
+    H, W = gray.shape
+    if w == W and h == H:
+        return gray
+    return _blend(gray, _axis_weights(H, h), _axis_weights(W, w))
+
+
+def resize_part(part: np.ndarray, top: int, left: int, reach: int, shape: tuple[int, int], w: int, h: int):
+    """What ``resize`` makes of a part of a picture of ``shape``: (first row, first column, pixels).
+
+    ``part`` lies at ``top`` and ``left`` and holds one more row and column than the ``reach`` it stands
+    for, where the picture has them.  Parts that cover a picture side by side give each pixel once.
+    """
+    first, axes = [], []
+    for start, src, dst in ((top, shape[0], h), (left, shape[1], w)):
+        i0, i1, a = _axis_weights(src, dst)
+        low, high = np.searchsorted(i0, (start, start + reach))
+        first.append(int(low))
+        axes.append((i0[low:high] - start, i1[low:high] - start, a[low:high]))
+    return *first, _blend(part, *axes)
+
+
 def integral(img: np.ndarray) -> np.ndarray:
     """Summed-area table with a zero first row and column (int64)."""
     ii = np.zeros((img.shape[0] + 1, img.shape[1] + 1), dtype=np.int64)

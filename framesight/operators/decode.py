@@ -51,7 +51,7 @@ def dedupe_records(messages: DataFrame, partitions: int | None = None,
 
 def check_records(messages: DataFrame, dedupe: bool = True,
                   partitions: int | None = None,
-                  reduce: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                  reduce: Callable[[DataFrame], DataFrame] | None = None, tiles: bool = False) -> DataFrame:
     """One row per distinct record with its typed envelope and reject reason.
 
     Columns: camera_id, topic, partition, offset, record_ts, value_bytes,
@@ -68,7 +68,13 @@ def check_records(messages: DataFrame, dedupe: bool = True,
     ``reduce`` is a row-wise step, such as a filter or a digest of the pixels, that
     keeps topic, partition and offset.  As copies are equal it is taken before they
     are dropped, and only what it leaves is shuffled.
+
+    With ``tiles`` the records are parts of large frames: ``rows`` and ``cols`` are the frame's, the
+    payload has the size of the tile, and the columns of TILE_FIELDS are added.
     """
+    def _check(m: DataFrame) -> DataFrame:
+        return _typed_records(m, tiles)
+
     if not dedupe or messages.isStreaming:
         c = _check(dedupe_records(messages) if dedupe else messages)
         return reduce(c) if reduce else c
@@ -91,54 +97,48 @@ _ONE_VALUE = [
     "* EXCEPT (_v)",
     f"CASE WHEN try_variant_get(_v, '$[1]', 'string') = '{END_MARK}' THEN variant_get(_v, '$[0]', 'variant') END AS _v",
 ]
-_FIELD_EXPRS = [
-    "*",
-    "schema_of_variant(_v) AS _k_root",
-    *[f"schema_of_variant(variant_get(_v, '$.{f}')) AS _k_{k}"
-      for f, k in (("timestamp", "ts"), ("rows", "rows"), ("cols", "cols"), ("type", "type"),
-                   ("data", "data"))],
-]
-_TYPED_EXPRS = [
-    "*",
-    "(startswith(_k_root, 'OBJECT') AND _text RLIKE '[}][ \\t\\r\\n]*\\\\z') AS _is_object",
-    "CASE WHEN _k_ts = 'STRING' THEN variant_get(_v, '$.timestamp', 'string') END AS _ts_text",
-    *[f"CASE WHEN _k_{f} = 'BIGINT' THEN try_variant_get(_v, '$.{f}', 'int') END AS {f}"
-      for f in ("rows", "cols", "type")],
-    "CASE WHEN _k_data = 'STRING' THEN variant_get(_v, '$.data', 'string') END AS data",
-]
+# What a tile's envelope has besides: its camera, the number of its frame, and its place and size there.
+TILE_FIELDS = {"camera": "string", "seq": "bigint", "x": "int", "y": "int", "tile_rows": "int", "tile_cols": "int"}
+_JSON_KIND = {"string": "STRING", "bigint": "BIGINT", "int": "BIGINT"}
 _TS_EXPR = (f"CASE WHEN _ts_text RLIKE '{TIMESTAMP_TEXT_RE}' "
             "THEN try_cast(concat(_ts_text, 'Z') AS TIMESTAMP) END AS frame_ts")
 _CHANNELS = "CASE type WHEN 0 THEN 1 WHEN 16 THEN 3 WHEN 24 THEN 4 END"
 _PADS = "CASE WHEN endswith(data, '==') THEN 2 WHEN endswith(data, '=') THEN 1 ELSE 0 END"
-_REASON = f"""
+_TILE_OUTSIDE = ("tile_rows <= 0 OR tile_cols <= 0 OR x < 0 OR y < 0 OR CAST(x AS BIGINT) + tile_cols > cols "
+                 "OR CAST(y AS BIGINT) + tile_rows > rows")
+
+
+def _reason(tiles: bool) -> str:
+    """Why a record is no valid frame or tile, NULL if it is one."""
+    fields = {"ts": "frame_ts"} | {f: f for f in ("rows", "cols", "type", "data", *(TILE_FIELDS if tiles else ()))}
+    wrong = " OR ".join(f"({_present(f'_k_{k}')} AND {value} IS NULL)" for k, value in fields.items())
+    whole = " AND ".join(_present(f"_k_{k}") for k in fields)
+    height, width = ("tile_rows", "tile_cols") if tiles else ("rows", "cols")
+    n_bytes = f"try_multiply(try_multiply(CAST({height} AS BIGINT), CAST({width} AS BIGINT)), CAST({_CHANNELS} AS BIGINT))"
+    return f"""
 CASE
   WHEN _value_null OR value_bytes = 0 THEN 'empty_message'
-  WHEN NOT _utf8 OR _v IS NULL OR NOT _is_object THEN 'malformed_json'
-  WHEN ({_present('_k_ts')} AND frame_ts IS NULL) OR ({_present('_k_rows')} AND rows IS NULL)
-    OR ({_present('_k_cols')} AND cols IS NULL) OR ({_present('_k_type')} AND type IS NULL)
-    OR ({_present('_k_data')} AND data IS NULL) THEN 'malformed_json'
-  WHEN NOT ({_present('_k_ts')} AND {_present('_k_rows')} AND {_present('_k_cols')}
-            AND {_present('_k_type')} AND {_present('_k_data')}) THEN 'missing_field'
-  WHEN rows <= 0 OR cols <= 0 THEN 'bad_dimensions'
+  WHEN NOT _utf8 OR _v IS NULL OR NOT _is_object OR {wrong} THEN 'malformed_json'
+  WHEN NOT ({whole}) THEN 'missing_field'
+  WHEN rows <= 0 OR cols <= 0 OR {_TILE_OUTSIDE if tiles else 'FALSE'} THEN 'bad_dimensions'
   WHEN {_CHANNELS} IS NULL THEN 'unsupported_type'
   WHEN NOT (data RLIKE '{BASE64_TEXT_RE}' AND CASE WHEN {_PADS} > 0 THEN length(data) % 4 = 0
                                                 ELSE length(data) % 4 <> 1 END) THEN 'bad_base64'
-  WHEN try_multiply(try_multiply(CAST(rows AS BIGINT), CAST(cols AS BIGINT)),
-                    CAST({_CHANNELS} AS BIGINT)) IS NULL
-    OR CAST(floor(CAST(length(data) - {_PADS} AS BIGINT) * 3 / 4) AS BIGINT)
-       <> try_multiply(try_multiply(CAST(rows AS BIGINT), CAST(cols AS BIGINT)),
-                       CAST({_CHANNELS} AS BIGINT)) THEN 'size_mismatch'
+  WHEN {n_bytes} IS NULL
+    OR CAST(floor(CAST(length(data) - {_PADS} AS BIGINT) * 3 / 4) AS BIGINT) <> {n_bytes} THEN 'size_mismatch'
 END"""
-_OUT_EXPRS = [
-    "camera_id", "topic", "partition", "offset", "record_ts", "value_bytes", "frame_ts", "rows",
-    "cols", "type", f"CAST({_CHANNELS} AS INT) AS channels", "data", f"{_REASON} AS reason",
-    "_is_object",
-    "CASE WHEN _is_object THEN transform_values(try_variant_get(_v, '$', 'map<string, variant>'), "
-    "(k, v) -> schema_of_variant(v)) END AS kinds",
-]
 
 
-def _check(m: DataFrame) -> DataFrame:
+def _typed_records(m: DataFrame, tiles: bool) -> DataFrame:
+    fields = {"rows": "int", "cols": "int", "type": "int", "data": "string"} | (TILE_FIELDS if tiles else {})
+    kinds = [f"schema_of_variant(variant_get(_v, '$.{f}')) AS _k_{k}" for f, k in {"timestamp": "ts", **{f: f for f in fields}}.items()]
+    typed = ["(startswith(_k_root, 'OBJECT') AND _text RLIKE '[}][ \\t\\r\\n]*\\\\z') AS _is_object",
+             "CASE WHEN _k_ts = 'STRING' THEN variant_get(_v, '$.timestamp', 'string') END AS _ts_text",
+             *[f"CASE WHEN _k_{f} = '{_JSON_KIND[t]}' THEN try_variant_get(_v, '$.{f}', '{t}') END AS {f}" for f, t in fields.items()]]
+    out_columns = ["camera_id", "topic", "partition", "offset", "record_ts", "value_bytes", "frame_ts", "rows", "cols", "type",
+                   f"CAST({_CHANNELS} AS INT) AS channels", "data", *(TILE_FIELDS if tiles else ()), f"{_reason(tiles)} AS reason", "_is_object",
+                   "CASE WHEN _is_object THEN transform_values(try_variant_get(_v, '$', 'map<string, variant>'), "
+                   "(k, v) -> schema_of_variant(v)) END AS kinds"]
     parsed = m.select(
         F.col("key").cast("string").alias("camera_id"),
         "topic", "partition", "offset",
@@ -147,8 +147,8 @@ def _check(m: DataFrame) -> DataFrame:
         F.col("value").isNull().alias("_value_null"),
         F.inline(F.array(parse_envelope(F.col("value")))),
     )
-    out = (parsed.selectExpr(*_ONE_VALUE).selectExpr(*_FIELD_EXPRS).selectExpr(*_TYPED_EXPRS)
-           .selectExpr("*", _TS_EXPR).selectExpr(*_OUT_EXPRS))
+    out = (parsed.selectExpr(*_ONE_VALUE).selectExpr("*", "schema_of_variant(_v) AS _k_root", *kinds).selectExpr("*", *typed)
+           .selectExpr("*", _TS_EXPR).selectExpr(*out_columns))
     return out.selectExpr("*", "CASE WHEN reason IS NULL THEN try_to_binary(data, 'base64') END "
                                "AS pixels")
 

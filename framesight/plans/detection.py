@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,14 @@ from framesight.functions.envelope import camera_from_origin
 from framesight.operators import decode as D
 from framesight.operators import detect as X
 from framesight.operators import image as I
+from framesight.operators import tables as TB
+from framesight.operators import tiles as TL
 from framesight.operators.ordered import runs, top_k_per_group, with_previous
 from framesight.operators.tracks import face_tracks as _tracks
 from framesight.plans.common import (DEFAULT_MODEL, checked, detected, face_counts, face_table,
                                      frames, model, reduced_frames)
 from framesight.sources import read_cameras, read_cascade_files, read_images, read_messages
-from framesight.session import ensure_utc, has_few_splits, task_count
+from framesight.session import ensure_utc, has_few_splits, new_work_dir, task_count
 from framesight.sources import models as M
 from framesight.sources.tables import read_table
 
@@ -124,6 +128,18 @@ def image_face_count(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce(F.size("faces"), F.lit(0)).cast("int").alias("face_count"))
 
 
+def tiled_frame_faces(spark: SparkSession, root: str) -> DataFrame:
+    """Faces in very large frames that arrive in tiles, each frame searched by several tasks; bad tiles are quarantined.
+
+    A frame that isn't covered whole has no faces but the number of its missing pixels.
+    """
+    messages = read_table(spark, root, "tile_messages")
+    rejected = D.rejected_records(D.check_records(messages, tiles=True))
+    TB.write_quarantine(rejected, os.path.join(new_work_dir(spark, "tiles"), "quarantine"))
+    tiles = D.check_records(messages, tiles=True, reduce=lambda c: c.filter("reason IS NULL").select(*D.RECORD_KEY, *TL.FRAME, "x", "y", "tile_rows", "tile_cols", "pixels"))
+    return TL.find_faces(tiles, model(spark, root))
+
+
 # Reports over detections
 
 def faces_per_camera(spark: SparkSession, root: str) -> DataFrame:

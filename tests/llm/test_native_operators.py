@@ -1,7 +1,9 @@
 """Source mixing, licence notices, personal data, URL lists and fixity audits."""
 
 import datetime as dt
+import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -73,6 +75,31 @@ def test_checked_spans_equal_plain_patterns(spark):
         assert set(filter(None, want.split(","))) <= set(r["spans"].split(","))
 
 
+def test_more_kinds_are_found_without_telling_words(spark):
+    # Numbers made up for the test; every second one follows a word that tells what it is.
+    rng = random.Random(5)
+    digits = lambda n: "".join(rng.choice("123456789") for _ in range(n))
+    kinds = {"local_phone": lambda: rng.choice([f"({digits(3)}) {digits(3)}-{digits(4)}", f"0{digits(2)} {digits(4)} {digits(4)}", f"{digits(3)}.{digits(3)}.{digits(4)}"]),
+             "ipv6": lambda: f"2001:db8:{digits(4)}::{digits(3)}", "account": lambda: rng.choice([f"DE{digits(2)} {digits(4)} {digits(4)} {digits(4)} {digits(4)} {digits(2)}", f"{digits(3)}-{digits(2)}-{digits(4)}"])}
+    texts, want = {}, set()
+    for k in range(900):
+        kind = list(kinds)[k % 3]
+        value, start = kinds[kind](), prose(k, 12) + (", phone: " if k % 2 and kind == "local_phone" else ", reach ")
+        texts[k] = f"{start}{value}, {prose(k + 1, 12)}"
+        want.add((k, f"{kind}:{len(start)}:{len(start) + len(value)}"))
+        texts[1000 + k] = f"{prose(k, 9)} {2000 + k % 30}-{10 + k % 3}-{10 + k % 19} {prose(k, 3)} {k},{digits(3)} at 10:{10 + k % 50}:{10 + k % 49} {prose(k, 4)}"
+    found = {(r["doc_id"], s) for r in find_personal_data(documents(spark, texts)).collect() for s in r["spans"].split(",") if s}
+    assert len(found & want) >= 0.9 * len(want)
+    assert len(found - want) <= 0.02 * len(want)
+
+
+def test_texts_full_of_addresses_take_seconds(spark):
+    texts = {k: " ".join(f"10.{i % 250}.{i // 250 % 250}.{k}" for i in range(n)) for k, n in enumerate([100, 100_000])}
+    started = time.monotonic()
+    found = {r["doc_id"]: r["n_ip"] for r in find_personal_data(documents(spark, texts)).collect()}
+    assert found == {0: 100, 1: 100_000} and time.monotonic() - started < 120
+
+
 def test_captures_are_judged_by_the_lists_of_their_time(spark):
     day = lambda n: dt.datetime(2025, 1, n)
     changes = spark.createDataFrame([("ads", "Example.com", True, day(5)), ("ads", "example.com", False, day(10)), ("ads", "example.com", True, day(20)),

@@ -93,6 +93,13 @@ def test_more_kinds_are_found_without_telling_words(spark):
     assert len(found - want) <= 0.02 * len(want)
 
 
+def test_personal_data_of_empty_tables_and_repeated_rows(spark):
+    assert find_personal_data(documents(spark, {})).count() == 0
+    docs = documents(spark, {1: PERSONAL[0], 2: None})
+    rows = [tuple(r) for r in find_personal_data(docs.union(docs)).orderBy("doc_id").collect()]
+    assert [r[0] for r in rows] == [1, 1, 2, 2] and rows[0] == rows[1] and rows[2] == rows[3]
+
+
 def test_texts_full_of_addresses_take_seconds(spark):
     texts = {k: " ".join(f"10.{i % 250}.{i // 250 % 250}.{k}" for i in range(n)) for k, n in enumerate([100, 100_000])}
     started = time.monotonic()

@@ -21,7 +21,6 @@ from framesight.session import materialize
 
 KINDS = ["email", "ip", "card", "phone"]
 MORE_KINDS = ["local_phone", "ipv6", "account", "key"]
-SAMPLE_ROWS = 20_000
 MIN_PRECISION = 0.98
 
 _LOCAL, _DOMAIN = "[A-Za-z0-9._%+-]", r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -187,21 +186,25 @@ def _likeliest(accepted: DataFrame) -> DataFrame:
 
 
 def _accepted(proposals: DataFrame) -> DataFrame | None:
-    """Proposals with a column ``probability``, cut off where precision on unseen rows holds."""
-    # Trees are fitted to a bounded sample, the rows with the smallest hashes.
-    sample = materialize(proposals.select(*FEATURES, "label", F.xxhash64("row", "start", "kind").alias("pick")).orderBy("pick").limit(SAMPLE_ROWS))
-    train = sample.filter(F.pmod("pick", F.lit(3)) != 0)
+    """Proposals with a column ``probability``, cut off where precision on unseen rows holds.
+
+    Two thirds of all proposals teach the trees and the others set the cut-off.  Proposals with equal
+    features are one row that weighs as much as they are many, so the trees read few rows.
+    """
+    unseen = F.pmod(F.xxhash64("row", "start", "kind"), F.lit(3)) == 0
+    known = materialize(proposals.groupBy(*FEATURES, "label", unseen.alias("unseen")).agg(F.count("*").cast("double").alias("n")))
+    train = known.filter("not unseen")
     if train.select("label").distinct().count() < 2:
         return None
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(assemble.transform(train))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="n").fit(assemble.transform(train))
 
     def score(rows: DataFrame) -> DataFrame:
         return model.transform(assemble.transform(rows)).withColumn("probability", vector_to_array("probability")[1])
 
-    # Precision at each of 100 cut-offs, from the third of the sample that the trees have not seen.
-    bins = (score(sample.filter(F.pmod("pick", F.lit(3)) == 0)).groupBy(F.floor(F.col("probability") * 100).alias("bin"))
-            .agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("bin")).collect())
+    # Precision at each of 100 cut-offs.
+    bins = (score(known.filter("unseen")).groupBy(F.floor(F.col("probability") * 100).alias("bin"))
+            .agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("bin")).collect())
     right = n = 0
     cut = None
     for b in bins:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from framesight.llm.fixity_audit import audit_replicas, record_digest
 from framesight.llm.license_scan import TEMPLATES, scan_licenses
-from framesight.llm.personal_data import find_personal_data
+from framesight.llm.personal_data import FEATURES, _accepted, find_personal_data
 from framesight.llm.source_mixing import mixing_schedule, repeat_documents
 from framesight.llm.url_lists import judge_captures
 
@@ -128,3 +128,12 @@ def test_damaged_records_are_located(spark):
     assert found == {("a0", 40_000, "missing"), ("a0", 20_000_000, "altered"), ("a0", 7, "unexpected")}
     assert audit_replicas(records, records).count() == 0
     assert audit_replicas(records.limit(0), records.limit(0)).count() == 0
+
+
+def test_trees_learn_from_all_proposals(spark):
+    # Made-up proposals: whatever 20,000 of them have the smallest hashes, only later ones are personal data.
+    made = (spark.range(30_000).select(F.col("id").alias("row"), F.lit(0).alias("start"), F.lit("key").alias("kind"), *[F.lit(0.0).alias(f) for f in FEATURES if f != "size"])
+            .withColumn("pick", F.xxhash64("row", "start", "kind")))
+    last = made.orderBy("pick").limit(20_000).agg(F.max("pick")).first()[0]
+    made = made.withColumn("label", (F.col("pick") > last).cast("int")).withColumn("size", F.col("label") * 9.0)
+    assert _accepted(made).agg(F.min("label"), F.count("*")).first() == (1, 10_000)

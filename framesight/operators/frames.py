@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from framesight.functions import pixels as P
+from framesight.operators.image import frame_arrays
 
 _OUT = T.StructType([T.StructField("rows", T.IntegerType()), T.StructField("cols", T.IntegerType()),
                      T.StructField("pixels", T.BinaryType())])
@@ -28,12 +28,11 @@ def map_frames(frames: DataFrame, fn: Callable[[np.ndarray], np.ndarray]) -> Dat
     @F.arrow_udf(_OUT)
     def apply(pixels: pa.Array, rows: pa.Array, cols: pa.Array, types: pa.Array) -> pa.Array:
         out = []
-        for px, r, c, t in zip(pixels.to_pylist(), rows.to_pylist(), cols.to_pylist(),
-                               types.to_pylist()):
-            if px is None or t not in P.CHANNELS:
+        for im in frame_arrays(pixels, rows, cols, types):
+            if im is None:
                 out.append(None)
                 continue
-            res = np.asarray(fn(P.as_image(px, r, c, t)), dtype=np.uint8)
+            res = np.asarray(fn(im), dtype=np.uint8)
             out.append(dict(rows=int(res.shape[0]), cols=int(res.shape[1]),
                             pixels=np.ascontiguousarray(res).tobytes()))
         return pa.array(out, type=_OUT_PA)

@@ -16,41 +16,41 @@ from pyspark.sql import types as T
 from framesight.functions import pixels as P
 
 
-def _frames(pixels: pa.Array, rows: pa.Array, cols: pa.Array, types: pa.Array):
-    for px, r, c, t in zip(pixels.to_pylist(), rows.to_pylist(), cols.to_pylist(),
-                           types.to_pylist()):
-        if px is None or r is None or c is None or t not in P.CHANNELS:
+def frame_arrays(pixels: pa.Array, rows: pa.Array, cols: pa.Array, types: pa.Array):
+    """Each frame as a read-only view of the batch's own memory, None where it can't be read."""
+    for px, r, c, t in zip(pixels, rows.to_pylist(), cols.to_pylist(), types.to_pylist()):
+        if not px.is_valid or r is None or c is None or t not in P.CHANNELS:
             yield None
         else:
-            yield P.as_image(px, r, c, t)
+            yield P.as_image(px.as_buffer(), r, c, t)
 
 
 @F.arrow_udf(T.BinaryType())
 def gray_bytes(pixels: pa.Array, rows: pa.Array, cols: pa.Array, types: pa.Array) -> pa.Array:
     """Row-major 8-bit gray bytes of a frame."""
     return pa.array([None if im is None else P.to_gray(im).tobytes()
-                     for im in _frames(pixels, rows, cols, types)], type=pa.binary())
+                     for im in frame_arrays(pixels, rows, cols, types)], type=pa.binary())
 
 
 @F.arrow_udf(T.BinaryType())
 def equalized_bytes(pixels: pa.Array, rows: pa.Array, cols: pa.Array, types: pa.Array) -> pa.Array:
     """Row-major bytes of the equalized gray frame."""
     return pa.array([None if im is None else P.equalize(P.to_gray(im)).tobytes()
-                     for im in _frames(pixels, rows, cols, types)], type=pa.binary())
+                     for im in frame_arrays(pixels, rows, cols, types)], type=pa.binary())
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def gray_histogram(pixels: pa.Array, rows: pa.Array, cols: pa.Array, types: pa.Array) -> pa.Array:
     """256 counts of gray levels of a frame."""
     return pa.array([None if im is None else P.histogram(P.to_gray(im)).tolist()
-                     for im in _frames(pixels, rows, cols, types)], type=pa.list_(pa.int64()))
+                     for im in frame_arrays(pixels, rows, cols, types)], type=pa.list_(pa.int64()))
 
 
 @F.arrow_udf(T.LongType())
 def gray_sum(pixels: pa.Array, rows: pa.Array, cols: pa.Array, types: pa.Array) -> pa.Array:
     """Sum of the gray levels of a frame (mean brightness = sum / pixels)."""
     return pa.array([None if im is None else int(P.to_gray(im).sum(dtype=np.int64))
-                     for im in _frames(pixels, rows, cols, types)], type=pa.int64())
+                     for im in frame_arrays(pixels, rows, cols, types)], type=pa.int64())
 
 
 @F.arrow_udf(T.LongType())
@@ -59,8 +59,8 @@ def gray_abs_diff_sum(pixels: pa.Array, rows: pa.Array, cols: pa.Array, types: p
                       prev_types: pa.Array) -> pa.Array:
     """Σ|gray − previous gray| when both frames have the same size, else NULL."""
     out = []
-    for a, b in zip(_frames(pixels, rows, cols, types),
-                    _frames(prev_pixels, prev_rows, prev_cols, prev_types)):
+    for a, b in zip(frame_arrays(pixels, rows, cols, types),
+                    frame_arrays(prev_pixels, prev_rows, prev_cols, prev_types)):
         if a is None or b is None or a.shape[:2] != b.shape[:2]:
             out.append(None)
         else:
@@ -73,7 +73,7 @@ def gray_abs_diff_sum(pixels: pa.Array, rows: pa.Array, cols: pa.Array, types: p
 def drop_alpha(pixels: pa.Array, rows: pa.Array, cols: pa.Array, types: pa.Array) -> pa.Array:
     """BGR bytes of a BGRA frame (other frames unchanged)."""
     out = []
-    for im in _frames(pixels, rows, cols, types):
+    for im in frame_arrays(pixels, rows, cols, types):
         if im is None:
             out.append(None)
         elif im.ndim == 3 and im.shape[2] == 4:

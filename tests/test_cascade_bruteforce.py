@@ -104,3 +104,12 @@ def test_sparse_grouping_equals_dense():
                                  sizes + rng.integers(0, 3, n)])
             r = np.unique(r, axis=0)
             assert _same_partition(C._components_dense(r), C._components_sparse(r))
+
+
+def test_frames_searched_together_equal_single_ones(cascades):
+    rng = np.random.default_rng(5)
+    frames = [P.equalize(rng.integers(0, 256, shape, dtype=np.uint8)) for shape in [(48, 64), (60, 40), (48, 64), (20, 20), (48, 64)]]
+    models = [cascades[k] for k in sorted(cascades)]
+    for frame, found in zip(frames, C.scan_frames(frames, models)):
+        for model, boxes in zip(models, found):
+            assert np.array_equal(boxes, C.scan(frame, model))

@@ -113,3 +113,10 @@ def test_frames_searched_together_equal_single_ones(cascades):
     for frame, found in zip(frames, C.scan_frames(frames, models)):
         for model, boxes in zip(models, found):
             assert np.array_equal(boxes, C.scan(frame, model))
+
+
+def test_links_grow_with_candidates_not_with_pairs():
+    ys, xs = np.mgrid[0:120, 0:160]
+    boxes = np.concatenate([np.column_stack([xs.ravel(), ys.ravel(), np.full((xs.size, 2), size)]) for size in (60, 66)])
+    assert len(C._edges(boxes)[0]) <= 8 * len(boxes)
+    assert set(C._components(boxes)) == {0}

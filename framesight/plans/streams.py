@@ -18,8 +18,8 @@ from framesight import schemas
 from framesight.operators import publish as PB
 from framesight.operators.tables import FRAMES_TABLE_SCHEMA, image_frames
 from framesight.plans.common import model
-from framesight.session import ensure_utc, materialize, new_work_dir
-from framesight.sources import kafka_stream, read_cameras, read_table_stream
+from framesight.session import ensure_utc, materialize, new_work_dir, task_count
+from framesight.sources import kafka_stream, read_cameras, read_messages, read_table_stream
 from framesight.sources.tables import read_images, read_table, table_path
 from framesight.streaming import jobs as J
 from framesight.streaming import sinks
@@ -45,34 +45,39 @@ def message_stream(spark: SparkSession, root: str, max_files: int | None = None,
     """Frame records as a stream: from a topic, in a named consumer group, if Kafka servers are given, else from the stored table."""
     ensure_utc(spark)
     if servers:
-        return kafka_stream(spark, servers, topic, group, extra=since_ms and {"startingTimestamp": str(since_ms)})
+        since = {"extra": {"startingTimestamp": str(since_ms)}} if since_ms else {}
+        return kafka_stream(spark, servers, topic, group, **since)
     return read_table_stream(spark, root, "frame_messages", schemas.MESSAGES, max_files)
 
 
-def _run(spark: SparkSession, name: str, start) -> str:
+def _run(spark: SparkSession, root: str | None, name: str, start) -> str:
+    """Run a stream to its end; its shuffles have as many tasks as the stored records of ``root``, if given, call for."""
     work = new_work_dir(spark, name)
-    with state_partitions(spark):
+    with state_partitions(spark, task_count(read_messages(spark, root)) if root else None):
         qs = start(os.path.join(work, "out"), os.path.join(work, "checkpoint"))
     J.run_until_done(*(qs if isinstance(qs, list) else [qs]))
     return os.path.join(work, "out")
 
 
-def _in_parts(spark: SparkSession, root: str, work: str) -> str:
-    """``root``, or ``work`` with the frame records dealt into parts if they are one file.
+def _in_parts(spark: SparkSession, root: str, work: str) -> tuple[str, int]:
+    """``root``, or ``work`` with the frame records dealt into parts if they are few files, and a quarter of the number of files.
 
-    A table of one file would be one micro-batch, with no input left after it.
+    A table of one file would be one micro-batch, with no input left after it; one file per micro-batch
+    would leave most cores idle in a table of many.
     """
-    messages = read_table(spark, root, "frame_messages")
-    if len(messages.inputFiles()) >= 4:
-        return root
-    messages.repartition(4).write.parquet(os.path.join(work, "frame_messages.parquet"))
-    return work
+    messages = read_messages(spark, root)
+    files = len(messages.inputFiles())
+    if files < 4:
+        files = max(4, task_count(messages))
+        messages.repartition(files).write.parquet(os.path.join(work, "frame_messages.parquet"))
+        root = work
+    return root, files // 4
 
 
 def stream_face_count(spark: SparkSession, root: str) -> DataFrame:
     """Faces in every valid frame of the stream, zero included, emitted once per frame."""
     m = model(spark, root)
-    out = _run(spark, "stream-face-count",
+    out = _run(spark, root, "stream-face-count",
                lambda o, c: J.face_counts_stream(message_stream(spark, root), m, o, c, ONCE))
     return spark.read.parquet(out)
 
@@ -83,20 +88,21 @@ def detection_restart_exactly_once(spark: SparkSession, root: str) -> DataFrame:
     m = model(spark, root)
     work = new_work_dir(spark, "detections-stream")
     out, ck = os.path.join(work, "table"), os.path.join(work, "checkpoint")
-    root = _in_parts(spark, root, work)
-    with state_partitions(spark):
-        q = J.detections_stream(message_stream(spark, root, 1), m, out, ck, {"processingTime": "0 seconds"})
+    tasks = task_count(read_messages(spark, root))
+    root, files = _in_parts(spark, root, work)
+    with state_partitions(spark, tasks):
+        q = J.detections_stream(message_stream(spark, root, files), m, out, ck, {"processingTime": "0 seconds"})
     while q.isActive and not q.recentProgress:
         q.awaitTermination(1)
     q.stop()
-    with state_partitions(spark):
-        J.run_until_done(J.detections_stream(message_stream(spark, root, 1), m, out, ck, ONCE))
+    with state_partitions(spark, tasks):
+        J.run_until_done(J.detections_stream(message_stream(spark, root, files), m, out, ck, ONCE))
     return spark.read.parquet(out)
 
 
 def stream_frames_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Frames table (partitioned by capture date and camera) and quarantine fed by the stream."""
-    out = _run(spark, "frames-ingest",
+    out = _run(spark, root, "frames-ingest",
                lambda o, c: J.frames_ingest_stream(message_stream(spark, root), o, c, ONCE))
     return sinks.read_batches(spark, os.path.join(out, "frames"), FRAMES_TABLE_SCHEMA).select(
         "camera_id", "partition", "offset", "frame_ts", "rows", "cols", "type", "pixels",
@@ -106,7 +112,7 @@ def stream_frames_ingest(spark: SparkSession, root: str) -> DataFrame:
 def detect_and_archive_annotated(spark: SparkSession, root: str) -> DataFrame:
     """Annotated PNG per valid frame, rejects quarantined; returns the manifest."""
     m = model(spark, root)
-    out = _run(spark, "archive-annotated",
+    out = _run(spark, root, "archive-annotated",
                lambda o, c: J.detect_and_archive_stream(message_stream(spark, root), m, o, c,
                                                         ONCE, console=True))
     return sinks.read_batches(spark, os.path.join(out, "manifest"))
@@ -119,7 +125,7 @@ def archive_raw_then_detect(spark: SparkSession, root: str, servers: str | None
     Given Kafka ``servers``, the records come from ``topic``, read in the consumer group ``group``.
     """
     m = model(spark, root)
-    out = _run(spark, "archive-raw",
+    out = _run(spark, None if servers else root, "archive-raw",
                lambda o, c: J.archive_raw_then_detect_stream(
                    message_stream(spark, root, servers=servers, topic=topic, group=group), m, o, c, ONCE))
     return sinks.read_batches(spark, os.path.join(out, "manifest"))
@@ -127,7 +133,7 @@ def archive_raw_then_detect(spark: SparkSession, root: str, servers: str | None
 
 def stream_late_frames(spark: SparkSession, root: str) -> DataFrame:
     """Valid frames that reached the topic more than a minute after capture."""
-    out = _run(spark, "late-frames",
+    out = _run(spark, root, "late-frames",
                lambda o, c: J.late_frames_stream(message_stream(spark, root), o, c, ONCE))
     return spark.read.parquet(out)
 
@@ -135,7 +141,7 @@ def stream_late_frames(spark: SparkSession, root: str) -> DataFrame:
 def stream_camera_status_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Streamed frames from unknown, switched-off or retired cameras."""
     cams = read_cameras(spark, root)
-    out = _run(spark, "camera-status",
+    out = _run(spark, root, "camera-status",
                lambda o, c: J.camera_status_stream(message_stream(spark, root), cams, o, c, ONCE))
     return spark.read.parquet(out)
 
@@ -143,7 +149,7 @@ def stream_camera_status_alerts(spark: SparkSession, root: str) -> DataFrame:
 def stream_occupancy_windows(spark: SparkSession, root: str) -> DataFrame:
     """Face occupancy per camera in five-minute windows of capture time."""
     m = model(spark, root)
-    out = _run(spark, "occupancy",
+    out = _run(spark, root, "occupancy",
                lambda o, c: J.occupancy_windows_stream(message_stream(spark, root), m, o, c, ONCE))
     return sinks.read_latest(spark, out, ["camera_id", "window_start"],
                              schema=J.OCCUPANCY_SCHEMA + ", batch_id BIGINT")
@@ -151,7 +157,7 @@ def stream_occupancy_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_hourly_rates_sliding(spark: SparkSession, root: str) -> DataFrame:
     """Frames per camera over one-hour windows sliding every fifteen minutes."""
-    out = _run(spark, "hourly-rates",
+    out = _run(spark, root, "hourly-rates",
                lambda o, c: J.hourly_rates_stream(message_stream(spark, root), o, c, ONCE))
     return sinks.read_latest(spark, out, ["camera_id", "window_start"],
                              schema=J.RATE_SCHEMA + ", batch_id BIGINT")
@@ -159,7 +165,7 @@ def stream_hourly_rates_sliding(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_reject_rates(spark: SparkSession, root: str) -> DataFrame:
     """Rejected records per reason in ten-minute windows of arrival time."""
-    out = _run(spark, "reject-rates",
+    out = _run(spark, root, "reject-rates",
                lambda o, c: J.reject_rates_stream(message_stream(spark, root), o, c, ONCE))
     return sinks.read_latest(spark, out, ["reason", "window_start"],
                              schema=J.REJECT_SCHEMA + ", batch_id BIGINT")
@@ -167,7 +173,7 @@ def stream_reject_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_feed_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Silences of more than five minutes in a camera's feed."""
-    out = _run(spark, "feed-gaps",
+    out = _run(spark, root, "feed-gaps",
                lambda o, c: J.feed_gaps_stream(message_stream(spark, root), o, c, ONCE))
     return sinks.read_latest(spark, out, ["camera_id", "gap_start"], "deleted",
                              schema=J.GAP_SCHEMA + ", batch_id BIGINT")
@@ -176,7 +182,7 @@ def stream_feed_gaps(spark: SparkSession, root: str) -> DataFrame:
 def stream_presence_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Presence sessions of frames with faces, 30 seconds apart at most."""
     m = model(spark, root)
-    out = _run(spark, "presence",
+    out = _run(spark, root, "presence",
                lambda o, c: J.presence_sessions_stream(message_stream(spark, root), m, o, c, ONCE))
     return sinks.read_latest(spark, out, ["camera_id", "session_start"], "deleted",
                              schema=J.SESSION_SCHEMA + ", batch_id BIGINT")
@@ -184,7 +190,7 @@ def stream_presence_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_dedupe_resent(spark: SparkSession, root: str) -> DataFrame:
     """Records kept after dropping producer resends within ten minutes."""
-    out = _run(spark, "dedupe-resent",
+    out = _run(spark, root, "dedupe-resent",
                lambda o, c: J.dedupe_resent_stream(message_stream(spark, root), o, c, ONCE))
     return sinks.read_latest(spark, out, ["partition", "offset"], "deleted",
                              schema=J.RESENT_SCHEMA + ", batch_id BIGINT")
@@ -192,7 +198,7 @@ def stream_dedupe_resent(spark: SparkSession, root: str) -> DataFrame:
 
 def frames_per_batch(spark: SparkSession, root: str) -> DataFrame:
     """Records and valid frames in each micro-batch of the stream."""
-    out = _run(spark, "frames-per-batch",
+    out = _run(spark, root, "frames-per-batch",
                lambda o, c: J.frames_per_batch_stream(message_stream(spark, root), o, c, ONCE))
     return sinks.read_batches(spark, out).orderBy("batch")
 
@@ -211,9 +217,10 @@ def live_history_compact(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "live-occupancy")
     table = LiveTable(spark, os.path.join(work, "table"), ["camera_id", "window_start"], J.OCCUPANCY_SCHEMA)
     m = model(spark, root)
-    files = message_stream(spark, _in_parts(spark, root, work), 1)
-    with state_partitions(spark):
-        query = J.live_table_stream(J.occupancy_windows(files, m), table, os.path.join(work, "checkpoint"), ONCE, merge_every=2)
+    tasks = task_count(read_messages(spark, root))
+    messages = message_stream(spark, *_in_parts(spark, root, work))
+    with state_partitions(spark, tasks):
+        query = J.live_table_stream(J.occupancy_windows(messages, m), table, os.path.join(work, "checkpoint"), ONCE, merge_every=2)
     J.run_until_done(query)
     table.merge()
     table.clean()

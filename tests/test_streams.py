@@ -132,3 +132,8 @@ def test_gaps_sessions_and_resends_match_batch(spark, odd, split_input):
         last[key] = r.timestamp
     got = streams.stream_dedupe_resent(spark, odd)
     assert rows_of(got) == sorted(kept, key=repr)
+
+
+def test_micro_batches_hold_a_quarter_of_the_files(spark, odd, tmp_path):
+    read_messages(spark, odd).repartition(12).write.parquet(str(tmp_path / "frame_messages.parquet"))
+    assert streams._in_parts(spark, str(tmp_path), str(tmp_path / "unused")) == (str(tmp_path), 3)

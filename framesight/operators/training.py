@@ -35,6 +35,8 @@ SMOOTHING = 0.01
 # Weights are summed as integers in units of 2^-32, which makes every sum exact,
 # so the model does not depend on how rows are split over tasks.
 QUANTUM = 2.0 ** 32
+# Patches whose features are computed at once: some 40 kB each for the features and 100 kB for their rectangles.
+PART = 256
 
 
 def feature_pool(win: int = WIN, step: int = 2, sizes=(2, 4, 6, 8)) -> list[tuple]:
@@ -101,6 +103,13 @@ def patch_features(pixels: list[bytes], feats, win: int = WIN):
     return vals, ok
 
 
+def _parts(batches):
+    """Batches of patches in parts of at most PART rows, whose feature tables fit in little memory."""
+    for pdf in batches:
+        for i in range(0, len(pdf), PART):
+            yield pdf.iloc[i:i + PART]
+
+
 def _bin(vals: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Bin index per feature: the number of interior edges ≤ value."""
     out = np.empty(vals.shape, dtype=np.uint8)
@@ -131,15 +140,13 @@ def train(patches: DataFrame, rounds: int = 20, bins: int = BINS, win: int = WIN
                                  T.StructField("hi", T.DoubleType())])
 
     def ranges(it):
-        for pdf in it:
-            if len(pdf) == 0:
-                continue
+        low, high = np.full(nfeat, np.inf), np.full(nfeat, -np.inf)
+        for pdf in _parts(it):
             v, ok = patch_features(list(pdf["pixels"]), feats, win)
-            v = v[ok]
-            if len(v) == 0:
-                continue
-            yield pd.DataFrame({"f": np.arange(nfeat, dtype=np.int32),
-                                "lo": v.min(axis=0), "hi": v.max(axis=0)})
+            low = np.minimum(low, v[ok].min(axis=0, initial=np.inf))
+            high = np.maximum(high, v[ok].max(axis=0, initial=-np.inf))
+        if (low <= high).all():
+            yield pd.DataFrame({"f": np.arange(nfeat, dtype=np.int32), "lo": low, "hi": high})
 
     rg = (rows.mapInPandas(ranges, range_schema).groupBy("f")
           .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).collect())
@@ -154,9 +161,7 @@ def train(patches: DataFrame, rounds: int = 20, bins: int = BINS, win: int = WIN
                                   T.StructField("bins", T.BinaryType())])
 
     def to_bins(it):
-        for pdf in it:
-            if len(pdf) == 0:
-                continue
+        for pdf in _parts(it):
             v, ok = patch_features(list(pdf["pixels"]), feats, win)
             b = _bin(v[ok], edges)
             y = np.where(pdf["label"].to_numpy()[ok] == 1, 1, -1).astype(np.int32)
@@ -179,26 +184,24 @@ def train(patches: DataFrame, rounds: int = 20, bins: int = BINS, win: int = WIN
         current = list(model)
 
         def hist(it, current=current, shift=shift):
-            for pdf in it:
-                if len(pdf) == 0:
-                    continue
+            h = np.zeros(nfeat * bins * 2, dtype=np.int64)
+            top = None
+            for pdf in _parts(it):
                 b = np.stack([np.frombuffer(x, dtype=np.uint8) for x in pdf["bins"]]).astype(np.int64)
                 y = pdf["y"].to_numpy()
                 m = -y * _scores(b, current)
                 wq = np.rint(np.exp(m - shift) * QUANTUM)
-                h = np.zeros(nfeat * bins * 2, dtype=np.int64)
                 idx = (np.arange(nfeat)[None, :] * bins + b) * 2 + (y > 0).astype(np.int64)[:, None]
-                for c0 in range(0, len(y), 1_000_000):
-                    part = idx[c0:c0 + 1_000_000]
-                    h += np.bincount(part.ravel(), weights=np.repeat(wq[c0:c0 + 1_000_000], nfeat),
-                                     minlength=h.size).astype(np.int64)
+                h += np.bincount(idx.ravel(), weights=np.repeat(wq, nfeat), minlength=h.size).astype(np.int64)
+                top = m.max() if top is None else max(top, m.max())
+            if top is not None:
                 h = h.reshape(nfeat, bins, 2)
                 f, k, c = np.nonzero(h)
                 yield pd.DataFrame({"f": np.append(f, -1).astype(np.int32),
                                     "b": np.append(k, 0).astype(np.int32),
                                     "y": np.append(c, 0).astype(np.int32),
                                     "w": np.append(h[f, k, c], 0).astype(np.int64),
-                                    "m": np.append(np.full(len(f), np.nan), m.max())})
+                                    "m": np.append(np.full(len(f), np.nan), top)})
 
         agg = (table.mapInPandas(hist, hist_schema)
                .groupBy("f", "b", "y")

@@ -1,6 +1,7 @@
 """Boosted-stump training: held-out accuracy, determinism, and the written cascade file."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from framesight.functions import cascade as C
@@ -39,3 +40,10 @@ def test_model_shape_and_held_out_accuracy(spark, trained):
 def test_same_input_same_model(trained):
     stumps, _, train_rows = trained
     assert TR.train(train_rows.repartition(3)) == stumps
+
+
+def test_features_are_computed_in_bounded_parts():
+    batches = [pd.DataFrame({"patch_id": range(n)}) for n in (1000, 0, 3)]
+    parts = list(TR._parts(batches))
+    assert max(map(len, parts)) <= 256
+    assert pd.concat(parts)["patch_id"].tolist() == [*range(1000), *range(3)]

@@ -1,5 +1,6 @@
 """Streaming jobs: same rows as the batch jobs, exactly once across a restart."""
 
+import contextlib
 import os
 import tempfile
 
@@ -137,3 +138,17 @@ def test_gaps_sessions_and_resends_match_batch(spark, odd, split_input):
 def test_micro_batches_hold_a_quarter_of_the_files(spark, odd, tmp_path):
     read_messages(spark, odd).repartition(12).write.parquet(str(tmp_path / "frame_messages.parquet"))
     assert streams._in_parts(spark, str(tmp_path), str(tmp_path / "unused")) == (str(tmp_path), 3)
+
+
+@pytest.mark.parametrize("job", [streams.archive_raw_then_detect])
+def test_shuffles_of_a_stream_grow_with_its_input(spark, data_root, monkeypatch, job):
+    monkeypatch.setattr(streams, "task_count", lambda records: 11)
+    used = []
+    monkeypatch.setattr(J, "run_until_done", lambda *queries: None)
+    monkeypatch.setattr(streams, "state_partitions", lambda spark, n=None: used.append(n) or contextlib.nullcontext())
+    monkeypatch.setattr(streams.sinks, "read_batches", lambda *a: spark.range(1).selectExpr(*[f"id AS {c}" for c in (
+        "camera_id", "partition", "offset", "frame_ts", "rows", "cols", "type", "pixels", "capture_date")]))
+    monkeypatch.setattr(J, "frames_ingest_stream", lambda *a: None)
+    monkeypatch.setattr(J, "archive_raw_then_detect_stream", lambda *a: None)
+    job(spark, str(data_root / "sf0.001"))
+    assert used[0] == 11

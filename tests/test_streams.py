@@ -140,7 +140,7 @@ def test_micro_batches_hold_a_quarter_of_the_files(spark, odd, tmp_path):
     assert streams._in_parts(spark, str(tmp_path), str(tmp_path / "unused")) == (str(tmp_path), 3)
 
 
-@pytest.mark.parametrize("job", [streams.archive_raw_then_detect])
+@pytest.mark.parametrize("job", [streams.archive_raw_then_detect, streams.stream_frames_ingest])
 def test_shuffles_of_a_stream_grow_with_its_input(spark, data_root, monkeypatch, job):
     monkeypatch.setattr(streams, "task_count", lambda records: 11)
     used = []

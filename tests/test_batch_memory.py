@@ -2,12 +2,13 @@
 
 import pytest
 
-from framesight.plans import detection, streams
+from framesight.plans import detection, outputs, streams
 from framesight.session import BATCH_BYTES, BATCH_SIZE, SPARKS_BATCH_BYTES
 
 JOBS = [
     streams.detect_and_archive_annotated,
     detection.face_tracks,
+    outputs.detections_merge,
 ]
 
 

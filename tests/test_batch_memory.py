@@ -9,6 +9,7 @@ JOBS = [
     streams.detect_and_archive_annotated,
     detection.face_tracks,
     outputs.detections_merge,
+    outputs.map_frames,
 ]
 
 

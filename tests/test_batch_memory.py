@@ -10,6 +10,7 @@ JOBS = [
     detection.face_tracks,
     outputs.detections_merge,
     outputs.map_frames,
+    detection.frame_annotate,
 ]
 
 

@@ -11,6 +11,7 @@ JOBS = [
     outputs.detections_merge,
     outputs.map_frames,
     detection.frame_annotate,
+    streams.stream_face_count,
 ]
 
 

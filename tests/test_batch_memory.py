@@ -2,7 +2,7 @@
 
 import pytest
 
-from framesight.plans import detection, outputs, streams
+from framesight.plans import decoding, detection, outputs, streams
 from framesight.session import BATCH_BYTES, BATCH_SIZE, SPARKS_BATCH_BYTES
 
 JOBS = [
@@ -12,6 +12,7 @@ JOBS = [
     outputs.map_frames,
     detection.frame_annotate,
     streams.stream_face_count,
+    decoding.camera_daily_health,
 ]
 
 

@@ -13,6 +13,7 @@ JOBS = [
     detection.frame_annotate,
     streams.stream_face_count,
     decoding.camera_daily_health,
+    detection.detect_min_neighbors_sweep,
 ]
 
 

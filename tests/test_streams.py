@@ -152,3 +152,12 @@ def test_shuffles_of_a_stream_grow_with_its_input(spark, data_root, monkeypatch,
     monkeypatch.setattr(J, "archive_raw_then_detect_stream", lambda *a: None)
     job(spark, str(data_root / "sf0.001"))
     assert used[0] == 11
+
+
+def test_live_history_of_many_files_takes_few_batches(spark, data_root, tmp_path, monkeypatch):
+    for table, parts in (("frame_messages", 12), ("cascade_files", 1)):
+        spark.read.parquet(str(data_root / "sf0.001" / f"{table}.parquet")).repartition(parts).write.parquet(str(tmp_path / f"{table}.parquet"))
+    batches, add = set(), streams.LiveTable.add
+    monkeypatch.setattr(streams.LiveTable, "add", lambda table, rows, n: batches.add(n) or add(table, rows, n))
+    streams.live_history_compact(spark, str(tmp_path))
+    assert batches == {0, 1, 2, 3}

@@ -43,6 +43,11 @@ def decoded(messages: DataFrame, dedupe_within: str | None = None) -> DataFrame:
     return D.check_records(D.dedupe_records(messages, within=dedupe_within), dedupe=False)
 
 
+def _kept(batch: DataFrame) -> DataFrame:
+    """A micro-batch's checked records, stored for the steps that read them; pixels are not stored a second time as text."""
+    return D.check_records(batch, dedupe=False).drop("data", "kinds").persist()
+
+
 def face_counts_stream(messages: DataFrame, model: C.Cascade, out: str, checkpoint: str,
                        trigger: dict | None = None, settings: X.DetectorSettings = X.DEFAULT,
                        dedupe_within: str | None = None):
@@ -70,7 +75,7 @@ def frames_ingest_stream(messages: DataFrame, out: str, checkpoint: str,
     frames_path, quarantine_path = os.path.join(out, "frames"), os.path.join(out, "quarantine")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        c = D.check_records(df, dedupe=False).persist()
+        c = _kept(df)
         try:
             f = D.valid_frames(c).select(*D.FRAME_COLUMNS, F.to_date("frame_ts").alias("capture_date"),
                                          camera_folder(F.col("camera_id")).alias("camera_folder"))
@@ -92,7 +97,7 @@ def _archive_stream(messages: DataFrame, model: C.Cascade, out: str, checkpoint:
     bc_model = (model, settings)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        c = D.check_records(df, dedupe=False).persist()
+        c = _kept(df)
         try:
             sinks.write_batch(D.rejected_records(c), quarantine, batch_id, ["reason"])
             f = D.valid_frames(c)

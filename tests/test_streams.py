@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from framesight import schemas
+from framesight.operators import decode as D
 from framesight.plans import common, decoding, detection, streams
 from framesight.sources import read_message_stream, read_messages
 from framesight.streaming import jobs as J
@@ -161,3 +162,11 @@ def test_live_history_of_many_files_takes_few_batches(spark, data_root, tmp_path
     monkeypatch.setattr(streams.LiveTable, "add", lambda table, rows, n: batches.add(n) or add(table, rows, n))
     streams.live_history_compact(spark, str(tmp_path))
     assert batches == {0, 1, 2, 3}
+
+
+@pytest.mark.parametrize("job", [streams.archive_raw_then_detect, streams.stream_frames_ingest])
+def test_stored_records_hold_their_pixels_once(spark, data_root, monkeypatch, job):
+    stored, rejected = [], D.rejected_records
+    monkeypatch.setattr(D, "rejected_records", lambda c: stored.append(c.columns) or rejected(c))
+    job(spark, str(data_root / "sf0.001"))
+    assert stored and all("pixels" in columns and "data" not in columns for columns in stored)

@@ -79,8 +79,9 @@ def frames_ingest_stream(messages: DataFrame, out: str, checkpoint: str,
         try:
             f = D.valid_frames(c).select(*D.FRAME_COLUMNS, F.to_date("frame_ts").alias("capture_date"),
                                          camera_folder(F.col("camera_id")).alias("camera_folder"))
-            sinks.write_batch(f.repartition("capture_date", "camera_folder"), frames_path, batch_id,
-                              ["capture_date", "camera_folder"])
+            # Ranges keep a camera's day together, but a busy one is shared among tasks.
+            f = f.repartitionByRange("capture_date", "camera_folder", "partition", "offset")
+            sinks.write_batch(f, frames_path, batch_id, ["capture_date", "camera_folder"])
             sinks.write_batch(D.rejected_records(c), quarantine_path, batch_id, ["reason"])
         finally:
             c.unpersist()

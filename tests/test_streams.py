@@ -164,6 +164,18 @@ def test_live_history_of_many_files_takes_few_batches(spark, data_root, tmp_path
     assert batches == {0, 1, 2, 3}
 
 
+def test_a_busy_camera_is_written_by_several_tasks(spark, data_root, tmp_path):
+    messages = read_messages(spark, str(data_root / "sf0.001")).dropDuplicates(["topic", "partition", "offset"])
+    # One camera sends everything on one day; the records are made up for this test.
+    valid = D.check_records(messages).filter("reason IS NULL").select("topic", "partition", "offset").limit(1)
+    one = messages.join(valid, ["topic", "partition", "offset"]).select(messages.columns)
+    many = one.drop("offset").crossJoin(spark.range(400).withColumnRenamed("id", "offset")).select(messages.columns)
+    many.write.parquet(str(tmp_path / "frame_messages.parquet"))
+    frames = streams.stream_frames_ingest(spark, str(tmp_path))
+    assert frames.select("offset").distinct().count() == frames.count() == 400
+    assert len(frames.inputFiles()) >= spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("job", [streams.archive_raw_then_detect, streams.stream_frames_ingest])
 def test_stored_records_hold_their_pixels_once(spark, data_root, monkeypatch, job):
     stored, rejected = [], D.rejected_records

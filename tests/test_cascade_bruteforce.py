@@ -120,3 +120,19 @@ def test_links_grow_with_candidates_not_with_pairs():
     boxes = np.concatenate([np.column_stack([xs.ravel(), ys.ravel(), np.full((xs.size, 2), size)]) for size in (60, 66)])
     assert len(C._edges(boxes)[0]) <= 8 * len(boxes)
     assert set(C._components(boxes)) == {0}
+
+
+def test_highest_in_a_rectangle():
+    grid = np.random.default_rng(3).integers(0, 1000, (17, 23))
+    highest = C._Highest(grid)
+    for height, width in ((1, 1), (2, 3), (5, 1), (7, 6), (17, 23)):
+        y, x = (v.ravel() for v in np.mgrid[0:18 - height, 0:24 - width])
+        want = [grid[a:a + height, b:b + width].max() for a, b in zip(y, x)]
+        assert highest.within(y, x, height, width).tolist() == want
+
+
+def test_distinct_rows_in_order():
+    for high in (5, 1 << 40):
+        rows = np.random.default_rng(4).integers(-high, high, (200, 2)).repeat(2, axis=0)
+        uniq, place = C._distinct(rows)
+        assert np.array_equal(uniq, np.unique(rows, axis=0)) and np.array_equal(uniq[place], rows)

@@ -7,10 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from framesight import schemas
+from framesight import schemas, session
 from framesight.functions.envelope import envelope_json, timestamp_text
 from framesight.operators import decode as D
 from framesight.plans import decoding, detection
+from framesight.sources import read_messages
 
 # Made-up envelopes for the test: a 2×2 BGR frame (blue, green, red, white).
 GOOD = '{"timestamp":"2024-01-01 00:00:07.179","rows":2,"cols":2,"type":16,"data":"/wAAAP8AAAD/////"}'
@@ -117,3 +118,10 @@ def test_reports_on_pixels_shuffle_none(spark, sf001, job):
     shuffled = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[(.*)\]", query.explainString(mode))
     assert shuffled
     assert not re.search(r"\b(pixels|value|data)#", " ".join(shuffled))
+
+
+def test_many_small_tasks_for_frames(spark, data_root, monkeypatch):
+    """13 tasks of equal length would keep 12 cores busy for twice as long as 12 do."""
+    messages = read_messages(spark, str(data_root / "sf0.001"))
+    monkeypatch.setattr(session, "estimated_bytes", lambda df: 13 * 64 << 20)
+    assert D.check_records(messages).select("offset").rdd.getNumPartitions() >= 4 * 13

@@ -114,8 +114,10 @@ def face_tracks(detected: DataFrame, max_gap_seconds: float = 3.0, min_iou: floa
         F.col("ai").cast("int").alias("i2"))
     local_schema = ("camera_id string, p int, o bigint, i int, rp int, ro bigint, ri int, "
                     "rts timestamp")
-    local = materialize(vt.unionByName(inner).groupBy("camera_id", "_b").applyInPandas(
-        _local_components, local_schema))
+    # Few bytes but much work: a fixed number of tasks keeps adaptive execution from merging them into one.
+    tasks = int(detected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    local = materialize(vt.unionByName(inner).repartition(tasks, "camera_id", "_b")
+                        .groupBy("camera_id", "_b").applyInPandas(_local_components, local_schema))
 
     cross = edges.filter(F.col("_b") != F.col("_pb"))
     la = local.select(F.col("camera_id").alias("ca"), F.col("p").alias("xp"), F.col("o").alias("xo"),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from framesight.operators.ordered import runs, top_k_per_group, with_previous
 from framesight.operators.tracks import face_tracks
+from framesight.operators import tracks
+from framesight.session import materialize
 
 
 def make_rows(seed=7, n=600):
@@ -121,3 +123,15 @@ def test_face_tracks_match_brute_force(spark):
         exp.append((cams[root[:3]], root[1], root[2], root[3], min(m[0] for m in members),
                     max(m[0] for m in members), len(members), len({m[:3] for m in members})))
     assert got == sorted(exp)
+
+
+def test_tracks_are_built_by_several_tasks(spark, monkeypatch):
+    """The faces of many cameras are few bytes, which adaptive execution would give to one task."""
+    tasks = []
+    monkeypatch.setattr(tracks, "materialize", lambda df: tasks.append(df.rdd.getNumPartitions()) or materialize(df))
+    face = "array(named_struct('x', 1, 'y', 1, 'width', 30, 'height', 30, 'neighbors', 3))"
+    frames = spark.range(40).selectExpr("concat('cam-', id % 20) AS camera_id", "0 AS partition", "id AS offset",
+                                        "timestamp_seconds(id div 20) AS frame_ts", f"{face} AS faces")
+    found = tracks.face_tracks(frames)
+    assert found.filter("n_faces = 2").count() == 20
+    assert tasks[-1] > 1
